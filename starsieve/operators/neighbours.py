@@ -1,0 +1,251 @@
+"""The k-nearest-neighbour join behind imputation and oversampling.
+
+No pair of rows is compared unless geometry makes it necessary:
+
+1. A small sample cuts each group's space into cells that hold similar numbers of donors.
+2. Every query meets the donors of its own cell. Its k-th distance there is a radius beyond which
+   no true neighbour can lie.
+3. It then visits only the other cells that this radius reaches, and the best k finds are kept.
+
+The sample decides how the work is divided, never what is found. Cells with too many donors are
+split into blocks and cells with too many visitors into shards, so every task has a bounded input.
+Beyond the first k, exact copies of a donor can never be chosen, and are left out of crowded cells.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starsieve.functions.arrow import lists_by_row, to_matrix
+from starsieve.operators.block_search import nearest_in_block
+from starsieve.operators.bounded import collect_bounded, local_table
+from starsieve.operators.space_tree import SpaceTree
+from starsieve.session import materialize
+
+MAX_GROUPS = 1_000
+# A block or shard holds at most this many rows, and fewer if its vectors are long.
+MAX_TASK_ROWS = 65_536
+MAX_TASK_VALUES = 1 << 22
+# Below this, a further cut costs more in visits than it gains in parallel work.
+MIN_CELL_ROWS = 2_048
+SAMPLE_ROWS_PER_CELL = 32
+MAX_SAMPLE_VALUES = 1 << 25
+
+MATCH = "struct<neighbour_id: bigint, distance: double, payload: double>"
+FINDS = f"""
+    group string, id bigint, cell int, block int, vector array<double>, radius double,
+    matches array<{MATCH}>, onward array<int>
+"""
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    k: int
+    # The length of the vectors that distances are measured between.
+    width: int
+    # Above 1, cells are skipped unless they could improve a distance by this factor. The k-th
+    # neighbour found is then at most `slack` times as far as the true one.
+    slack: float = 1.0
+    # Expands stored vectors inside the tasks, so that only the short form is shuffled.
+    embed: Callable[[np.ndarray], np.ndarray] | None = None
+    max_task_rows: int = MAX_TASK_ROWS
+
+    @property
+    def task_rows(self) -> int:
+        return min(self.max_task_rows, MAX_TASK_VALUES // self.width)
+
+    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        if not len(vectors):
+            return np.empty((0, self.width))
+        return self.embed(to_matrix(vectors)) if self.embed else to_matrix(vectors)
+
+
+# Per group its tree, and the number of the cell that the tree's node 0 stands for.
+CellMap = Mapping[str, tuple[SpaceTree, int]]
+
+
+def nearest_neighbours(queries: DataFrame, donors: DataFrame, search: NeighbourSearch) -> DataFrame:
+    """For each query the k nearest donors of its group, ties going to the smaller id.
+
+    Both sides have `group` (string), `id` (bigint, unique within the group) and `vector` (doubles,
+    NaN for a gap); donors also have a `payload` (double). The distance is the root of the mean
+    squared difference over the axes that both vectors have; vectors without a common axis are no
+    neighbours. The result has `group`, `id`, `rank` from 1, `neighbour_id`, `distance`, `payload`.
+    """
+    points = donors.selectExpr("group", "id", "vector", "payload", "true AS is_donor").unionByName(
+        queries.selectExpr("group", "id", "vector", "double(NULL) AS payload", "false AS is_donor")
+    )
+    points = points.where(~F.isnan(F.array_min("vector")))
+    cells = _map_cells(points, search)
+    placed = materialize(points.withColumn("cell", _cell_of(cells, search)))
+
+    counts = placed.groupBy("is_donor", "cell").count().collect()
+    residents, starters = ({cell: rows for side, cell, rows in counts if side == is_donor} for is_donor in (True, False))
+    donors, residents = _without_surplus_copies(placed.where("is_donor"), residents, search)
+
+    setting_out = placed.where("NOT is_donor").withColumn("radius", F.lit(math.inf))
+    at_home = materialize(_meet(setting_out, starters, donors, residents, search, cells))
+    travelling = at_home.withColumnsRenamed({"cell": "home", "block": "home_block"}).select(
+        "group", "id", "vector", "radius", "home", "home_block", F.explode("onward").alias("cell")
+    )
+    finds = at_home
+    if visitors := dict(travelling.groupBy("cell").count().collect()):
+        finds = finds.unionByName(_meet(travelling, visitors, donors, residents, search))
+
+    nearest_first = Window.partitionBy("group", "id").orderBy("distance", "neighbour_id")
+    ranked = finds.select("group", "id", F.inline("matches")).withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= search.k).withColumn("distance", F.sqrt("distance"))
+
+
+def _map_cells(points: DataFrame, search: NeighbourSearch) -> CellMap:
+    """Grow each group's tree from a sample of bounded size."""
+    sides = points.groupBy("group").agg(F.count_if("is_donor"), F.count_if(~F.col("is_donor")))
+    sizes = sorted(collect_bounded(sides, "groups to search in", MAX_GROUPS))
+    all_donors = sum(donors for _, donors, _ in sizes)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    cell_rows = min(max(all_donors // cores, MIN_CELL_ROWS), search.task_rows // 2)
+    rate = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_VALUES / search.width / max(all_donors, 1))
+
+    # The queries only have to show which axes they usually have.
+    query_rate = F.coalesce(
+        *(F.when(F.col("group") == group, 4 * SAMPLE_ROWS_PER_CELL / max(rows, 1)) for group, _, rows in sizes),
+        F.lit(0.0),
+    )
+    draw = F.shiftrightunsigned(F.xxhash64("group", "id"), 11) / 2.0**53
+    sample = points.where(draw < F.when(F.col("is_donor"), rate).otherwise(query_rate)).toArrow()
+
+    cells = {}
+    for group, _, _ in sizes:
+        of_group = sample.filter(pc.field("group") == group)
+        donors, queries = (
+            search.matrix(of_group.filter(pc.field("is_donor") == side)["vector"]) for side in (True, False)
+        )
+        tree = SpaceTree.grow(donors, min(SAMPLE_ROWS_PER_CELL, cell_rows), queries)
+        cells[group] = (tree, _cell_count(cells))
+    return cells
+
+
+def _cell_of(cells: CellMap, search: NeighbourSearch) -> Column:
+    """The cell that a donor lives in, or that a query starts in."""
+
+    def place(groups, is_donor, vectors):
+        matrix, placed = search.matrix(vectors), np.zeros(len(vectors), np.int32)
+        for group in pc.unique(groups).to_pylist():
+            tree, first_cell = cells[group]
+            for side in (True, False):
+                rows = np.flatnonzero(pc.and_(pc.equal(groups, group), pc.equal(is_donor, side)))
+                placed[rows] = first_cell + tree.leaf_of(matrix[rows], min_size=0 if side else 1)
+        return pa.array(placed)
+
+    return F.arrow_udf(place, T.IntegerType())("group", "is_donor", "vector")
+
+
+def _without_surplus_copies(
+    donors: DataFrame, residents: dict[int, int], search: NeighbourSearch
+) -> tuple[DataFrame, dict[int, int]]:
+    """Keep of each vector in a crowded cell the k smallest ids, and count those cells again."""
+    crowded = [cell for cell, rows in residents.items() if rows > search.task_rows]
+    if not crowded:
+        return donors, residents
+    is_crowded = F.expr(f"cell IN ({', '.join(map(str, crowded))})")
+    copy_no = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("id"))
+    thinned = donors.where(is_crowded).withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
+    thinned = materialize(thinned.drop("copy_no"))
+    return donors.where(~is_crowded).unionByName(thinned), residents | dict(thinned.groupBy("cell").count().collect())
+
+
+def _meet(
+    visits: DataFrame,
+    visitors: Mapping[int, int],
+    donors: DataFrame,
+    residents: Mapping[int, int],
+    search: NeighbourSearch,
+    cells: CellMap | None = None,
+) -> DataFrame:
+    """Bring queries and donors together cell by cell.
+
+    With `cells`, queries are at home: each meets one block and works out where else to go. Without,
+    each meets all blocks of the visited cell, except the one that it met at home.
+    """
+    spark = visits.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    shard_rows = min(max(sum(visitors.values()) // cores, MIN_CELL_ROWS), search.task_rows)
+    tasks = [
+        (cell, math.ceil(residents.get(cell, 1) / search.task_rows), math.ceil(rows / shard_rows))
+        for cell, rows in visitors.items()
+    ]
+    layout = F.broadcast(local_table(spark, tasks, "cell int, blocks int, shards int"))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(count), "id"), count).cast("int")
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    visits = visits.join(layout, "cell").withColumn("shard", one_of("shards"))
+    if cells is None:
+        visits = visits.withColumn("block", each_of("blocks")).where("cell != home OR block != home_block")
+    else:
+        visits = visits.withColumn("block", one_of("blocks"))
+    hosts = donors.join(layout, "cell").withColumn("block", one_of("blocks")).withColumn("shard", each_of("shards"))
+
+    # These tasks are heavy for their bytes, so their number is set rather than left to coalescing.
+    partitions = max(min(len(tasks), cores), math.ceil(sum(visitors.values()) / shard_rows), 1)
+
+    def by_task(side: DataFrame, *columns: str) -> GroupedData:
+        task = ("cell", "block", "shard")
+        # Both sides stem from one table; new aliases keep their columns apart in the plan.
+        renamed = side.select(*(F.col(name).alias(name) for name in (*task, *columns)))
+        return renamed.repartition(partitions, *task).groupBy(*task)
+
+    occupancy = np.bincount(list(residents), list(residents.values()), minlength=_cell_count(cells or {}))
+    return (
+        by_task(visits, "group", "id", "vector", "radius")
+        .cogroup(by_task(hosts, "id", "vector", "payload"))
+        .applyInArrow(lambda guests, block: _search_block(guests, block, search, cells, occupancy), FINDS)
+    )
+
+
+def _cell_count(cells: CellMap) -> int:
+    return sum(len(tree.axis) for tree, _ in cells.values())
+
+
+def _search_block(
+    visits: pa.Table, block: pa.Table, search: NeighbourSearch, cells: CellMap | None, occupancy: np.ndarray
+) -> pa.Table:
+    """Add to each visit its `matches` in the block and, given `cells`, the cells to go `onward` to."""
+    block = block.sort_by("id")
+    queries, radii = search.matrix(visits["vector"]), visits["radius"].to_numpy()
+    rows = onward = np.empty(0, np.int32)
+    with np.errstate(all="ignore"):
+        best = nearest_in_block(queries, radii, search.matrix(block["vector"]), search.k, search.slack)
+        radii = best.radii(radii, search.k)
+        if cells is not None and len(queries):
+            tree, first_cell = cells[visits["group"][0].as_py()]
+            rows, leaves = tree.leaves_within(queries, radii / search.slack**2)
+            onward = (first_cell + leaves).astype(np.int32)
+            # The home cell is worth a second visit only if it has further blocks.
+            unseen = occupancy[onward] > np.where(onward == visits["cell"][0].as_py(), search.task_rows, 0)
+            rows, onward = rows[unseen], onward[unseen]
+    found = block.select(["id", "payload"]).take(best.donor)
+    matches = pa.StructArray.from_arrays(
+        [found["id"].combine_chunks(), pa.array(best.distance), found["payload"].combine_chunks()],
+        ["neighbour_id", "distance", "payload"],
+    )
+    return pa.table(
+        {name: visits[name] for name in ("group", "id", "cell", "block", "vector")}
+        | {
+            "radius": radii,
+            "matches": lists_by_row(best.query, matches, len(queries)),
+            "onward": lists_by_row(rows, pa.array(onward), len(queries)),
+        }
+    )

@@ -43,9 +43,12 @@ def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_numbers(signals, FEATURES, keep)
 
 
+def own_features(df: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns, and those of the 51 features that `df` has, finite or null."""
+    return select_numbers(df, [name for name in FEATURES if name in df.columns], keep)
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows sent in for scoring, each request once, with whichever features they have."""
+    """The rows sent in for scoring, each request once; the rows of one request are copies."""
     uploads = read_table(spark, data_dir, "uploaded_signals")
-    features = [name for name in FEATURES if name in uploads.columns]
-    # Rows of one request are copies, so it does not matter which of them stays.
-    return select_numbers(uploads, features, [REQUEST, "upload_id"]).dropDuplicates([REQUEST])
+    return own_features(uploads, REQUEST, "upload_id").dropDuplicates([REQUEST])
