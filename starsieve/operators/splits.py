@@ -73,13 +73,13 @@ def deal(
     return dealt.drop("_stratum", "_draw", "_cuts")
 
 
-def _exact(share: float) -> Decimal:
+def exact_share(share: float) -> Decimal:
     """0.3 as three tenths, not as the nearest double, so that rounding a share is exact."""
     return Decimal(str(share))
 
 
 def _nearest(size: Column, share: float) -> Column:
-    return F.round(size * F.lit(_exact(share))).cast("bigint")
+    return F.round(size * F.lit(exact_share(share))).cast("bigint")
 
 
 def _named(dealt: DataFrame, *names: str) -> DataFrame:
@@ -104,7 +104,7 @@ def holdout_split(
 
 def random_split(df: DataFrame, row_id: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Add `split` without strata: 'test' for `test_share` of the rows, rounded up."""
-    dealt = deal(df, row_id, F.lit(0), lambda _, size: [F.ceil(size * F.lit(_exact(test_share)))], seed)
+    dealt = deal(df, row_id, F.lit(0), lambda _, size: [F.ceil(size * F.lit(exact_share(test_share)))], seed)
     return _named(dealt, "test", "train")
 
 
@@ -135,7 +135,7 @@ def proportional_draw(
 
 
 def share_rounded_up(rows: int, share: float) -> int:
-    return math.ceil(rows * _exact(share))
+    return math.ceil(rows * exact_share(share))
 
 
 def stratified_sample(
@@ -145,7 +145,7 @@ def stratified_sample(
     counts = class_counts(df, label)
     size = total = sum(counts.values())
     if all(rows >= min_per_class for rows in counts.values()):
-        size = min(total, max(math.floor(total * _exact(fraction)), min_per_class * len(counts)))
+        size = min(total, max(math.floor(total * exact_share(fraction)), min_per_class * len(counts)))
     sampled = proportional_draw(df, row_id, label, counts, size, seed).withColumnRenamed("drawn", "in_sample")
     return sampled.withColumn("sample_size", F.lit(size).cast("bigint"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.catalogs import CATALOGS
 from starsieve.domain.features import SOURCE
 from starsieve.functions.numbers import parse_number
+from starsieve.jobs import job
 from starsieve.sources.deliveries import cell_text, field_place, file_rows, read_deliveries, usable_files
 from starsieve.sources.folders import output_folder
 
@@ -61,12 +62,14 @@ def _preferred(usable: DataFrame) -> DataFrame:
     return usable.withColumn("preference", F.row_number().over(by_preference)).where("preference = 1")
 
 
+@job
 def discover_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find in each delivery the best usable CSV file per source, passing over broken ones."""
     chosen = _preferred(usable_files(_candidates(spark, data_dir)))
     return chosen.select("delivery_id", SOURCE, "file_id", "folder", "file_name", "row_count")
 
 
+@job
 def union_discovered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows of all discovered files into one table, whatever their columns are called."""
     chosen = _preferred(usable_files(_candidates(spark, data_dir)))
@@ -78,6 +81,7 @@ def union_discovered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", "row_no", "delivery_id", SOURCE, *values)
 
 
+@job
 def resolve_column_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map the header of every usable catalogue file to logical names, and publish that as JSON."""
     mappings = (

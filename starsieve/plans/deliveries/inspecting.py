@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.labels import certain_label, numeric_label
+from starsieve.jobs import job
 from starsieve.sources.deliveries import (
     cell_text,
     cell_values,
@@ -20,6 +21,7 @@ from starsieve.sources.deliveries import (
 LABEL_HEADERS = ("is_confirmed", "disposition", "koi_disposition", "tfopwg_disp")
 
 
+@job
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every delivered file whether it is a usable table, and give its shape."""
     files = parse_files(read_deliveries(spark, data_dir))
@@ -39,12 +41,14 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def parse_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all usable files, whatever their headers, into one long table of typed cells."""
     field = F.col("field")
     return _cells(spark, data_dir).where(cell_text(field).isNotNull()).withColumns(cell_values(field)).drop("field")
 
 
+@job
 def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of every column of every usable file its kind, gaps, distinct values and extremes."""
     values = (
@@ -66,6 +70,7 @@ def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def label_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each usable file's label column, as text or already numeric, and count its classes."""
     known = F.get(F.array_intersect(F.lit(list(LABEL_HEADERS)), "header"), 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import LABEL, PROBABILITY
 from starsieve.functions.confidence import prediction
 from starsieve.functions.numbers import array_of
+from starsieve.jobs import job
 from starsieve.models.logistic import fit_logistic
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.quality import name_of
@@ -48,6 +49,7 @@ def _side_by_side(log: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
+@job
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the four best models by averaging their latest probabilities per object."""
     log = read_score_log(spark, data_dir)
@@ -60,6 +62,7 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fit_meta_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model that blends the four best models, on scores outside their train rows."""
     log = read_score_log(spark, data_dir, labelled=True)
@@ -74,6 +77,7 @@ def fit_meta_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, terms, "term string, coefficient double, examples bigint")
 
 
+@job
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each pair of models agrees beyond chance, as Cohen's kappa.
 

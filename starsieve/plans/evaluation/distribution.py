@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL, PROBABILITY
 from starsieve.functions.confidence import confidence_level, prediction, tier
+from starsieve.jobs import job
 from starsieve.operators.cumulative import running_totals
 from starsieve.operators.describing import QUARTILES, histograms, inside_fences, with_quartiles
 from starsieve.operators.isotonic import isotonic_rates
@@ -17,6 +18,7 @@ from starsieve.sources.score_log import MODEL, SCORE, each_once, latest_scores,
 FENCE_TOLERANCE = 1e-12
 
 
+@job
 def confidence_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged score its class, its confidence and uncertainty, and its tier."""
     probability = F.col(PROBABILITY)
@@ -32,6 +34,7 @@ def confidence_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def confidence_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's scores in five categories, from surely a planet to surely none."""
     p = F.col(PROBABILITY)
@@ -54,6 +57,7 @@ def confidence_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact cumulative distribution of each model's probabilities."""
     counts = each_once(read_score_log(spark, data_dir), MODEL).groupBy(MODEL, PROBABILITY).count()
@@ -66,12 +70,14 @@ def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def score_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Count each model's probabilities in equal bins between its lowest and its highest."""
     scores = each_once(read_score_log(spark, data_dir), MODEL)
     return histograms(scores.withColumnRenamed(PROBABILITY, "value"), MODEL, bins)
 
 
+@job
 def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box-plot figures of the probabilities, per model and predicted class."""
     group = [MODEL, "prediction"]
@@ -92,6 +98,7 @@ def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def review_queue(spark: SparkSession, data_dir: str, low: float = 0.45, high: float = 0.55) -> DataFrame:
     """List the objects whose latest score is borderline, for an expert to look at."""
     borderline = (F.col(PROBABILITY) > low) & (F.col(PROBABILITY) < high)
@@ -99,6 +106,7 @@ def review_queue(spark: SparkSession, data_dir: str, low: float = 0.45, high: fl
     return latest.where(borderline).select("object_id", MODEL, SCORE, PROBABILITY, "scored_at")
 
 
+@job
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn for each model an order-preserving map from its scores to observed planet rates.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.features import FEATURES, LABEL, SEED, SOURCE
 from starsieve.functions.numbers import vector_of
+from starsieve.jobs import job
 from starsieve.operators.neighbours import NeighbourSearch
 from starsieve.operators.oversampling import NEIGHBOURS, border_zones, draw_by_imbalance, draw_to_parity, interpolated
 from starsieve.operators.quantiles import exact_medians
@@ -29,6 +30,7 @@ def _filled_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Make the synthetic rows that bring the smaller class to parity, each between two near members."""
     return draw_to_parity(_filled_signals(spark, data_dir), SEARCH, seed).select(
@@ -36,6 +38,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     )
 
 
+@job
 def borderline_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of every confirmed planet whether it lies safely among planets, on the class border, or alone."""
     return border_zones(_filled_signals(spark, data_dir), SEARCH).selectExpr(
@@ -43,6 +46,7 @@ def borderline_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def balance_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Make synthetic planets for each source according to its own imbalance.
 
@@ -65,6 +69,7 @@ def balance_by_source(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.where("origin = 'synthetic'").select(synthetic.columns)
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the training signals so that both classes count equally."""
     labels = read_signals(spark, data_dir).select(SIGNAL, LABEL)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsieve.domain.features import MEASURES
 from starsieve.functions.derived import PHYSICS, SIGNAL_QUALITY, Formulas, add_features
 from starsieve.functions.numbers import vector_of
+from starsieve.jobs import job
 from starsieve.operators.polynomial import Polynomial
 from starsieve.operators.quality import count_gaps
 from starsieve.operators.quantiles import exact_medians
@@ -21,6 +22,7 @@ def _derive(spark: SparkSession, data_dir: str, formulas: Formulas) -> DataFrame
     return derived.select(SIGNAL, *(name for name in formulas if name in derived.columns))
 
 
+@job
 def physics_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the 14 physics features that training and scoring use, as far as their inputs exist.
 
@@ -33,11 +35,13 @@ def physics_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return derived
 
 
+@job
 def signal_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive features of a transit's shape, of how well it was measured, and of how complete it is."""
     return _derive(spark, data_dir, SIGNAL_QUALITY)
 
 
+@job
 def polynomial_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, degree: int = 2, interactions_only: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.features import FEATURES
 from starsieve.functions.numbers import array_of, double_sql
+from starsieve.jobs import job
 from starsieve.operators.bounded import local_table
 from starsieve.operators.imputation import FamilyImputer, NeighbourImputer
 from starsieve.operators.preprocessing import Preprocessor
@@ -17,6 +18,7 @@ from starsieve.sources.folders import output_folder
 from starsieve.sources.tables import REQUEST, SIGNAL, read_signals, read_uploads
 
 
+@job
 def impute_by_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill every gap: planetary measures from the five nearest signals, errors with 0, the rest with medians.
 
@@ -29,6 +31,7 @@ def impute_by_family(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return filled
 
 
+@job
 def impute_neighbours_approx(spark: SparkSession, data_dir: str, slack: float = 2.0) -> DataFrame:
     """Fill planetary gaps from nearly nearest signals, and list the donors of each gap.
 
@@ -48,6 +51,7 @@ def impute_neighbours_approx(spark: SparkSession, data_dir: str, slack: float =
     )
 
 
+@job
 def impute_median_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill all gaps with medians from a single sketching pass, which miss by 0.01% in rank at most.
 
@@ -72,6 +76,7 @@ def impute_median_approx(spark: SparkSession, data_dir: str, out_dir: str | None
     return local_table(spark, rows, "feature_name string, present_rows bigint, filled_rows bigint, fill_value double")
 
 
+@job
 def transform_new_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit imputers and scaler on the training signals, save and reload them, and apply them to the uploads.
 

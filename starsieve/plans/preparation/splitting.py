@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL, SEED
+from starsieve.jobs import job
 from starsieve.operators.bounded import freeze_summary
 from starsieve.operators.splits import (
     class_shares,
@@ -27,10 +28,11 @@ def _labels(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
 def _report_shares(df: DataFrame, part: str, out: Folder, name: str) -> DataFrame:
     shares = freeze_summary(class_shares(df, part, LABEL), "parts and classes")
     with out.publishing(name) as version:
-        version.write_json("class_shares.json", [share.asDict() for share in sorted(shares.collect())])
+        version.write_summary("class_shares.json", shares)
     return shares
 
 
+@job
 def split_three_way(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Split the signals of each class into 15% test, 15% of the rest validation, and train.
 
@@ -41,12 +43,14 @@ def split_three_way(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return split.join(F.broadcast(shares), ["split", LABEL]).select(SIGNAL, LABEL, "split", "class_pct")
 
 
+@job
 def split_random(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Split the uploaded requests without strata, the fallback for a table without labels."""
     requests = read_table(spark, data_dir, "uploaded_signals").select(REQUEST, "upload_id").distinct()
     return random_split(materialize(requests), REQUEST, test_share, seed)
 
 
+@job
 def sample_stratified(
     spark: SparkSession,
     data_dir: str,
@@ -65,11 +69,13 @@ def sample_stratified(
     return sampled.select(SIGNAL, LABEL, "sample_size", "in_sample")
 
 
+@job
 def kfold_stratified(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Assign the signals to shuffled folds with equal class shares."""
     return stratified_folds(_labels(spark, data_dir), SIGNAL, LABEL, folds, seed)
 
 
+@job
 def kfold_grouped(
     spark: SparkSession, data_dir: str, group: str = "star_id", folds: int = 5, seed: int = SEED
 ) -> DataFrame:

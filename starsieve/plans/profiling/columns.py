@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.catalogs import CATALOGS, KOI, ROW
 from starsieve.domain.features import SEED
 from starsieve.functions.numbers import column
+from starsieve.jobs import job
 from starsieve.operators.describing import describe_texts, describe_times, profile_columns, sketch_columns, text_columns
 from starsieve.operators.quality import most_frequent, value_counts
 from starsieve.operators.splits import shuffle_key
@@ -30,6 +31,7 @@ def _per_table(
     )
 
 
+@job
 def profile_table(spark: SparkSession, data_dir: str, table: str = KOI.table, columns: str = "") -> DataFrame:
     """Profile every column of a table: gaps, distinct values, moments, quartiles and outliers.
 
@@ -39,21 +41,25 @@ def profile_table(spark: SparkSession, data_dir: str, table: str = KOI.table, co
     return profile_columns(read_values(spark, data_dir, table, columns))
 
 
+@job
 def profile_approx(spark: SparkSession, data_dir: str, table: str = KOI.table, columns: str = "") -> DataFrame:
     """Profile a very large table in one pass, with sketched distinct counts and quartiles."""
     return sketch_columns(read_values(spark, data_dir, table, columns))
 
 
+@job
 def profile_text_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] = CATALOG_TABLES) -> DataFrame:
     """Give the lengths, the blanks and the commonest value of every text column."""
     return _per_table(spark, data_dir, tables, describe_texts)
 
 
+@job
 def profile_time_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] = TIMED_TABLES) -> DataFrame:
     """Give the first and last instant of every timestamp column, and the whole days between them."""
     return _per_table(spark, data_dir, tables, describe_times)
 
 
+@job
 def top_values(spark: SparkSession, data_dir: str, tables: Sequence[str] = CATALOG_TABLES, top: int = 10) -> DataFrame:
     """List the most frequent values of every text column."""
     counts = _per_table(spark, data_dir, tables, lambda df: value_counts(df, text_columns(df)))
@@ -62,6 +68,7 @@ def top_values(spark: SparkSession, data_dir: str, tables: Sequence[str] = CATAL
     )
 
 
+@job
 def preview_rows(
     spark: SparkSession,
     data_dir: str,

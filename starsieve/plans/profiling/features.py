@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.catalogs import KOI
 from starsieve.domain.features import FEATURES, MEASURES, SOURCE, feature_columns
 from starsieve.functions.numbers import array_of, percentage, quoted, select_numbers
+from starsieve.jobs import job
 from starsieve.operators.bounded import freeze_summary, local_table
 from starsieve.operators.correlation import correlations
 from starsieve.operators.describing import describe_numbers
@@ -32,6 +33,7 @@ def _complete_cases(spark: SparkSession, data_dir: str, table: str, columns: Seq
     return select_numbers(read_dataset(spark, data_dir, table), columns).where(complete)
 
 
+@job
 def complete_case_summary(
     spark: SparkSession, data_dir: str, table: str = KOI.table, columns: Sequence[str] = KOI_MEASURES
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def complete_case_summary(
     return summary.select("column_name", "row_count", "mean", "std", "min_value", "q25", "median", "q75", "max_value")
 
 
+@job
 def top_correlated_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -60,12 +63,14 @@ def top_correlated_pairs(
     return strongest.select(place.alias("place"), "column_a", "column_b", "correlation")
 
 
+@job
 def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all pairs of the 51 training features, each over the signals that have both."""
     pairs = correlations(read_signals(spark, data_dir), FEATURES)
     return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
 
 
+@job
 def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each source fills each feature, and which are too empty or constant to keep."""
     filling = (
@@ -97,6 +102,7 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare uploaded rows with the training rows feature by feature, and alert on a shifted mean.
 

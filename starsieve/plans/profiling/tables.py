@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from starsieve.domain.catalogs import K2
 from starsieve.functions.numbers import column, is_floating, is_numeric, is_text, is_time
+from starsieve.jobs import job
 from starsieve.operators.bounded import local_table
 from starsieve.operators.describing import histograms, text_columns
 from starsieve.operators.quality import (
@@ -64,6 +65,7 @@ def _text_cardinalities(df: DataFrame) -> dict[str, int]:
     return dict.fromkeys(names, 0) | dict(distinct_counts(df, names).collect())
 
 
+@job
 def table_quality_summary(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +106,7 @@ def _findings(
     yield from ((kind, "", figure) for kind, (applies, figure) in table_wide.items() if applies)
 
 
+@job
 def advise_on_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*CATALOG_TABLES, "uploaded_signals")
 ) -> DataFrame:
@@ -128,6 +131,7 @@ def _type_family(field: T.StructField) -> str:
     return "double" if is_floating(field) else field.dataType.typeName()
 
 
+@job
 def overview_chart_data(spark: SparkSession, data_dir: str, table: str = K2.table) -> DataFrame:
     """Compute a dashboard's panels: size, column types, worst gaps and the first short category list."""
     df = read_values(spark, data_dir, table)
@@ -145,6 +149,7 @@ def overview_chart_data(spark: SparkSession, data_dir: str, table: str = K2.tabl
     return local_table(spark, rows, "panel string, item string, column_name string, amount double")
 
 
+@job
 def catalog_histograms(
     spark: SparkSession,
     data_dir: str,

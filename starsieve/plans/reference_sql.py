@@ -1,0 +1,22 @@
+"""The DuckDB statements that say, independently of Spark, what the jobs compute.
+
+Each lies beside its job and is named after it. A line `-- include: name` stands for the file
+`name.sql`, so that statements can build on each other.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+INCLUDE = re.compile(r"^ *-- include: (\w+)$", re.MULTILINE)
+
+
+def reference_sql() -> dict[str, str]:
+    """Every statement by name, ready to run where the input tables are views."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parents[1].rglob("*.sql")}
+
+    def expanded(name: str) -> str:
+        return INCLUDE.sub(lambda line: expanded(line[1]), texts[name])
+
+    return {name: expanded(name) for name in sorted(texts)}

@@ -18,6 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.operators.bounded import collect_bounded
 from starsieve.session import shared_folder
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,10 @@ class Folder:
     def write_json(self, name: str, content: Any) -> None:
         self.write_text(name, json.dumps(content, indent=2, ensure_ascii=False, default=str))
 
+    def write_summary(self, name: str, summary: DataFrame) -> None:
+        """A table with a row per model, class or source, as one JSON array."""
+        self.write_json(name, [row.asDict() for row in collect_bounded(summary, f"rows in {name}")])
+
     def read_json(self, name: str) -> Any:
         files, path = (self / name)._hadoop()
         with closing(files.open(path)) as stream:
