@@ -2,20 +2,20 @@
 
 A formula is a function whose parameters name the columns that it needs, so that `add_features`
 can leave out what a table cannot support. `*errors` receives all error features, and
-`*features` all of the 51 features, that the table has. Inputs are finite or null; units are
-taken as they come.
+`*features` all of the 51 features, that the table has. Units are taken as they come.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import ERROR_FEATURES, FEATURES
-from starsieve.functions.numbers import finite_sql, flag, is_floating
+from starsieve.functions.numbers import finite_sql, flag, is_floating, number_sql
 
 EPSILON = 1e-10
 HABITABLE_TEMPERATURE = 260
@@ -135,14 +135,9 @@ def _inputs(formula: Callable[..., Column], columns: Sequence[str]) -> list[str]
 
 
 def add_features(df: DataFrame, formulas: Formulas) -> DataFrame:
-    """Add every feature whose input columns exist. A result that is not finite becomes null."""
+    """Add every feature whose input columns exist. Inputs and results that are not finite count as null."""
     columns = df.columns
-    added = {
-        name: formula(*map(F.col, inputs))
-        for name, formula in formulas.items()
-        if (inputs := _inputs(formula, columns))
-    }
-    derived = df.withColumns(added)
-    return derived.withColumns(
-        {name: F.expr(finite_sql(name)) for name in added if is_floating(derived.schema[name])}
-    )
+    inputs = {name: found for name, formula in formulas.items() if (found := _inputs(formula, columns))}
+    numbers = {name: F.expr(number_sql(df.schema[name])) for name in set(chain(*inputs.values()))}
+    derived = df.withColumns({name: formulas[name](*map(numbers.get, found)) for name, found in inputs.items()})
+    return derived.withColumns({name: F.expr(finite_sql(name)) for name in inputs if is_floating(derived.schema[name])})

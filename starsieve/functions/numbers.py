@@ -7,7 +7,8 @@ columns take a column name and build SQL text: one call into the JVM instead of
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +31,20 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def finite_sql(expression: str) -> str:
-    return f"CASE WHEN abs({expression}) < double('inf') THEN {expression} END"
+def finite_sql(expression: str, fill: float | None = None) -> str:
+    return f"if(abs({expression}) < double('inf'), {expression}, {'NULL' if fill is None else double_sql(fill)})"
 
 
-def number_sql(field: T.StructField) -> str:
-    """A column's finite values as doubles; text counts only where it is a plain decimal number."""
+def as_double_sql(field: T.StructField) -> str:
+    """A column as doubles; text counts only where it is a plain decimal number."""
     name = quoted(field.name)
-    number = finite_sql(f"try_cast({name} AS double)")
-    if isinstance(field.dataType, T.StringType):
-        return f"CASE WHEN {name} RLIKE r'{NUMERIC_TEXT}' THEN {number} END"
-    return number
+    number = f"try_cast({name} AS double)"
+    return f"if({name} RLIKE r'{NUMERIC_TEXT}', {number}, NULL)" if is_text(field) else number
+
+
+def number_sql(field: T.StructField, fill: float | None = None) -> str:
+    """A column's finite values as doubles, and `fill` in place of anything else."""
+    return finite_sql(as_double_sql(field), fill)
 
 
 def present_sql(field: T.StructField) -> str:
@@ -74,27 +78,19 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), finite(text.try_cast("double")))
 
 
-def select_numbers(df: DataFrame, names: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
-    """The `keep` columns, then `names` in order as finite doubles; an absent one is all null."""
-    fields = {field.name: field for field in df.schema}
-    numbers = [
-        f"{number_sql(fields[name]) if name in fields else 'double(NULL)'} AS {quoted(name)}"
-        for name in names
-    ]
-    return df.selectExpr(*map(quoted, keep), *numbers)
-
-
 def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
-def vector_of(names: Iterable[str]) -> Column:
-    """Numeric columns as one array without nulls, in which NaN marks a gap."""
-    return array_of(f"coalesce(double({quoted(name)}), double('nan'))" for name in names)
+def filled_vector(df: DataFrame, fills: Mapping[str, float]) -> Column:
+    """The named columns as one array of doubles, each with its fill in place of what is not finite."""
+    schema = df.schema
+    return array_of(number_sql(schema[name], fill) for name, fill in fills.items())
 
 
-def ratio_or_zero(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def vector_of(df: DataFrame, names: Iterable[str]) -> Column:
+    """The named columns as one array of doubles, in which NaN marks a gap."""
+    return filled_vector(df, dict.fromkeys(names, math.nan))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL, PROBABILITY, SEED
 from starsieve.functions.confidence import DECISION_THRESHOLD
-from starsieve.functions.numbers import array_of, double_sql, flag, number_sql
+from starsieve.functions.numbers import array_of, filled_vector, flag
 from starsieve.models.ensembles import load_model, save_model
 from starsieve.models.examples import Examples, Model
 from starsieve.operators.metrics import classification_metrics
@@ -26,12 +26,6 @@ MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
 
-def filled_vector(df: DataFrame, medians: Mapping[str, float]) -> Column:
-    """The features in the order of `medians`, which stand in for their gaps."""
-    schema = df.schema
-    return array_of(f"coalesce({number_sql(schema[name])}, {double_sql(fill)})" for name, fill in medians.items())
-
-
 @dataclass(frozen=True)
 class Experiment:
     """All rows as model input, filled with the medians of the rows whose `split` is 'train'."""

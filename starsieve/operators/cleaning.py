@@ -15,7 +15,7 @@ from starsieve.functions.markup import plain_text
 from starsieve.functions.numbers import column, is_text, number_sql, parse_number
 from starsieve.operators.markup import marked_up_columns, wholly_numeric
 from starsieve.operators.quality import Gaps, count_gaps
-from starsieve.session import materialize
+from starsieve.sources.folders import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def blank_outside(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> D
 def clean_catalog(raw: DataFrame, catalog: Catalog) -> CleanedCatalog:
     """Strip markup, reject repeats and invalid rows, and blank impossible values.
 
-    A rule whose column is absent is skipped with a warning. The verdicts are materialized beside
+    A rule whose column is absent is skipped with a warning. The verdicts are staged beside
     the original values, so the raw table is shuffled once however many outputs are cut from it.
     """
     mapping = catalog.resolve(raw.columns)
@@ -115,7 +115,7 @@ def clean_catalog(raw: DataFrame, catalog: Catalog) -> CleanedCatalog:
     )
     rows = mark_first(rows, column(mapping.get(catalog.key, ROW)), ROW)
     reason = F.when(~F.col("is_first"), DUPLICATE).otherwise(rule_violation(rows, catalog, mapping))
-    rows = materialize(rows.withColumn(REASON, reason).drop("is_first"))
+    rows = stage_table(rows.withColumn(REASON, reason).drop("is_first"))
 
     restored = rows.withColumns({name: F.col(original) for name, original in originals.items()})
     rejected = restored.where(F.col(REASON).isNotNull()).drop(*originals.values())

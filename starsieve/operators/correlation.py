@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.functions.arrow import to_matrix
-from starsieve.functions.numbers import finite, select_numbers, vector_of
+from starsieve.functions.numbers import finite, vector_of
 from starsieve.operators.bounded import local_table
-from starsieve.operators.quality import name_of
+from starsieve.operators.melting import name_of
 
 # A spread this far below the squares that it was subtracted from has lost too many digits.
 CANCELLATION = 1e-4
@@ -92,7 +92,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = sorted(columns)
     schema = "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
-    partial = select_numbers(df, names).select(vector_of(names)).mapInArrow(_task_moments, schema).where("rows > 0")
+    partial = df.select(vector_of(df, names)).mapInArrow(_task_moments, schema).where("rows > 0")
 
     # Measured from one task's means, the means of a constant column are exactly zero.
     largest_first = Window.partitionBy("a", "b").orderBy(F.desc("rows"), "mean_a", "mean_b")

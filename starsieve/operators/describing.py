@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.markup import WHITE_SPACE
-from starsieve.functions.numbers import array_of, is_numeric, is_text, is_time, number_sql, present_sql, quoted
+from starsieve.functions.numbers import is_numeric, is_text, is_time, present_sql, quoted
 from starsieve.operators.bounded import freeze_summary, local_table
-from starsieve.operators.quality import count_gaps, distinct_counts, name_of, value_counts
-from starsieve.operators.quantiles import group_quantiles, melt_numbers
+from starsieve.operators.melting import melt, melt_numbers, with_column_names
+from starsieve.operators.quality import count_gaps, distinct_counts, value_counts
+from starsieve.operators.quantiles import group_quantiles
 from starsieve.session import together
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -61,8 +62,7 @@ def describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(value < 0).alias("negative_count"),
             F.when(can_have_outliers, F.count_if(~inside_fences())).otherwise(0).alias("outliers_iqr"),
         )
-        .withColumn("column_name", name_of("column_no", columns))
-        .drop("column_no")
+        .transform(with_column_names, columns)
     )
 
 
@@ -84,25 +84,27 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def sketch_columns(df: DataFrame) -> DataFrame:
-    """One row per column from a single pass: exact presence, sketched distinct values and quartiles."""
-
-    def cell(field: T.StructField) -> str:
-        digest = f"CASE WHEN {present_sql(field)} IS NOT NULL THEN xxhash64({quoted(field.name)}) END"
-        return f"struct({digest} AS digest, double({number_sql(field) if is_numeric(field) else 'NULL'}) AS number)"
-
-    quartiles = F.percentile_approx("cell.number", list(QUARTILES.values()), QUARTILE_SKETCH_ACCURACY)
-    sketches = (
-        df.select(F.posexplode(array_of(map(cell, df.schema))).alias("column_no", "cell"))
+    """One row per column: exact presence, sketched distinct values and quartiles. Only sketches are shuffled."""
+    digests = (f"if({present_sql(field)} IS NULL, NULL, xxhash64({quoted(field.name)}))" for field in df.schema)
+    counts = (
+        melt(df, digests, "bigint")
+        .where("value IS NOT NULL")
         .groupBy("column_no")
         .agg(
-            F.count("cell.digest").alias("non_null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("cell.digest", DISTINCT_SKETCH_BITS)).alias("unique_estimate"),
-            *(quartiles[no].alias(name) for no, name in enumerate(QUARTILES)),
+            F.count("*").alias("non_null_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS)).alias("unique_estimate"),
         )
-        .withColumn("column_name", name_of("column_no", df.columns))
-        .drop("column_no")
+        .transform(with_column_names, df.columns)
     )
-    return _for_every_column(sketches, df.columns).fillna({"non_null_count": 0, "unique_estimate": 0})
+    numeric = [field.name for field in df.schema if is_numeric(field)]
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), QUARTILE_SKETCH_ACCURACY)
+    quartiles = (
+        melt_numbers(df, numeric)
+        .groupBy("column_no")
+        .agg(*(sketch[no].alias(name) for no, name in enumerate(QUARTILES)))
+        .transform(with_column_names, numeric)
+    )
+    return _for_every_column(counts, df.columns).fillna(0).join(quartiles, "column_name", "left")
 
 
 def _for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -141,12 +143,11 @@ def describe_texts(df: DataFrame) -> DataFrame:
 def describe_times(df: DataFrame) -> DataFrame:
     """Gaps, distinct instants and span per date or timestamp column."""
     names = [field.name for field in df.schema if is_time(field)]
-    instants = array_of(f"CAST({quoted(name)} AS timestamp_ntz)" for name in names).cast("array<timestamp_ntz>")
     figures = (
-        df.select(F.posexplode(instants).alias("column_no", "instant"))
-        .groupBy("column_no", "instant")
+        melt(df, (f"CAST({quoted(name)} AS timestamp_ntz)" for name in names), "timestamp_ntz")
+        .groupBy("column_no", F.col("value").alias("instant"))
         .agg(F.count("*").alias("rows"))
-        .groupBy(name_of("column_no", names).alias("column_name"))
+        .groupBy("column_no")
         .agg(
             F.expr("sum(rows) FILTER (WHERE instant IS NOT NULL) AS non_null_count"),
             F.expr("sum(rows) FILTER (WHERE instant IS NULL) AS null_count"),
@@ -155,6 +156,7 @@ def describe_times(df: DataFrame) -> DataFrame:
             F.max("instant").alias("max_date"),
         )
         .withColumn("date_range_days", F.expr("bigint(extract(DAY FROM max_date - min_date))"))
+        .transform(with_column_names, names)
     )
     return _for_every_column(figures, names).fillna(0, ["non_null_count", "null_count", "unique_count"])
 

@@ -40,7 +40,7 @@ MIN_CELL_ROWS = 2_048
 SAMPLE_ROWS_PER_CELL = 32
 MAX_SAMPLE_VALUES = 1 << 25
 
-MATCH = "struct<neighbour_id: bigint, distance: double, payload: double>"
+MATCH = "struct<distance: double, id: bigint, payload: double>"
 FINDS = f"""
     group string, id bigint, cell int, block int, vector array<double>, radius double,
     matches array<{MATCH}>, onward array<int>
@@ -79,7 +79,8 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, search: NeighbourS
     Both sides have `group` (string), `id` (bigint, unique within the group) and `vector` (doubles,
     NaN for a gap); donors also have a `payload` (double). The distance is the root of the mean
     squared difference over the axes that both vectors have; vectors without a common axis are no
-    neighbours. The result has `group`, `id`, `rank` from 1, `neighbour_id`, `distance`, `payload`.
+    neighbours. The result has a row per query that found any: `group`, `id`, and `neighbours`,
+    an array of (`distance`, `id`, `payload`) with the nearest first.
     """
     points = donors.selectExpr("group", "id", "vector", "payload", "true AS is_donor").unionByName(
         queries.selectExpr("group", "id", "vector", "double(NULL) AS payload", "false AS is_donor")
@@ -91,6 +92,8 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, search: NeighbourS
     counts = placed.groupBy("is_donor", "cell").count().collect()
     residents, starters = ({cell: rows for side, cell, rows in counts if side == is_donor} for is_donor in (True, False))
     donors, residents = _without_surplus_copies(placed.where("is_donor"), residents, search)
+    sizes = np.bincount(list(residents), list(residents.values()), _cell_count(cells))
+    cells = {group: (tree.recounted(sizes[first:][: len(tree.size)]), first) for group, (tree, first) in cells.items()}
 
     setting_out = placed.where("NOT is_donor").withColumn("radius", F.lit(math.inf))
     at_home = materialize(_meet(setting_out, starters, donors, residents, search, cells))
@@ -101,9 +104,8 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, search: NeighbourS
     if visitors := dict(travelling.groupBy("cell").count().collect()):
         finds = finds.unionByName(_meet(travelling, visitors, donors, residents, search))
 
-    nearest_first = Window.partitionBy("group", "id").orderBy("distance", "neighbour_id")
-    ranked = finds.select("group", "id", F.inline("matches")).withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= search.k).withColumn("distance", F.sqrt("distance"))
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, search.k)
+    return finds.where(F.size("matches") > 0).groupBy("group", "id").agg(nearest.alias("neighbours"))
 
 
 def _map_cells(points: DataFrame, search: NeighbourSearch) -> CellMap:
@@ -207,11 +209,10 @@ def _meet(
         renamed = side.select(*(F.col(name).alias(name) for name in (*task, *columns)))
         return renamed.repartition(partitions, *task).groupBy(*task)
 
-    occupancy = np.bincount(list(residents), list(residents.values()), minlength=_cell_count(cells or {}))
     return (
         by_task(visits, "group", "id", "vector", "radius")
         .cogroup(by_task(hosts, "id", "vector", "payload"))
-        .applyInArrow(lambda guests, block: _search_block(guests, block, search, cells, occupancy), FINDS)
+        .applyInArrow(lambda guests, block: _search_block(guests, block, search, cells), FINDS)
     )
 
 
@@ -219,9 +220,7 @@ def _cell_count(cells: CellMap) -> int:
     return sum(len(tree.axis) for tree, _ in cells.values())
 
 
-def _search_block(
-    visits: pa.Table, block: pa.Table, search: NeighbourSearch, cells: CellMap | None, occupancy: np.ndarray
-) -> pa.Table:
+def _search_block(visits: pa.Table, block: pa.Table, search: NeighbourSearch, cells: CellMap | None) -> pa.Table:
     """Add to each visit its `matches` in the block and, given `cells`, the cells to go `onward` to."""
     block = block.sort_by("id")
     queries, radii = search.matrix(visits["vector"]), visits["radius"].to_numpy()
@@ -234,12 +233,12 @@ def _search_block(
             rows, leaves = tree.leaves_within(queries, radii / search.slack**2)
             onward = (first_cell + leaves).astype(np.int32)
             # The home cell is worth a second visit only if it has further blocks.
-            unseen = occupancy[onward] > np.where(onward == visits["cell"][0].as_py(), search.task_rows, 0)
+            unseen = tree.size[leaves] > np.where(onward == visits["cell"][0].as_py(), search.task_rows, 0)
             rows, onward = rows[unseen], onward[unseen]
     found = block.select(["id", "payload"]).take(best.donor)
     matches = pa.StructArray.from_arrays(
-        [found["id"].combine_chunks(), pa.array(best.distance), found["payload"].combine_chunks()],
-        ["neighbour_id", "distance", "payload"],
+        [pa.array(np.sqrt(best.distance)), found["id"].combine_chunks(), found["payload"].combine_chunks()],
+        ["distance", "id", "payload"],
     )
     return pa.table(
         {name: visits[name] for name in ("group", "id", "cell", "block", "vector")}

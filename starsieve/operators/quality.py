@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.functions.numbers import array_of, is_floating, present_sql, quoted
+from starsieve.functions.numbers import is_floating, present_sql, quoted
+from starsieve.operators.melting import melt, with_column_names
 
 
 @dataclass(frozen=True)
@@ -45,40 +46,27 @@ def count_distinct_rows(df: DataFrame) -> int:
     return df.selectExpr(*(f"{present_sql(field)} AS {quoted(field.name)}" for field in df.schema)).distinct().count()
 
 
-def name_of(number: str, names: Sequence[str]) -> Column:
-    """The name that a melted table's column number stands for."""
-    return F.lit(list(names)).cast("array<string>")[F.col(number)]
-
-
-def melt_cells(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per present cell: `column_no`, and a floating-point `number` or else the `text`."""
+def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`unique_count` per `column_name` that has a value: exact, with copies combined before the shuffle."""
+    floating = [name for name in names if is_floating(df.schema[name])]
+    others = [name for name in names if name not in floating]
+    numbers = melt(df, map(quoted, floating), "double").where("NOT isnan(value)")
+    texts = _melt_texts(df, others)
 
-    def cell(name: str) -> str:
-        field = df.schema[name]
-        number, text = (present_sql(field), "NULL") if is_floating(field) else ("NULL", quoted(name))
-        return f"struct(double({number}) AS number, string({text}) AS text)"
+    def count(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return with_column_names(cells.distinct().groupBy("column_no").agg(F.count("value").alias("unique_count")), columns)
 
-    cells = array_of(map(cell, names)).cast("array<struct<number: double, text: string>>")
-    melted = df.select(F.posexplode(cells).alias("column_no", "cell")).select("column_no", "cell.*")
-    return melted.where("number IS NOT NULL OR text IS NOT NULL")
+    return count(numbers, floating).unionByName(count(texts, others)) if floating else count(texts, others)
 
 
-def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`unique_count` per `column_name` that has a value: exact, and one shuffle for all columns."""
-    counts = melt_cells(df, names).distinct().groupBy("column_no").agg(F.count("*").alias("unique_count"))
-    return counts.select(name_of("column_no", names).alias("column_name"), "unique_count")
+def _melt_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return melt(df, (f"string({quoted(name)})" for name in names), "string").where("value IS NOT NULL")
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """`row_count` per `column_name` and non-null `text_value` of the given columns."""
-    texts = array_of(f"string({quoted(name)})" for name in names).cast("array<string>")
-    return (
-        df.select(F.posexplode(texts).alias("column_no", "text_value"))
-        .where("text_value IS NOT NULL")
-        .groupBy("column_no", "text_value")
-        .agg(F.count("*").alias("row_count"))
-        .select(name_of("column_no", names).alias("column_name"), "text_value", "row_count")
-    )
+    texts = _melt_texts(df, names).groupBy("column_no", F.col("value").alias("text_value"))
+    return with_column_names(texts.agg(F.count("*").alias("row_count")), names)
 
 
 def most_frequent(counts: DataFrame, keys: Sequence[str], top: int) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsieve.functions.numbers import array_of, number_sql
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.cumulative import running_totals
+from starsieve.operators.melting import melt_numbers
 
 # The sketch misplaces a value by at most one part in this many of its group.
 SKETCH_ACCURACY = 10_000
@@ -25,12 +25,6 @@ MARGINS = (0.0003, 0.003, 0.03, 1.0)
 VALUES_PER_TASK = 1_000_000
 
 
-def melt_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row (`column_no`, `value`) per finite cell; `column_no` indexes `columns`."""
-    cells = array_of(number_sql(df.schema[name]) for name in columns).cast("array<double>")
-    return df.select(F.posexplode(cells).alias("column_no", "value")).where("value IS NOT NULL")
-
-
 def _margin_no(count: int) -> int:
     """The narrowest margin that covers the sketch's error and both ranks around a quantile."""
     needed = 2 / SKETCH_ACCURACY + 3 / count

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import double_sql, number_sql, quoted
-from starsieve.operators.quantiles import melt_numbers
+from starsieve.operators.melting import melt_numbers
 
 Ranges = Mapping[str, Sequence[float]]
 
@@ -24,9 +24,7 @@ def _replace(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 def fill_gaps(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace null, NaN and infinities in the named columns, which become doubles."""
     schema = df.schema
-    return _replace(
-        df, {name: f"coalesce({number_sql(schema[name])}, {double_sql(fill)})" for name, fill in fills.items()}
-    )
+    return _replace(df, {name: number_sql(schema[name], fill) for name, fill in fills.items()})
 
 
 def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -36,12 +34,10 @@ def fit_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float,
     return {name: found.get(no, (0.0, 0.0)) for no, name in enumerate(columns)}
 
 
+def scaled_sql(expression: str, low: float, high: float) -> str:
+    """Map a fitted range to [0, 1], dividing by 1 where it is empty. New values are not clipped."""
+    return f"({expression} - {double_sql(low)}) / {double_sql(high - low or 1)}"
+
+
 def scale(df: DataFrame, ranges: Ranges) -> DataFrame:
-    """Map each fitted range to [0, 1], dividing by 1 where it is empty. New values are not clipped."""
-    return _replace(
-        df,
-        {
-            name: f"({quoted(name)} - {double_sql(low)}) / {double_sql(high - low or 1)}"
-            for name, (low, high) in ranges.items()
-        },
-    )
+    return _replace(df, {name: scaled_sql(quoted(name), *fitted) for name, fitted in ranges.items()})

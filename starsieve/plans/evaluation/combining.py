@@ -14,7 +14,7 @@ from starsieve.functions.numbers import array_of
 from starsieve.jobs import job
 from starsieve.models.logistic import fit_logistic
 from starsieve.operators.bounded import collect_bounded, local_table
-from starsieve.operators.quality import name_of
+from starsieve.operators.melting import name_of
 from starsieve.operators.splits import class_counts
 from starsieve.plans.evaluation.ranking import ENSEMBLE_SIZE, rank_by_test_auc
 from starsieve.session import materialize

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import FEATURES, LABEL, SEED, SOURCE
-from starsieve.functions.numbers import vector_of
+from starsieve.functions.numbers import filled_vector
 from starsieve.jobs import job
 from starsieve.operators.neighbours import NeighbourSearch
 from starsieve.operators.oversampling import NEIGHBOURS, border_zones, draw_by_imbalance, draw_to_parity, interpolated
 from starsieve.operators.quantiles import exact_medians
-from starsieve.operators.scaling import fill_gaps
 from starsieve.operators.splits import class_counts
 from starsieve.session import materialize
 from starsieve.sources.folders import output_folder
@@ -23,11 +22,8 @@ SEARCH = NeighbourSearch(NEIGHBOURS, len(FEATURES))
 def _filled_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals as median-filled, unscaled vectors, grouped by source."""
     signals = read_signals(spark, data_dir)
-    return materialize(
-        fill_gaps(signals, exact_medians(signals, FEATURES)).select(
-            F.col(SIGNAL).alias("id"), F.col(SOURCE).alias("group"), LABEL, vector_of(FEATURES).alias("vector")
-        )
-    )
+    vector = filled_vector(signals, exact_medians(signals, FEATURES)).alias("vector")
+    return materialize(signals.select(F.col(SIGNAL).alias("id"), F.col(SOURCE).alias("group"), LABEL, vector))
 
 
 @job

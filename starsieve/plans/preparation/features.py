@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.domain.features import MEASURES
 from starsieve.functions.derived import PHYSICS, SIGNAL_QUALITY, Formulas, add_features
-from starsieve.functions.numbers import vector_of
+from starsieve.functions.numbers import filled_vector
 from starsieve.jobs import job
 from starsieve.operators.polynomial import Polynomial
 from starsieve.operators.quality import count_gaps
 from starsieve.operators.quantiles import exact_medians
-from starsieve.operators.scaling import fill_gaps
 from starsieve.sources.folders import output_folder
-from starsieve.sources.tables import SIGNAL, own_features, read_signals, read_table
+from starsieve.sources.tables import SIGNAL, read_signals, read_spread
 
 
 def _derive(spark: SparkSession, data_dir: str, formulas: Formulas) -> DataFrame:
-    signals = own_features(read_table(spark, data_dir, "training_signals"), SIGNAL)
-    derived = add_features(signals, formulas)
+    derived = add_features(read_spread(spark, data_dir, "training_signals"), formulas)
     return derived.select(SIGNAL, *(name for name in formulas if name in derived.columns))
 
 
@@ -54,4 +52,4 @@ def polynomial_features(
     medians = exact_medians(measures, MEASURES)
     with output_folder(spark, out_dir).publishing("polynomial_terms") as version:
         version.write_json("terms.json", {"terms": polynomial.names, "medians": medians})
-    return fill_gaps(measures, medians).select(SIGNAL, polynomial.terms(vector_of(MEASURES)).alias("terms"))
+    return measures.select(SIGNAL, polynomial.terms(filled_vector(measures, medians)).alias("terms"))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import FEATURES
-from starsieve.functions.numbers import array_of, double_sql
+from starsieve.functions.numbers import double_sql
 from starsieve.jobs import job
 from starsieve.operators.bounded import local_table
 from starsieve.operators.imputation import FamilyImputer, NeighbourImputer
+from starsieve.operators.melting import melt_with_gaps
 from starsieve.operators.preprocessing import Preprocessor
 from starsieve.operators.quantiles import SKETCH_ACCURACY
 from starsieve.operators.scaling import fill_gaps, fit_ranges
 from starsieve.session import together
 from starsieve.sources.folders import output_folder
-from starsieve.sources.tables import REQUEST, SIGNAL, read_signals, read_uploads
+from starsieve.sources.tables import REQUEST, SIGNAL, each_request_once, read_signals, read_uploads
 
 
 @job
@@ -27,7 +28,7 @@ def impute_by_family(spark: SparkSession, data_dir: str, out_dir: str | None = N
     signals = read_signals(spark, data_dir).select(SIGNAL, *FEATURES)
     imputer = FamilyImputer.fit(signals, SIGNAL, FEATURES)
     with output_folder(spark, out_dir).publishing("family_imputer") as version:
-        filled, _ = together(spark, lambda: imputer.transform(signals, SIGNAL), lambda: imputer.save(version))
+        filled, _ = together(spark, lambda: imputer.fill_own(signals, SIGNAL), lambda: imputer.save(version))
     return filled
 
 
@@ -40,7 +41,7 @@ def impute_neighbours_approx(spark: SparkSession, data_dir: str, slack: float =
     """
     signals = read_signals(spark, data_dir)
     imputer = NeighbourImputer.fit(signals, SIGNAL, FEATURES)
-    gaps = imputer.gaps(signals, SIGNAL)
+    gaps = imputer.gaps(imputer.donors)
     means = ", ".join(f"'{name}', {double_sql(mean)}" for name, mean in imputer.means.items())
     return gaps.join(imputer.donations(gaps, slack), ["group", "id"], "left").selectExpr(
         f"id AS {SIGNAL}",
@@ -59,8 +60,8 @@ def impute_median_approx(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     signals = read_signals(spark, data_dir)
     sketched = (
-        signals.select(F.posexplode(array_of(FEATURES)).alias("feature_no", "value"))
-        .groupBy("feature_no")
+        melt_with_gaps(signals, FEATURES)
+        .groupBy("column_no")
         .agg(
             F.count("value"),
             F.count_if(F.col("value").isNull()),
@@ -89,4 +90,4 @@ def transform_new_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir)
     with out.publishing("preprocessor") as version:
         Preprocessor(imputer, ranges).save(version)
-    return Preprocessor.load(version).transform(read_uploads(spark, data_dir), REQUEST)
+    return Preprocessor.load(version).transform(each_request_once(read_uploads(spark, data_dir)), REQUEST)

@@ -43,7 +43,7 @@ def profile_table(spark: SparkSession, data_dir: str, table: str = KOI.table, co
 
 @job
 def profile_approx(spark: SparkSession, data_dir: str, table: str = KOI.table, columns: str = "") -> DataFrame:
-    """Profile a very large table in one pass, with sketched distinct counts and quartiles."""
+    """Profile a very large table without shuffling its values, with sketched distinct counts and quartiles."""
     return sketch_columns(read_values(spark, data_dir, table, columns))
 
 

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.catalogs import KOI
 from starsieve.domain.features import FEATURES, MEASURES, SOURCE, feature_columns
-from starsieve.functions.numbers import array_of, percentage, quoted, select_numbers
+from starsieve.functions.numbers import as_double_sql, percentage
 from starsieve.jobs import job
 from starsieve.operators.bounded import freeze_summary, local_table
 from starsieve.operators.correlation import correlations
 from starsieve.operators.describing import describe_numbers
-from starsieve.operators.quality import name_of
-from starsieve.operators.quantiles import melt_numbers
+from starsieve.operators.melting import melt_numbers, melt_with_gaps, name_of
 from starsieve.sources.datasets import read_dataset
 from starsieve.sources.folders import output_folder
-from starsieve.sources.tables import read_signals, read_uploads
+from starsieve.sources.tables import each_request_once, read_signals, read_uploads
 
 KOI_MEASURES = tuple(name for feature, name in feature_columns("koi").items() if feature in MEASURES)
 MAX_MISSING_PCT = 80
@@ -27,10 +26,8 @@ DRIFT_LIMIT = 0.1
 
 
 def _complete_cases(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
-    # One test per column: from a single `dropna` over derived columns, Catalyst infers a number of
-    # constraints that doubles with each column.
-    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
-    return select_numbers(read_dataset(spark, data_dir, table), columns).where(complete)
+    dataset = read_dataset(spark, data_dir, table)
+    return dataset.where(" AND ".join(f"abs({as_double_sql(dataset.schema[name])}) < double('inf')" for name in columns))
 
 
 @job
@@ -74,9 +71,8 @@ def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each source fills each feature, and which are too empty or constant to keep."""
     filling = (
-        read_signals(spark, data_dir)
-        .select(SOURCE, F.posexplode(array_of(FEATURES)).alias("feature_no", "value"))
-        .groupBy(SOURCE, "feature_no")
+        melt_with_gaps(read_signals(spark, data_dir), FEATURES, [SOURCE])
+        .groupBy(SOURCE, "column_no")
         .agg(
             F.count("*").alias("rows"),
             F.count("value").alias("present_rows"),
@@ -84,7 +80,7 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("value").alias("high"),
         )
     )
-    feature = Window.partitionBy("feature_no")
+    feature = Window.partitionBy("column_no")
     rows, present = F.sum("rows").over(feature), F.sum("present_rows").over(feature)
     verdict = (
         F.when((rows - present) * 100 > rows * MAX_MISSING_PCT, "high_missing")
@@ -94,7 +90,7 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     available = F.count_if(F.col("present_rows") > 0).over(Window.partitionBy(SOURCE))
     return filling.select(
         SOURCE,
-        name_of("feature_no", FEATURES).alias("feature_name"),
+        name_of("column_no", FEATURES).alias("feature_name"),
         "present_rows",
         percentage(F.col("present_rows"), F.col("rows")).alias("present_pct"),
         available.cast("int").alias("available_features"),
@@ -108,7 +104,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also counts the uploaded values that scaling would put outside [0, 1].
     """
-    uploads = read_uploads(spark, data_dir)
+    uploads = each_request_once(read_uploads(spark, data_dir))
     shared = [name for name in FEATURES if name in uploads.columns]
     training = freeze_summary(
         melt_numbers(read_signals(spark, data_dir), shared)

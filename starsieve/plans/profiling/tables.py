@@ -14,16 +14,15 @@ from starsieve.functions.numbers import column, is_floating, is_numeric, is_text
 from starsieve.jobs import job
 from starsieve.operators.bounded import local_table
 from starsieve.operators.describing import histograms, text_columns
+from starsieve.operators.melting import melt_numbers, with_column_names
 from starsieve.operators.quality import (
     Gaps,
     count_distinct_rows,
     count_gaps,
     distinct_counts,
     most_frequent,
-    name_of,
     value_counts,
 )
-from starsieve.operators.quantiles import melt_numbers
 from starsieve.plans.profiling.columns import CATALOG_TABLES
 from starsieve.session import in_parallel, together
 from starsieve.sources.datasets import read_values
@@ -162,5 +161,4 @@ def catalog_histograms(
     periods = [name for name in logarithmic if name in df.columns]
     df = df.withColumns({f"log10_{name}": F.log10(column(name).try_cast("double")) for name in periods})
     names = [field.name for field in df.schema if is_floating(field)]
-    binned = histograms(melt_numbers(df, names), "column_no", bins)
-    return binned.select(name_of("column_no", names).alias("series"), "*").drop("column_no")
+    return with_column_names(histograms(melt_numbers(df, names), "column_no", bins), names, "series")

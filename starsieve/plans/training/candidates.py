@@ -11,9 +11,9 @@ from starsieve.domain.catalogs import CATALOGS, KOI, ROW, Catalog
 from starsieve.domain.features import FEATURES, LABEL, PROBABILITY, SEED, SOURCE
 from starsieve.functions.confidence import HIGH_CONFIDENCE, prediction
 from starsieve.functions.labels import THREE_CLASSES, keyword_label, three_class_label
-from starsieve.functions.numbers import is_floating
+from starsieve.functions.numbers import filled_vector, is_floating
 from starsieve.jobs import job
-from starsieve.models.experiment import Experiment, as_predictions, filled_vector, split_metrics
+from starsieve.models.experiment import Experiment, as_predictions, split_metrics
 from starsieve.models.presets import base_learners
 from starsieve.operators.cleaning import clean_catalog
 from starsieve.operators.splits import holdout_split
@@ -21,7 +21,7 @@ from starsieve.operators.unifying import disposition_of, mapped_features, union_
 from starsieve.session import in_parallel, materialize
 from starsieve.sources.files import write_csv
 from starsieve.sources.folders import Folder, output_folder
-from starsieve.sources.tables import SIGNAL, read_table, spread
+from starsieve.sources.tables import SIGNAL, read_spread, read_table
 
 
 def _classify(catalog: DataFrame, full_size: bool, seed: int) -> DataFrame:
@@ -32,7 +32,7 @@ def _classify(catalog: DataFrame, full_size: bool, seed: int) -> DataFrame:
     experiment = Experiment.on_split(split, ROW, features, len(THREE_CLASSES))
     forest = base_learners(full_size)["random_forest"].fit(experiment.train)
 
-    vectors = spread(split, ROW).withColumn("vector", filled_vector(split, experiment.medians))
+    vectors = split.withColumn("vector", filled_vector(split, experiment.medians))
     confidence = F.array_max("probabilities")
     name = F.element_at(F.lit(list(THREE_CLASSES.values())), F.array_position("probabilities", confidence).cast("int"))
     scored = forest.class_probabilities(vectors, "probabilities")
@@ -55,7 +55,7 @@ def classify_three_way(
     """
     out = output_folder(spark, out_dir)
     try:
-        classified = materialize(_classify(read_table(spark, data_dir, KOI.table), full_size, seed))
+        classified = materialize(_classify(read_spread(spark, data_dir, KOI.table), full_size, seed))
         with out.publishing("classified_koi") as version:
             write_csv(classified.drop(LABEL, "split"), (version / "csv").path)
     except Exception as error:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from starsieve.functions.markup import WHITE_SPACE
 from starsieve.functions.numbers import parse_number
 from starsieve.sources.files import MISSING_TOKENS
-from starsieve.sources.tables import read_table, spread
+from starsieve.sources.tables import read_spread
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -84,7 +84,7 @@ def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "landed_files"), "file_id")
+    return read_spread(spark, data_dir, "landed_files", weight=8)
 
 
 def file_format(file_name: Column) -> Column:

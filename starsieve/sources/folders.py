@@ -43,6 +43,12 @@ class Folder:
         files, path = self._hadoop()
         return files.exists(path)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files here, and their bytes."""
+        files, path = self._hadoop()
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def names(self) -> list[str]:
         files, path = self._hadoop()
         entries = files.listStatus(path) if files.exists(path) else []
@@ -110,6 +116,18 @@ class Folder:
         log.info("published %s", version.path)
 
 
+def stage_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for a wide table of which most readers need a few columns.
+
+    The table gets a new folder inside the shared one, which goes away with the application.
+    """
+    scratch = Folder(df.sparkSession, f"{shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}")
+    files, path = scratch._hadoop()
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return scratch.write_table("rows", df)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """`out_dir`, or without one a new folder inside the cluster's shared folder."""
     return Folder(spark, str(out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"))

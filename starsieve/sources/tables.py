@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starsieve.domain.features import FEATURES, LABEL, SOURCE
-from starsieve.functions.numbers import select_numbers
 from starsieve.sources.folders import Folder
 
 SIGNAL = "signal_id"
 REQUEST = "request_id"
 
+SPREAD_BYTES_PER_TASK = 1 << 19
+MAX_SPREAD_BYTES = 1 << 30
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     table = Folder(spark, str(data_dir)) / f"{name}.parquet"
@@ -24,31 +29,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table that lies in too few files to occupy them.
+def read_spread(spark: SparkSession, data_dir: str, name: str, weight: int = 1) -> DataFrame:
+    """Like `read_table`, for a scan that feeds costly row-level work; `weight` says how costly.
 
-    Meant for scans that feed costly row-level work. A large table has many files and passes
-    through without a shuffle.
+    A modest table in too few files to occupy the cores is dealt out by its first column. A large
+    table, or one in many files, is not shuffled.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if len(table.inputFiles()) * 4 <= cores else table
+    table = read_table(spark, data_dir, name)
+    files, size = Folder(spark, table_path(spark, data_dir, name)).usage()
+    tasks = min(spark.sparkContext.defaultParallelism, size * weight // SPREAD_BYTES_PER_TASK)
+    return table.repartition(tasks, table.columns[0]) if size < MAX_SPREAD_BYTES and tasks > 2 * files else table
+
+
+def with_columns_present(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, then `names` in order; one that `df` lacks is all null."""
+    columns = set(df.columns)
+    return df.selectExpr(*keep, *(name if name in columns else f"double(NULL) AS {name}" for name in names))
 
 
 def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training signals, with the 51 features finite or null."""
+    """The labelled training signals with the 51 features, whose values may be anything."""
     signals = read_table(spark, data_dir, "training_signals")
     if LABEL not in signals.columns:
         raise ValueError(f"training_signals has no label column {LABEL}")
-    keep = [name for name in (SIGNAL, "star_id", SOURCE, LABEL) if name in signals.columns]
-    return select_numbers(signals, FEATURES, keep)
+    return with_columns_present(signals, FEATURES, [name for name in signals.columns if name not in FEATURES])
 
 
-def own_features(df: DataFrame, *keep: str) -> DataFrame:
-    """The `keep` columns, and those of the 51 features that `df` has, finite or null."""
-    return select_numbers(df, [name for name in FEATURES if name in df.columns], keep)
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows sent in for scoring. Rows with one `request_id` are copies."""
+    return read_spread(spark, data_dir, "uploaded_signals")
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows sent in for scoring, each request once; the rows of one request are copies."""
-    uploads = read_table(spark, data_dir, "uploaded_signals")
-    return own_features(uploads, REQUEST, "upload_id").dropDuplicates([REQUEST])
+def each_request_once(uploads: DataFrame) -> DataFrame:
+    """For wide rows a ranking is cheaper than an aggregate per column; it too drops copies before the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy(REQUEST).orderBy(REQUEST))
+    return uploads.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")

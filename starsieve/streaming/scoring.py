@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import PROBABILITY
 from starsieve.domain.schemas import UPLOAD_TYPES
 from starsieve.functions.confidence import verdict_columns
-from starsieve.functions.numbers import flag
+from starsieve.functions.numbers import finite, flag
 from starsieve.jobs import job
 from starsieve.models.saved import BEST_MODEL, SavedModels
 from starsieve.operators.cleaning import blank_outside
 from starsieve.sources.folders import output_folder
-from starsieve.sources.tables import REQUEST, own_features
+from starsieve.sources.tables import REQUEST
 from starsieve.streaming.landing import FILES_PER_BATCH, catch_up, read_landing
 
 # A measure is plausible strictly inside its range.
@@ -38,8 +38,11 @@ def stream_score_uploads(
     comes first because it is row-local, which leaves a few columns to shuffle instead of fifty.
     """
     saved = SavedModels.load(spark, data_dir)
-    uploads = own_features(read_landing(spark, data_dir, "uploaded_signals", UPLOAD_TYPES, files_per_batch), REQUEST, "sent_at")
-    implausible = sum(flag((F.col(name) <= low) | (F.col(name) >= high)) for name, (low, high) in PLAUSIBLE_RANGES.items())
+    uploads = read_landing(spark, data_dir, "uploaded_signals", UPLOAD_TYPES, files_per_batch)
+    implausible = sum(
+        flag((finite(F.col(name)) <= low) | (finite(F.col(name)) >= high))
+        for name, (low, high) in PLAUSIBLE_RANGES.items()
+    )
     cleaned = blank_outside(uploads.withColumn("blanked_values", implausible), PLAUSIBLE_RANGES)
     scored = saved.score(saved.vectorize(cleaned, [REQUEST, "sent_at", "blanked_values"]), BEST_MODEL).drop("vector")
     predictions = scored.dropDuplicates([REQUEST]).withColumns(verdict_columns(F.col(PROBABILITY)))

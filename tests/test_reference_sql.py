@@ -1,0 +1,16 @@
+"""Every job that has a SQL statement beside it returns what that statement returns."""
+
+import pytest
+
+from starsieve.jobs import all_jobs
+from starsieve.plans.reference_sql import reference_sql
+from tests.helpers import assert_matches_sql
+
+JOBS = all_jobs()
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & reference_sql().keys()))
+def test_job_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
