@@ -1,21 +1,20 @@
 """Features derived from a row's own measurements.
 
 A formula is a function whose parameters name the columns that it needs, so that `add_features`
-can leave out what a table cannot support. `*errors` receives all error features, and
-`*features` all of the 51 features, that the table has. Units are taken as they come.
+can leave out what a table cannot support. `errors` stands for an array of the row's error features,
+and `features` for one of all its 51 features, both without the gaps. Units are taken as they come.
 """
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import ERROR_FEATURES, FEATURES
-from starsieve.functions.numbers import finite_sql, flag, is_floating, number_sql
+from starsieve.functions.numbers import array_of, as_double_sql, finite_sql, flag, is_floating, number_sql
 
 EPSILON = 1e-10
 HABITABLE_TEMPERATURE = 260
@@ -32,28 +31,23 @@ def _per(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator + EPSILON)
 
 
-def _present(values: Sequence[Column]) -> Column:
-    return F.array_compact(F.array(*values))
-
-
 def _total(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
-def _mean_magnitude(*errors: Column) -> Column:
-    return F.try_divide(_total(_present(errors), F.abs), F.size(_present(errors)))
+def _mean_magnitude(errors: Column) -> Column:
+    return F.try_divide(_total(errors, F.abs), F.size(errors))
 
 
-def _relative_spread(*errors: Column) -> Column:
-    values = _present(errors)
-    count = F.size(values)
+def _relative_spread(errors: Column) -> Column:
+    count = F.size(errors)
 
-    def spread_around(total: Column) -> Column:
+    def spread_given(total: Column) -> Column:
         mean = total / count
-        deviation = F.sqrt(_total(values, lambda value: (value - mean) ** 2) / (count - 1))
+        deviation = F.sqrt(_total(errors, lambda error: (error - mean) ** 2) / (count - 1))
         return _per(deviation, F.when(F.abs(mean) <= NEGLIGIBLE_MEAN, 0.0).otherwise(mean))
 
-    return F.when(count > 1, F.aggregate(values, F.lit(0.0), lambda total, value: total + value, spread_around))
+    return F.when(count > 1, F.aggregate(errors, F.lit(0.0), lambda total, error: total + error, spread_given))
 
 
 def _impact(distance_ratio: Column, inclination: Column) -> Column:
@@ -114,30 +108,33 @@ SIGNAL_QUALITY: Formulas = {
     "transit_symmetry": lambda transit_duration, distance_ratio, inclination: (
         _per(transit_duration, 2 * F.sqrt(1 - _impact(distance_ratio, inclination) ** 2))
     ),
-    "measurement_quality": lambda signal_to_noise, *errors: _per(signal_to_noise, _mean_magnitude(*errors)),
+    "measurement_quality": lambda signal_to_noise, errors: _per(signal_to_noise, _mean_magnitude(errors)),
     "relative_error_std": _relative_spread,
-    "data_completeness": lambda *features: F.size(_present(features)) / len(FEATURES),
+    "data_completeness": lambda features: F.size(features) / len(FEATURES),
     "has_critical_features": lambda orbital_period, transit_depth, planet_radius, stellar_temp: (
-        flag(F.size(_present([orbital_period, transit_depth, planet_radius, stellar_temp])) == 4)
+        flag((orbital_period + transit_depth + planet_radius + stellar_temp).isNotNull())
     ),
 }
 
 
-def _inputs(formula: Callable[..., Column], columns: Sequence[str]) -> list[str] | None:
-    """The columns that `formula` asks for, or None if the table lacks one."""
-    inputs = []
-    for parameter in inspect.signature(formula).parameters:
-        found = [name for name in COLUMN_GROUPS.get(parameter, [parameter]) if name in columns]
-        if not found:
-            return None
-        inputs += found
-    return inputs
+def _input(df: DataFrame, name: str) -> Column | None:
+    """The finite values that a parameter stands for, or None if the table lacks them."""
+    schema = df.schema
+    if name not in COLUMN_GROUPS:
+        return F.expr(number_sql(schema[name])) if name in schema.names else None
+    members = [as_double_sql(schema[member]) for member in COLUMN_GROUPS[name] if member in schema.names]
+    return F.filter(array_of(members), lambda value: F.abs(value) < float("inf")) if members else None
 
 
 def add_features(df: DataFrame, formulas: Formulas) -> DataFrame:
     """Add every feature whose input columns exist. Inputs and results that are not finite count as null."""
-    columns = df.columns
-    inputs = {name: found for name, formula in formulas.items() if (found := _inputs(formula, columns))}
-    numbers = {name: F.expr(number_sql(df.schema[name])) for name in set(chain(*inputs.values()))}
-    derived = df.withColumns({name: formulas[name](*map(numbers.get, found)) for name, found in inputs.items()})
-    return derived.withColumns({name: F.expr(finite_sql(name)) for name in inputs if is_floating(derived.schema[name])})
+    needs = {name: list(inspect.signature(formula).parameters) for name, formula in formulas.items()}
+    inputs = {f"_{name}": _input(df, name) for name in sorted(set().union(*needs.values()))}
+    inputs = {name: value for name, value in inputs.items() if value is not None}
+    added = {
+        name: formula(*(F.col(f"_{need}") for need in needs[name]))
+        for name, formula in formulas.items()
+        if all(f"_{need}" in inputs for need in needs[name])
+    }
+    derived = df.withColumns(inputs).withColumns(added).drop(*inputs)
+    return derived.withColumns({name: F.expr(finite_sql(name)) for name in added if is_floating(derived.schema[name])})

@@ -18,12 +18,18 @@ MEASUREMENT = r"[^\n]*?".join(f'<span class="{name}">([^<]++)</span>' for name i
 TWICE_ESCAPED = "&plusmn; &aacute; &eacute; &iacute; &oacute; &uacute; &nbsp; &amp; &lt; &gt;".split()
 
 
+def _decode(text: str) -> str:
+    text = html.unescape(text)
+    for reference in TWICE_ESCAPED if "&" in text else ():
+        text = text.replace(reference, html.unescape(reference))
+    return text
+
+
 @F.arrow_udf(T.StringType())
 def _decode_references(texts: pa.Array) -> pa.Array:
     """HTML5 knows some 2,000 named references, and Spark has no function for them."""
     distinct = texts.dictionary_encode()
-    decoded = pa.array(map(html.unescape, distinct.dictionary.to_pylist()), texts.type)
-    return decoded.take(distinct.indices)
+    return pa.array(map(_decode, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
 
 
 def looks_marked_up(text: Column) -> Column:
@@ -32,10 +38,12 @@ def looks_marked_up(text: Column) -> Column:
 
 def plain_text(cell: Column) -> Column:
     """A measurement's value, or else the cell without tags, references and runs of white space."""
-    text = _decode_references(F.regexp_replace(cell, TAG, ""))
-    for reference in TWICE_ESCAPED:
-        text = F.replace(text, F.lit(reference), F.lit(html.unescape(reference)))
-    text = F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
-    value = F.regexp_extract(cell, MEASUREMENT, 1)
-    trimmed_value = F.regexp_replace(value, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
-    return F.nullif(F.when(value != "", trimmed_value).otherwise(text), F.lit(""))
+    untagged = F.regexp_replace(cell, TAG, "")
+    text = F.coalesce(_decode_references(F.when(cell.contains("&"), untagged)), untagged)
+    value = F.get(F.regexp_extract_all(cell, F.lit(MEASUREMENT), 1), 0)
+    cleaned = F.coalesce(
+        F.regexp_replace(value, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", ""),
+        F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " ")),
+    )
+    # Unlike `nullif`, this evaluates its argument once.
+    return F.get(F.array_remove(F.array(cleaned), ""), 0)

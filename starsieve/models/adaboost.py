@@ -118,7 +118,7 @@ class AdaBoost:
 
     rounds: int
     learning_rate: float = 0.3
-    rounds_per_shortlist: int = 10
+    rounds_per_shortlist: int = 20
     bins: int = 64
 
     def fit(self, examples: Examples) -> AdaBoostModel:

@@ -25,7 +25,7 @@ QUICK_SIZE = {
     "leafwise_boosting": {"rounds": 12, "bins": 32},
     "histogram_boosting": {"rounds": 12, "max_depth": 4, "bins": 64},
     "gradient_boosting": {"rounds": 12, "max_depth": 4},
-    "adaboost": {"rounds": 50},
+    "adaboost": {"rounds": 100},
 }
 
 

@@ -68,10 +68,8 @@ def operating_points(
 
 def _areas(precision: str = "tp / (tp + fp)") -> list[Column]:
     """ROC-AUC and average precision as aggregates of operating points; 0 with only one class."""
-    # Pairs are counted in decimals, so that equal areas compare equal in any order of summation.
-    doubled_wins = "sum(CAST(negatives AS decimal(19)) * (2 * tp - positives))"
     areas = (
-        f"double({doubled_wins}) / (2 * double(sum(positives)) * sum(negatives))",
+        "sum(negatives * (tp - positives / 2)) / (double(sum(positives)) * sum(negatives))",
         f"sum(positives * ({precision})) / sum(positives)",
     )
     both_classes = "sum(positives) > 0 AND sum(negatives) > 0"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.arrow import lists_by_row, to_matrix
-from starsieve.operators.block_search import nearest_in_block
+from starsieve.operators.block_search import NO_DONOR, BlockSearch
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.space_tree import SpaceTree
 from starsieve.session import materialize
@@ -223,28 +223,24 @@ def _cell_count(cells: CellMap) -> int:
 def _search_block(visits: pa.Table, block: pa.Table, search: NeighbourSearch, cells: CellMap | None) -> pa.Table:
     """Add to each visit its `matches` in the block and, given `cells`, the cells to go `onward` to."""
     block = block.sort_by("id")
-    queries, radii = search.matrix(visits["vector"]), visits["radius"].to_numpy()
-    rows = onward = np.empty(0, np.int32)
-    with np.errstate(all="ignore"):
-        best = nearest_in_block(queries, radii, search.matrix(block["vector"]), search.k, search.slack)
-        radii = best.radii(radii, search.k)
-        if cells is not None and len(queries):
-            tree, first_cell = cells[visits["group"][0].as_py()]
-            rows, leaves = tree.leaves_within(queries, radii / search.slack**2)
-            onward = (first_cell + leaves).astype(np.int32)
-            # The home cell is worth a second visit only if it has further blocks.
-            unseen = tree.size[leaves] > np.where(onward == visits["cell"][0].as_py(), search.task_rows, 0)
-            rows, onward = rows[unseen], onward[unseen]
-    found = block.select(["id", "payload"]).take(best.donor)
-    matches = pa.StructArray.from_arrays(
-        [pa.array(np.sqrt(best.distance)), found["id"].combine_chunks(), found["payload"].combine_chunks()],
-        ["distance", "id", "payload"],
-    )
+    queries, donors = search.matrix(visits["vector"]), search.matrix(block["vector"])
+    best = BlockSearch(queries, visits["radius"].to_numpy(), donors, search.k, search.slack)
+    matched = np.nonzero(best.donor != NO_DONOR)
+    found = {name: block[name].to_numpy()[best.donor[matched]] for name in ("id", "payload")}
+    matches = pa.record_batch({"distance": np.sqrt(best.distance[matched])} | found).to_struct_array()
+
+    rows = onward = np.empty(0, int)
+    if cells is not None and len(queries):
+        tree, first_cell = cells[visits["group"][0].as_py()]
+        rows, leaves, _ = tree.leaves_within(queries, best.radii / search.slack**2)
+        # The home cell is worth a second visit only if it has further blocks.
+        unseen = (first_cell + leaves != visits["cell"][0].as_py()) | (tree.size[leaves] > search.task_rows)
+        rows, onward = rows[unseen], first_cell + leaves[unseen]
     return pa.table(
         {name: visits[name] for name in ("group", "id", "cell", "block", "vector")}
         | {
-            "radius": radii,
-            "matches": lists_by_row(best.query, matches, len(queries)),
-            "onward": lists_by_row(rows, pa.array(onward), len(queries)),
+            "radius": best.radii,
+            "matches": lists_by_row(matched[0], matches, len(queries)),
+            "onward": lists_by_row(rows, pa.array(onward, pa.int32()), len(queries)),
         }
     )

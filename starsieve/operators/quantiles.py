@@ -7,13 +7,13 @@ lets map-side aggregation collapse all but about one value in a thousand.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsieve.functions.numbers import array_of, double_sql
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.cumulative import running_totals
 from starsieve.operators.melting import melt_numbers
@@ -31,42 +31,39 @@ def _margin_no(count: int) -> int:
     return next((no for no, margin in enumerate(MARGINS) if margin >= needed), len(MARGINS) - 1)
 
 
-def _brackets(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> tuple[DataFrame, int]:
-    """Per group and level the bracket (`low`, `high`), and a bound on the values inside all of them."""
-    probes = [
-        min(max(level + side * margin, 0.0), 1.0) for margin in MARGINS for level in levels for side in (-1, 1)
-    ]
-    sketches = values.groupBy(*keys).agg(F.count("*"), F.percentile_approx("value", probes, SKETCH_ACCURACY))
-    brackets, inside = [], 0
-    for *group, count, probed in collect_bounded(sketches, "groups to take quantiles of"):
-        margin_no = _margin_no(count)
-        for level_no, level in enumerate(levels):
-            first = 2 * (margin_no * len(levels) + level_no)
-            brackets.append((*group, level_no, level * (count - 1), *probed[first : first + 2]))
-            inside += math.ceil(4 * MARGINS[margin_no] * count) + 2
-    bracket_fields = T.StructType.fromDDL("level_no int, position double, low double, high double").fields
-    schema = T.StructType([values.schema[key] for key in keys] + bracket_fields)
-    return local_table(values.sparkSession, brackets, schema), inside
+def _brackets(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> dict[tuple, tuple[int, list[float]]]:
+    """Per group its size, and for each level in turn a value below and a value above the quantile."""
+    probes = [min(max(level + side * margin, 0), 1) for margin in MARGINS for level in levels for side in (-1, 1)]
+    sketch = F.percentile_approx("value", array_of(map(double_sql, probes)), SKETCH_ACCURACY)
+    sketches = collect_bounded(values.groupBy(*keys).agg(F.count("*"), sketch), "groups to take quantiles of")
+    edges = 2 * len(levels)
+    return {tuple(group): (count, probed[_margin_no(count) * edges :][:edges]) for *group, count, probed in sketches}
 
 
 def group_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> dict[tuple, list[float]]:
-    """Exact quantiles of the finite column `value` per group, interpolated at level * (n - 1)."""
-    brackets, inside = _brackets(values, keys, levels)
-    clamped = (
-        values.join(F.broadcast(brackets), list(keys))
-        .groupBy(*keys, "level_no", "position", F.least(F.greatest("value", "low"), "high").alias("value"))
-        .agg(F.count("*").alias("rows"))
+    """Exact quantiles of the finite column `value` per group, interpolated at level * (n - 1).
+
+    `levels` ascend, and `keys` are never null.
+    """
+    brackets = _brackets(values, keys, levels)
+    schema = T.StructType([values.schema[key] for key in keys]).add("edges", T.ArrayType(T.DoubleType()))
+    edges = local_table(values.sparkSession, [(*group, edges) for group, (_, edges) in brackets.items()], schema)
+    # A value outside the brackets moves up to the next one, or down to the last, and so keeps its rank.
+    steps = (f"WHEN value <= edges[{2 * no + 1}] THEN greatest(value, edges[{2 * no}])" for no in range(len(levels)))
+    clamped = F.expr(f"CASE {' '.join(steps)} ELSE element_at(edges, -1) END AS value")
+    tallies = values.join(F.broadcast(edges), list(keys)).groupBy(*keys, clamped).agg(F.count("*").alias("rows"))
+
+    left_over = sum(4 * MARGINS[_margin_no(count)] * count for count, _ in brackets.values()) * len(levels)
+    counted = running_totals(tallies, keys, ["value"], ["rows"], slices=int(left_over // VALUES_PER_TASK) + 1)
+    around = array_of(
+        f"min(value) FILTER (WHERE running_rows > {rounding}({double_sql(level)} * (total_rows - 1)))"
+        for level in levels
+        for rounding in ("floor", "ceil")
     )
-    slices = inside // VALUES_PER_TASK + 1
-    counted = running_totals(clamped, [*keys, "level_no"], ["value"], ["rows"], slices)
-    around = counted.groupBy(*keys, "level_no", "position").agg(
-        F.min(F.when(F.col("running_rows") > F.floor("position"), F.col("value"))),
-        F.min(F.when(F.col("running_rows") > F.ceil("position"), F.col("value"))),
-    )
-    quantiles: dict[tuple, list[float]] = {}
-    for *group, level_no, position, below, above in around.collect():
-        of_group = quantiles.setdefault(tuple(group), [math.nan] * len(levels))
-        of_group[level_no] = _interpolate(below, above, position % 1)
+    quantiles = {}
+    for *group, pairs in counted.groupBy(*keys).agg(around).collect():
+        shares = [level * (brackets[tuple(group)][0] - 1) % 1 for level in levels]
+        quantiles[tuple(group)] = list(map(_interpolate, pairs[::2], pairs[1::2], shares))
     return quantiles
 
 

@@ -14,7 +14,7 @@ from starsieve.operators.quantiles import exact_medians
 from starsieve.operators.splits import class_counts
 from starsieve.session import materialize
 from starsieve.sources.folders import output_folder
-from starsieve.sources.tables import SIGNAL, read_signals
+from starsieve.sources.tables import SIGNAL, read_signals, read_table
 
 SEARCH = NeighbourSearch(NEIGHBOURS, len(FEATURES))
 
@@ -68,7 +68,7 @@ def balance_by_source(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the training signals so that both classes count equally."""
-    labels = read_signals(spark, data_dir).select(SIGNAL, LABEL)
+    labels = read_table(spark, data_dir, "training_signals").select(SIGNAL, LABEL)
     counts = class_counts(labels, LABEL)
     class_rows = F.when(F.col(LABEL) == 1, counts.get(1)).otherwise(counts.get(0)).cast("double")
     return labels.withColumns(

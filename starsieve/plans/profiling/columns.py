@@ -38,13 +38,13 @@ def profile_table(spark: SparkSession, data_dir: str, table: str = KOI.table, co
     All figures are exact. `table` may also be a .csv or .json file; `columns` is an optional
     comma-separated choice, in which unknown names are ignored.
     """
-    return profile_columns(read_values(spark, data_dir, table, columns))
+    return profile_columns(read_values(spark, data_dir, table, columns, spread=True))
 
 
 @job
 def profile_approx(spark: SparkSession, data_dir: str, table: str = KOI.table, columns: str = "") -> DataFrame:
     """Profile a very large table without shuffling its values, with sketched distinct counts and quartiles."""
-    return sketch_columns(read_values(spark, data_dir, table, columns))
+    return sketch_columns(read_values(spark, data_dir, table, columns, spread=True))
 
 
 @job

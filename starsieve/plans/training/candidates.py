@@ -21,7 +21,7 @@ from starsieve.operators.unifying import disposition_of, mapped_features, union_
 from starsieve.session import in_parallel, materialize
 from starsieve.sources.files import write_csv
 from starsieve.sources.folders import Folder, output_folder
-from starsieve.sources.tables import SIGNAL, read_spread, read_table
+from starsieve.sources.tables import SIGNAL, read_catalog, read_spread
 
 
 def _classify(catalog: DataFrame, full_size: bool, seed: int) -> DataFrame:
@@ -55,7 +55,7 @@ def classify_three_way(
     """
     out = output_folder(spark, out_dir)
     try:
-        classified = materialize(_classify(read_spread(spark, data_dir, KOI.table), full_size, seed))
+        classified = materialize(_classify(read_spread(spark, data_dir, KOI.table, reused=True), full_size, seed))
         with out.publishing("classified_koi") as version:
             write_csv(classified.drop(LABEL, "split"), (version / "csv").path)
     except Exception as error:
@@ -82,7 +82,7 @@ def pseudo_label_candidates(
     """
 
     def signals(catalog: Catalog) -> DataFrame:
-        kept = clean_catalog(read_table(spark, data_dir, catalog.table), catalog).kept
+        kept = clean_catalog(read_catalog(spark, data_dir, catalog), catalog).kept
         label, source = keyword_label(disposition_of(kept, catalog.source)), F.lit(catalog.source)
         split = F.when(label.isNull(), "candidate").otherwise("test" if catalog.source == "toi" else "train")
         rows = kept.select(

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starsieve.domain.catalogs import ROW
 from starsieve.functions.numbers import quoted
 from starsieve.sources.files import read_flat_file
-from starsieve.sources.tables import read_table
+from starsieve.sources.tables import read_spread, read_table
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder or, if `name` has a suffix, a file in it."""
-    return read_flat_file(spark, f"{data_dir}/{name}") if "." in name else read_table(spark, data_dir, name)
+def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table of the data folder or, if `name` has a suffix, a file in it.
+
+    `spread` prepares a table for several costly passes.
+    """
+    if "." in name:
+        return read_flat_file(spark, f"{data_dir}/{name}")
+    return read_spread(spark, data_dir, name, reused=True) if spread else read_table(spark, data_dir, name)
 
 
 def requested_columns(df: DataFrame, request: str) -> list[str]:
@@ -22,7 +27,7 @@ def requested_columns(df: DataFrame, request: str) -> list[str]:
     return [name for name in asked if name in available] or available
 
 
-def read_values(spark: SparkSession, data_dir: str, name: str, request: str = "") -> DataFrame:
+def read_values(spark: SparkSession, data_dir: str, name: str, request: str = "", spread: bool = False) -> DataFrame:
     """The requested columns of a dataset, without the row number, which is no data."""
-    dataset = read_dataset(spark, data_dir, name)
+    dataset = read_dataset(spark, data_dir, name, spread)
     return dataset.selectExpr(*map(quoted, requested_columns(dataset, request)))

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsieve.domain.catalogs import Catalog
 from starsieve.domain.features import FEATURES, LABEL, SOURCE
+from starsieve.session import materialize
 from starsieve.sources.folders import Folder
 
 SIGNAL = "signal_id"
@@ -29,16 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, weight: int = 1) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, weight: int = 1, reused: bool = False) -> DataFrame:
     """Like `read_table`, for a scan that feeds costly row-level work; `weight` says how costly.
 
-    A modest table in too few files to occupy the cores is dealt out by its first column. A large
-    table, or one in many files, is not shuffled.
+    A modest table in too few files to occupy the cores is dealt out by its first column, and kept
+    that way if it will be `reused`. A large table, or one in many files, is left as it is.
     """
     table = read_table(spark, data_dir, name)
     files, size = Folder(spark, table_path(spark, data_dir, name)).usage()
     tasks = min(spark.sparkContext.defaultParallelism, size * weight // SPREAD_BYTES_PER_TASK)
-    return table.repartition(tasks, table.columns[0]) if size < MAX_SPREAD_BYTES and tasks > 2 * files else table
+    if size > MAX_SPREAD_BYTES or tasks <= 2 * files:
+        return table
+    dealt = table.repartition(tasks, table.columns[0])
+    return materialize(dealt) if reused else dealt
+
+
+def read_catalog(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:
+    """A raw catalogue that is about to be cleaned."""
+    return read_spread(spark, data_dir, catalog.table, weight=2 if catalog.has_markup else 1)
 
 
 def with_columns_present(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +59,7 @@ def with_columns_present(df: DataFrame, names: Sequence[str], keep: Sequence[str
 
 def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training signals with the 51 features, whose values may be anything."""
-    signals = read_table(spark, data_dir, "training_signals")
+    signals = read_spread(spark, data_dir, "training_signals", reused=True)
     if LABEL not in signals.columns:
         raise ValueError(f"training_signals has no label column {LABEL}")
     return with_columns_present(signals, FEATURES, [name for name in signals.columns if name not in FEATURES])

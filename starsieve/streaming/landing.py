@@ -26,9 +26,9 @@ def read_landing(spark: SparkSession, data_dir: str, table: str, types: dict[str
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def catch_up(writer: DataStreamWriter, job: Folder) -> None:
+def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
     """Process everything that has landed, keeping the stream's progress in the job's folder."""
-    query = writer.option("checkpointLocation", (job / "progress").path).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", (folder / "progress").path).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

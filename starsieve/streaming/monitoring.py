@@ -31,24 +31,24 @@ def _arriving_scores(spark: SparkSession, data_dir: str, files_per_batch: int, l
     return valid_scores(log, labelled).select(SCORE, MODEL, LABEL, PROBABILITY, "scored_at").dropDuplicates([SCORE])
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], job: Folder) -> DataFrame:
+def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the job's `table`, and return that table.
 
     The rows hold totals, not increments, so a batch that is replayed after a crash does no harm.
     """
 
     def current(spark: SparkSession) -> DataFrame:
-        version = job.find("table")
+        version = folder.find("table")
         return spark.read.schema(figures.schema).parquet((version / "rows").path) if version else local_table(spark, [], figures.schema)
 
     def upsert(changed: DataFrame, _: int) -> None:
         rows = changed.withColumn("is_new", F.lit(True)).unionByName(current(changed.sparkSession).withColumn("is_new", F.lit(False)))
         merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*figures.columns), "is_new").alias("row")).select("row.*")
-        with job.publishing("table") as version:
+        with folder.publishing("table") as version:
             version.write_table("rows", merged)
 
-    catch_up(figures.writeStream.outputMode("update").foreachBatch(upsert), job)
-    return current(job.spark)
+    catch_up(figures.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    return current(folder.spark)
 
 
 @job

@@ -21,7 +21,7 @@ from starsieve.session import materialize, together
 from starsieve.sources.folders import Folder, output_folder
 from starsieve.streaming.landing import FILES_PER_BATCH, catch_up, read_landing
 
-JOB = "streams/sanitized_koi"
+OUTPUT = "streams/sanitized_koi"
 JUDGED_SCHEMA = ddl(KOI_TYPES | {REASON: "string"})
 
 
@@ -57,8 +57,14 @@ def _merge(arrivals: DataFrame, earlier: Sequence[Folder], change: Folder) -> No
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every invalid, repeated or displaced row so far, once, with its original values and its reason."""
-    return _read_changes(spark, list((Folder(spark, str(out_dir)) / JOB).history("change")), "quarantine")
+    """Every invalid, repeated or displaced row so far, once, with its original values.
+
+    The reason is the batch sanitizer's: an invalid row that has since lost the lead is a duplicate.
+    """
+    changes = list((Folder(spark, str(out_dir)) / OUTPUT).history("change"))
+    leading = _still_leading(_read_changes(spark, changes, "leaders")).select(ROW, REASON)
+    quarantine = _read_changes(spark, changes, "quarantine").drop(REASON)
+    return quarantine.join(leading, ROW, "left").fillna({REASON: DUPLICATE})
 
 
 @job
@@ -69,18 +75,18 @@ def stream_sanitize_koi(
 
     Whatever the order of arrival, it ends up with the rows that the batch sanitizer keeps.
     """
-    job = output_folder(spark, out_dir) / JOB
-    changes = list(job.history("change"))
+    folder = output_folder(spark, out_dir) / OUTPUT
+    changes = list(folder.history("change"))
 
     def merge_batch(arrivals: DataFrame, batch_id: int) -> None:
         # After a crash between publishing and Spark's own commit, the same batch comes again.
         if changes and changes[0].read_json("batch.json") == batch_id:
             return
-        with job.publishing("change") as change:
+        with folder.publishing("change") as change:
             _merge(arrivals, changes, change)
             change.write_json("batch.json", batch_id)
         changes.insert(0, change)
 
-    catch_up(read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch).writeStream.foreachBatch(merge_batch), job)
+    catch_up(read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch).writeStream.foreachBatch(merge_batch), folder)
     kept = _still_leading(_read_changes(spark, changes, "leaders")).where(F.col(REASON).isNull())
     return kept.selectExpr(ROW, KOI.key, KOI.disposition, *(f"nanvl({name}, NULL) AS {name}" for name in KOI.ranges))

@@ -47,7 +47,7 @@ def stream_score_uploads(
     scored = saved.score(saved.vectorize(cleaned, [REQUEST, "sent_at", "blanked_values"]), BEST_MODEL).drop("vector")
     predictions = scored.dropDuplicates([REQUEST]).withColumns(verdict_columns(F.col(PROBABILITY)))
 
-    job = output_folder(spark, out_dir) / "streams/scored_uploads"
-    table = (job / "predictions").path
-    catch_up(predictions.writeStream.format("parquet").option("path", table), job)
+    folder = output_folder(spark, out_dir) / "streams/scored_uploads"
+    table = (folder / "predictions").path
+    catch_up(predictions.writeStream.format("parquet").option("path", table), folder)
     return spark.read.schema(predictions.schema).parquet(table)
