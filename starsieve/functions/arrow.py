@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import types as T
+
+VECTOR = T.ArrayType(T.DoubleType())
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

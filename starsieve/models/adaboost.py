@@ -51,14 +51,14 @@ def _shortlist(examples: Examples, stumps: Sequence[Stump], cuts: Sequence[np.nd
 
     def tally(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
         weights = _row_weights(stumps, values, labels)
-        return np.concatenate(
-            [np.bincount(2 * np.searchsorted(points, column) + labels, weights, slots) for points, column in zip(cuts, values.T)]
-        )
+        binned = map(np.searchsorted, cuts, values.T)
+        return np.concatenate([np.bincount(2 * bins + labels, weights, slots) for bins in binned])
 
     left = examples.total(tally, len(cuts) * slots).reshape(len(cuts), -1, 2).cumsum(axis=1)
     costs = gini_cost(np.stack([left, left[:, -1:] - left], axis=2))
-    best = [(costs[no, : len(points)].min(), no, points[costs[no, : len(points)].argmin()]) for no, points in enumerate(cuts)]
-    return [(feature, float(threshold)) for _, feature, threshold in sorted(best)[:SHORTLIST]]
+    best_cut = [costs[feature, : len(points)].argmin() for feature, points in enumerate(cuts)]
+    by_merit = sorted(range(len(cuts)), key=lambda feature: costs[feature, best_cut[feature]])
+    return [(feature, float(cuts[feature][best_cut[feature]])) for feature in by_merit[:SHORTLIST]]
 
 
 def _answer_weights(examples: Examples, stumps: Sequence[Stump], splits: Sequence[tuple[int, float]]) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL, SEED
@@ -43,13 +43,12 @@ class Ensemble:
     members: dict[str, Model]
     blend: LogisticBlend | None = None
 
-    def combined(self) -> Column:
-        """The ensemble's probability, from the columns that `score_all` adds for its members."""
-        votes = [F.col(name) for name in self.members]
-        return self.blend.probability(votes) if self.blend else sum(votes) / len(votes)
-
     def score(self, df: DataFrame, output: str) -> DataFrame:
-        return score_all(self.members, df).withColumn(output, self.combined()).drop(*self.members)
+        """A member whose column `score_all` has added already is not applied again."""
+        pending = {name: model for name, model in self.members.items() if name not in df.columns}
+        votes = [F.col(name) for name in self.members]
+        combined = self.blend.probability(votes) if self.blend else sum(votes) / len(votes)
+        return score_all(pending, df).withColumn(output, combined).drop(*pending)
 
     def save(self, folder: Folder) -> None:
         folder.write_json("ensemble.json", {"members": list(self.members), "blend": self.blend and asdict(self.blend)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starsieve.functions.confidence import DECISION_THRESHOLD
 from starsieve.functions.numbers import array_of, filled_vector, flag
 from starsieve.models.ensembles import load_model, save_model
 from starsieve.models.examples import Examples, Model
-from starsieve.operators.metrics import classification_metrics
+from starsieve.operators.metrics import operating_points, summarize_points
 from starsieve.operators.quantiles import exact_medians
 from starsieve.operators.splits import three_way_split
 from starsieve.session import materialize, together
@@ -26,6 +27,17 @@ MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
 
+class ScoreScale(NamedTuple):
+    """What a model's scores are called, and above which of them a row is a planet."""
+
+    column: str
+    threshold: float
+
+
+PROBABILITY_SCALE = ScoreScale(PROBABILITY, DECISION_THRESHOLD)
+MARGIN_SCALE = ScoreScale("decision_value", 0.0)
+
+
 @dataclass(frozen=True)
 class Experiment:
     """All rows as model input, filled with the medians of the rows whose `split` is 'train'."""
@@ -68,18 +80,19 @@ class Experiment:
         return self.rows.where(F.col("split") == "test")
 
 
-def as_predictions(scored: DataFrame, models: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def as_predictions(scored: DataFrame, models: Sequence[str], scale: ScoreScale = PROBABILITY_SCALE) -> DataFrame:
     """A table with a score column per model as one row per model and input row."""
     keep = scored.drop("vector", *models).columns
-    scores = array_of(f"struct('{name}' AS {MODEL}, {name} AS {PROBABILITY})" for name in models)
-    predictions = scored.select(*keep, F.inline(scores)).select(MODEL, *keep, PROBABILITY)
-    return predictions.withColumn("prediction", flag(F.col(PROBABILITY) > threshold))
+    scores = array_of(f"struct('{name}' AS {MODEL}, {name} AS {scale.column})" for name in models)
+    predictions = scored.select(*keep, F.inline(scores)).select(MODEL, *keep, scale.column)
+    return predictions.withColumn("prediction", flag(F.col(scale.column) > scale.threshold))
 
 
-def split_metrics(predictions: DataFrame, threshold: float = DECISION_THRESHOLD) -> dict[str, dict[str, dict]]:
+def split_metrics(predictions: DataFrame, scale: ScoreScale = PROBABILITY_SCALE) -> dict[str, dict[str, dict]]:
     """All metrics by model and split."""
     metrics: dict[str, dict[str, dict]] = {}
-    for row in sorted(classification_metrics(predictions, [MODEL, "split"], F.col("threshold") > threshold).collect()):
+    points = operating_points(predictions, [MODEL, "split"], scale.column)
+    for row in sorted(summarize_points(points, [MODEL, "split"], F.col("threshold") > scale.threshold).collect()):
         figures = row.asDict()
         metrics.setdefault(figures.pop(MODEL), {})[figures.pop("split")] = figures
     return metrics

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -54,6 +55,28 @@ def _with_leaves(forest: Forest, values: np.ndarray) -> Forest:
     return Forest(*map(np.concatenate, zip(forest, additions)), forest.roots)
 
 
+class _Frontier(NamedTuple):
+    """The leaves that may still split."""
+
+    nodes: np.ndarray
+    depths: np.ndarray
+    # Per node and feature, the start and the end of the run of cut points inside the node's bounds.
+    spans: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> _Frontier:
+        return _Frontier(*(column[which] for column in self))
+
+    def followed_by(self, other: _Frontier) -> _Frontier:
+        return _Frontier(*map(np.concatenate, zip(self, other)))
+
+    def children(self, first_child: int, features: np.ndarray, places: np.ndarray) -> _Frontier:
+        """Each node's left and right child after a split of `features` at the cut points `places`."""
+        spans, lefts = self.spans.repeat(2, axis=0), 2 * np.arange(len(self.nodes))
+        spans[lefts, features, 1] = places
+        spans[lefts + 1, features, 0] = places + 1
+        return _Frontier(first_child + np.arange(len(spans)), self.depths.repeat(2) + 1, spans)
+
+
 @dataclass(frozen=True)
 class ExtraTrees:
     """Every tree sees all rows. A split is the best of one random threshold per sampled feature.
@@ -72,38 +95,38 @@ class ExtraTrees:
         random = np.random.default_rng(self.seed)
         cuts = examples.cut_points(self.bins)
         grid = np.array([np.resize(points, self.bins) for points in cuts])
-        roots = np.arange(self.trees)
-        forest = _with_leaves(Forest(roots[:0], np.empty(0), np.empty((0, 2), int), np.empty(0), roots), np.zeros(self.trees))
-
-        # The leaves that may still split, each with its depth and per feature its run of cut points.
-        waiting, depths = roots, np.zeros(self.trees, int)
-        spans = np.tile(np.array([(0, len(points)) for points in cuts], np.int16), (self.trees, 1, 1))
-        while len(waiting):
-            nodes, depth, span = (queue[:NODES_PER_PASS] for queue in (waiting, depths, spans))
-            features, places = self._draw_candidates(span, random)
-            counts = _count_sides(examples, forest, nodes, features, grid[features, places])
-            forest.value[nodes] = counts[:, 0, :, 1].sum(axis=1) / counts[:, 0].sum(axis=(1, 2))
-
-            costs = np.where(counts.sum(axis=3).min(axis=2) >= self.min_leaf_rows, gini_cost(counts), np.inf)
-            parents = np.flatnonzero(np.isfinite(costs.min(axis=1)))
-            feature, place, sides = (table[parents, costs[parents].argmin(axis=1)] for table in (features, places, counts))
-            classes = sides.reshape(-1, 2)
-            children = len(forest.value) + np.arange(len(classes))
-            forest = _with_leaves(forest, classes[:, 1] / classes.sum(axis=1))
-            forest.feature[nodes[parents]] = feature
-            forest.threshold[nodes[parents]] = grid[feature, place]
-            forest.children[nodes[parents]] = children.reshape(-1, 2)
-
-            child_depths, child_spans = np.repeat(depth[parents] + 1, 2), np.repeat(span[parents], 2, axis=0)
-            lefts = 2 * np.arange(len(parents))
-            child_spans[lefts, feature, 1], child_spans[lefts + 1, feature, 0] = place, place + 1
-            grows = (classes.min(axis=1) > 0) & (classes.sum(axis=1) >= 2 * self.min_leaf_rows) & (child_depths < self.max_depth)
-            waiting, depths, spans = (
-                np.concatenate([queue[NODES_PER_PASS:], arrivals[grows]])
-                for queue, arrivals in ((waiting, children), (depths, child_depths), (spans, child_spans))
-            )
+
+        roots, zeros = np.arange(self.trees), np.zeros(self.trees, int)
+        forest = Forest(zeros, zeros.astype(float), np.column_stack([roots, roots]), zeros.astype(float), roots)
+        whole = np.array([(0, len(points)) for points in cuts], np.int16)
+        frontier = _Frontier(roots, zeros, np.tile(whole, (self.trees, 1, 1)))
+        while len(frontier.nodes):
+            forest, children = self._split(examples, forest, frontier.take(slice(NODES_PER_PASS)), grid, random)
+            frontier = frontier.take(slice(NODES_PER_PASS, None)).followed_by(children)
         return forest
 
+    def _split(
+        self, examples: Examples, forest: Forest, leaves: _Frontier, grid: np.ndarray, random: np.random.Generator
+    ) -> tuple[Forest, _Frontier]:
+        """One pass: split `leaves` where possible, and return the children that may split again."""
+        features, places = self._draw_candidates(leaves.spans, random)
+        counts = _count_sides(examples, forest, leaves.nodes, features, grid[features, places])
+        forest.value[leaves.nodes] = counts[:, 0, :, 1].sum(axis=1) / counts[:, 0].sum(axis=(1, 2))
+
+        allowed = counts.sum(axis=3).min(axis=2) >= self.min_leaf_rows
+        splitting = np.flatnonzero(allowed.any(axis=1))
+        best = (splitting, np.where(allowed, gini_cost(counts), np.inf)[splitting].argmin(axis=1))
+        parents, classes = leaves.take(splitting), counts[best].reshape(-1, 2)
+        children = parents.children(len(forest.value), features[best], places[best])
+
+        forest = _with_leaves(forest, classes[:, 1] / classes.sum(axis=1))
+        forest.feature[parents.nodes] = features[best]
+        forest.threshold[parents.nodes] = grid[features[best], places[best]]
+        forest.children[parents.nodes] = children.nodes.reshape(-1, 2)
+
+        mixed, divisible = classes.min(axis=1) > 0, classes.sum(axis=1) >= 2 * self.min_leaf_rows
+        return forest, children.take(mixed & divisible & (children.depths < self.max_depth))
+
     def _draw_candidates(self, spans: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Per node a square root of the features, preferring those with cut points left, and a cut of each."""
         first, choices = spans[:, :, 0], spans[:, :, 1] - spans[:, :, 0]

@@ -20,7 +20,9 @@ from starsieve.sources.folders import Folder
 NODE_SCHEMA = "node bigint, left bigint, right bigint, feature bigint, threshold double, value double, is_root boolean"
 
 
-def leaves_of(values: np.ndarray, root: int, feature: np.ndarray, threshold: np.ndarray, children: np.ndarray) -> np.ndarray:
+def leaves_of(
+    values: np.ndarray, root: int, feature: np.ndarray, threshold: np.ndarray, children: np.ndarray
+) -> np.ndarray:
     """The leaf of one tree that each row of `values` reaches."""
     cells, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
     nodes = np.full(len(values), root)
@@ -49,8 +51,8 @@ class Forest(NamedTuple):
         children = [pc.index_in(nodes[side], nodes["node"].combine_chunks()) for side in ("left", "right")]
         if nodes["feature"].null_count or any(side.null_count for side in children):
             raise ValueError("a tree refers to an unknown feature or node")
-        feature, threshold, value, is_root = (nodes[name].to_numpy() for name in ("feature", "threshold", "value", "is_root"))
-        return cls(feature, threshold, np.column_stack(children).astype(int), value, np.flatnonzero(is_root))
+        feature, threshold, value = (nodes[name].to_numpy() for name in ("feature", "threshold", "value"))
+        return cls(feature, threshold, np.column_stack(children).astype(int), value, np.flatnonzero(nodes["is_root"]))
 
     def total(self, vector: Column | str) -> Column:
         """The sum of the leaf values that a vector reaches."""

@@ -13,7 +13,9 @@ FULL_SIZE: dict[str, Learner] = {
     "random_forest": RandomForest(trees=1_500, max_depth=MAX_DEPTH),
     "extra_trees": ExtraTrees(trees=1_500, max_depth=35),
     # MLlib grows level by level; five levels are the most that stay within 60 leaves.
-    "leafwise_boosting": BoostedTrees(rounds=2_000, max_depth=5, min_leaf_rows=15, row_share=0.8, feature_share=0.8, bins=255),
+    "leafwise_boosting": BoostedTrees(
+        rounds=2_000, max_depth=5, min_leaf_rows=15, row_share=0.8, feature_share=0.8, bins=255
+    ),
     "histogram_boosting": BoostedTrees(rounds=2_000, max_depth=20, row_share=0.8, feature_share=0.8, bins=256),
     "gradient_boosting": BoostedTrees(rounds=1_200, max_depth=12, min_leaf_rows=2, row_share=0.85),
     "adaboost": AdaBoost(rounds=800),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.domain.features import SEED
-from starsieve.functions.arrow import from_matrix, to_matrix
+from starsieve.functions.arrow import VECTOR, from_matrix, to_matrix
 from starsieve.models.examples import Examples
 from starsieve.sources.folders import Folder
 
@@ -51,9 +51,11 @@ class SupportVectorModel:
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
         """The decision value, which is positive for a planet."""
-        kernel, weights, intercept = self.kernel, np.array(self.weights), self.intercept
-        decide = F.arrow_udf(lambda vectors: pa.array(kernel.apply(to_matrix(vectors)) @ weights + intercept), T.DoubleType())
-        return df.withColumn(output, decide("vector"))
+
+        def decide(vectors):
+            return pa.array(self.kernel.apply(to_matrix(vectors)) @ self.weights + self.intercept)
+
+        return df.withColumn(output, F.arrow_udf(decide, T.DoubleType())("vector"))
 
     def save(self, folder: Folder) -> None:
         folder.write_json("hyperplane.json", asdict(self))
@@ -78,13 +80,15 @@ class SupportVectorMachine:
         summarizer = Summarizer.metrics("count", "min", "max", "mean", "variance")
         rows, *figures = examples.for_mllib().select(summarizer.summary(F.col("features"))).first()[0]
         kernel = self._kernel_map(rows, *(figure.toArray() for figure in figures))
-        mapped = F.arrow_udf(lambda vectors: from_matrix(kernel.apply(to_matrix(vectors))), T.ArrayType(T.DoubleType()))
+        mapped = F.arrow_udf(lambda vectors: from_matrix(kernel.apply(to_matrix(vectors))), VECTOR)
         # MLlib averages the hinge loss, so the cost becomes a penalty of 1 / (cost * rows).
         solver = LinearSVC(regParam=1 / (self.cost * rows), standardization=False, maxIter=self.max_iterations)
         fitted = solver.fit(examples.for_mllib(mapped("vector")))
         return SupportVectorModel(kernel, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
-    def _kernel_map(self, rows: int, low: np.ndarray, high: np.ndarray, mean: np.ndarray, variance: np.ndarray) -> KernelMap:
+    def _kernel_map(
+        self, rows: int, low: np.ndarray, high: np.ndarray, mean: np.ndarray, variance: np.ndarray
+    ) -> KernelMap:
         span = np.where(high > low, high - low, 1)
         if self.kernel == "linear":
             return KernelMap(low.tolist(), span.tolist())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,30 +37,29 @@ class CleanedCatalog:
     judged: DataFrame
     # The rejected rows as they came, and `reject_reason`.
     rejected: DataFrame
-    # Gaps among the kept rows, counted before any column is dropped.
-    gaps: Gaps
+
+    @cached_property
+    def gaps(self) -> Gaps:
+        """The gaps among the kept rows, before any column is dropped."""
+        return count_gaps(self._kept_rows)
 
     @property
     def sparse_columns(self) -> list[str]:
         return [] if self.catalog.strict else sorted(self.gaps.above(MAX_MISSING_PCT))
 
     @property
-    def kept_with_all_columns(self) -> DataFrame:
-        return _kept(self.judged)
+    def _kept_rows(self) -> DataFrame:
+        return self.judged.where(F.col(REASON).isNull()).drop(REASON)
 
     @property
     def kept(self) -> DataFrame:
-        return self.kept_with_all_columns.drop(*self.sparse_columns)
+        return self._kept_rows.drop(*self.sparse_columns)
 
     def logical(self, name: str, kind: str = "string") -> Column:
         """The column behind a logical name, or nulls of type `kind` if the export has none."""
         return (column(self.mapping[name]) if name in self.mapping else F.lit(None).cast(kind)).alias(name)
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
-
-
 def mark_first(df: DataFrame, key: Column, order: str) -> DataFrame:
     """Add `is_first`, true for the row with the smallest `order` per key; null keys are one key.
 
@@ -123,5 +123,6 @@ def clean_catalog(raw: DataFrame, catalog: Catalog) -> CleanedCatalog:
     judged = rows.drop(*originals.values())
     judged = judged.withColumns({name: parse_number(column(name)) for name in wholly_numeric(judged, marked_up)})
     if not catalog.strict:
-        judged = blank_outside(judged, {mapping[name]: span for name, span in catalog.ranges.items() if name in mapping})
-    return CleanedCatalog(catalog, mapping, judged, rejected, count_gaps(_kept(judged)))
+        ranges = {mapping[name]: limits for name, limits in catalog.ranges.items() if name in mapping}
+        judged = blank_outside(judged, ranges)
+    return CleanedCatalog(catalog, mapping, judged, rejected)

@@ -24,6 +24,7 @@ from starsieve.operators.melting import name_of
 
 # A spread this far below the squares that it was subtracted from has lost too many digits.
 CANCELLATION = 1e-4
+MOMENTS = "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 
 
 class _Moments(NamedTuple):
@@ -42,7 +43,8 @@ def _batch_moments(values: np.ndarray) -> _Moments:
     centred, mask = np.where(present, values - centre, 0.0), present.astype(float)
     rows, sums, raw_squares = mask.T @ mask, centred.T @ mask, (centred**2).T @ mask
     offset = sums / np.maximum(rows, 1)
-    moments = _Moments(rows, centre[:, None] + offset, raw_squares - sums * offset, centred.T @ centred - sums * offset.T)
+    squares, products = raw_squares - sums * offset, centred.T @ centred - sums * offset.T
+    moments = _Moments(rows, centre[:, None] + offset, squares, products)
 
     for a, b in np.argwhere(moments.squares < CANCELLATION * raw_squares):
         pair = values[present[:, a] & present[:, b]][:, [a, b]]
@@ -91,8 +93,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null with fewer than two rows, or if a column is constant on them.
     """
     names = sorted(columns)
-    schema = "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
-    partial = df.select(vector_of(df, names)).mapInArrow(_task_moments, schema).where("rows > 0")
+    partial = df.select(vector_of(df, names)).mapInArrow(_task_moments, MOMENTS).where("rows > 0")
 
     # Measured from one task's means, the means of a constant column are exactly zero.
     largest_first = Window.partitionBy("a", "b").orderBy(F.desc("rows"), "mean_a", "mean_b")

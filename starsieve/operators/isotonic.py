@@ -8,6 +8,8 @@ are distinct fractions, and usually a few dozen.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from starsieve.operators.cumulative import SLICE, ordered_slices
 from starsieve.session import materialize
 
+POINTS_PER_SLICE = 250_000
 SLICES_PER_MERGE = 64
 
 
@@ -52,14 +55,16 @@ def _fit_slices(points: DataFrame, key: str, slices: int) -> DataFrame:
         F.sum("rows").alias("rows"),
         F.floor(F.min(SLICE) / SLICES_PER_MERGE).alias(SLICE),
     )
-    fitted = _fit_slices(pools, key, -(-slices // SLICES_PER_MERGE))
+    fitted = _fit_slices(pools, key, math.ceil(slices / SLICES_PER_MERGE))
     return pooled.join(fitted.select(key, F.col("x").alias("pool"), "fitted"), [key, "pool"]).drop("pool")
 
 
-def isotonic_rates(points: DataFrame, key: str, slices: int | None = None) -> DataFrame:
+def isotonic_rates(points: DataFrame, key: str) -> DataFrame:
     """Add `fitted`: per `key`, the non-decreasing function of `x` that is closest to `hits` / `rows`.
 
     `points` has one row per key and distinct `x`.
     """
-    sliced = ordered_slices(points, [key], ["x"], slices)
-    return _fit_slices(sliced, key, sliced.rdd.getNumPartitions()).drop(SLICE)
+    points = materialize(points)
+    slices = points.count() // POINTS_PER_SLICE + 1
+    sliced = ordered_slices(points, [key], ["x"], slices) if slices > 1 else points.withColumn(SLICE, F.lit(0))
+    return _fit_slices(sliced, key, slices).drop(SLICE)

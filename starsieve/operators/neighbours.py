@@ -90,7 +90,8 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, search: NeighbourS
     placed = materialize(points.withColumn("cell", _cell_of(cells, search)))
 
     counts = placed.groupBy("is_donor", "cell").count().collect()
-    residents, starters = ({cell: rows for side, cell, rows in counts if side == is_donor} for is_donor in (True, False))
+    residents = {cell: rows for is_donor, cell, rows in counts if is_donor}
+    starters = {cell: rows for is_donor, cell, rows in counts if not is_donor}
     donors, residents = _without_surplus_copies(placed.where("is_donor"), residents, search)
     sizes = np.bincount(list(residents), list(residents.values()), _cell_count(cells))
     cells = {group: (tree.recounted(sizes[first:][: len(tree.size)]), first) for group, (tree, first) in cells.items()}

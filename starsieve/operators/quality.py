@@ -54,7 +54,8 @@ def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     texts = _melt_texts(df, others)
 
     def count(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return with_column_names(cells.distinct().groupBy("column_no").agg(F.count("value").alias("unique_count")), columns)
+        counts = cells.distinct().groupBy("column_no").agg(F.count("value").alias("unique_count"))
+        return with_column_names(counts, columns)
 
     return count(numbers, floating).unionByName(count(texts, others)) if floating else count(texts, others)
 

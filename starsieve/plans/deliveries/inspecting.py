@@ -1,4 +1,4 @@
-"""What is in each delivered file. A file is judged alone, so these jobs need no join."""
+"""What is in each delivered file. A file is judged alone, so these jobs need no shuffle."""
 
 from __future__ import annotations
 
@@ -6,16 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.labels import certain_label, numeric_label
+from starsieve.functions.numbers import parse_number
 from starsieve.jobs import job
-from starsieve.sources.deliveries import (
-    cell_text,
-    cell_values,
-    field_place,
-    file_rows,
-    parse_files,
-    read_deliveries,
-    usable_files,
-)
+from starsieve.sources.deliveries import cell_text, field_place, parse_files, read_deliveries, usable_files
 
 # Label columns in order of preference.
 LABEL_HEADERS = ("is_confirmed", "disposition", "koi_disposition", "tfopwg_disp")
@@ -28,45 +21,62 @@ def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_id", "file_format", "status", "row_count", "column_count")
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every usable file, short records padded to the header."""
-    rows = file_rows(usable_files(read_deliveries(spark, data_dir)), "file_id", "header")
-    cells = rows.select("file_id", "row_no", F.posexplode(F.arrays_zip("header", "fields")).alias("place", "cell"))
-    return cells.select(
+@job
+def parse_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all usable files, whatever their headers, into one long table of typed cells."""
+    cells = _file_columns(spark, data_dir).select("*", F.posexplode("fields").alias("place", "field"))
+    return cells.where(cell_text(F.col("field")).isNotNull()).select(
         "file_id",
-        "row_no",
-        (F.col("place") + 1).alias("column_no"),
-        F.col("cell.header").alias("column_name"),
-        F.col("cell.fields").alias("field"),
+        (F.col("place") + 1).cast("bigint").alias("row_no"),
+        "column_no",
+        "column_name",
+        parse_number(F.col("field")).alias("number_value"),
+        F.when(F.col("number_value").isNull(), F.col("field")).alias("text_value"),
     )
 
 
-@job
-def parse_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all usable files, whatever their headers, into one long table of typed cells."""
-    field = F.col("field")
-    return _cells(spark, data_dir).where(cell_text(field).isNotNull()).withColumns(cell_values(field)).drop("field")
+def _fields_at(place: Column) -> Column:
+    """One column of a file as an array, with null where a record is too short."""
+    return F.transform("records", lambda record: F.get(record, place))
+
+
+def _file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column of every usable file, with its `fields` from top to bottom."""
+    columns = F.transform(
+        "header",
+        lambda name, place: F.struct(
+            (place + 1).alias("column_no"), name.alias("column_name"), _fields_at(place).alias("fields")
+        ),
+    )
+    return usable_files(read_deliveries(spark, data_dir)).select("file_id", F.inline(columns))
+
+
+def _with_values(columns: DataFrame) -> DataFrame:
+    """Sort each row's `fields` into `numbers` and `texts`, leaving out the missing ones."""
+    parsed = columns.withColumn("parsed", F.transform("fields", parse_number))
+    texts = F.zip_with("fields", "parsed", lambda field, number: F.when(number.isNull(), cell_text(field)))
+    # Adding zero turns -0.0 into 0.0, which `array_distinct` would tell apart.
+    numbers = F.transform(F.array_compact("parsed"), lambda number: number + 0.0)
+    return parsed.withColumns({"numbers": numbers, "texts": F.array_compact(texts)})
 
 
 @job
 def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of every column of every usable file its kind, gaps, distinct values and extremes."""
-    values = (
-        _cells(spark, data_dir)
-        .withColumns(cell_values(F.col("field")))
-        .groupBy("file_id", "column_no", "column_name", "number_value", "text_value")
-        .agg(F.count("*").alias("cells"))
-    )
-    present = F.expr("number_value IS NOT NULL OR text_value IS NOT NULL")
-    no_text = F.count("text_value") == 0
-    kind = F.when(F.count_if(present) == 0, "all_missing").when(no_text, "numeric").otherwise("categorical")
-    return values.groupBy("file_id", "column_no", "column_name").agg(
-        kind.alias("column_kind"),
-        F.sum(F.when(present, F.col("cells")).otherwise(0)).alias("present_count"),
-        F.sum(F.when(present, 0).otherwise(F.col("cells"))).alias("missing_count"),
-        F.count_if(present).alias("unique_count"),
-        F.when(no_text, F.min("number_value")).alias("min_value"),
-        F.when(no_text, F.max("number_value")).alias("max_value"),
+    present, no_text = F.size("numbers") + F.size("texts"), F.size("texts") == 0
+    counts = {
+        "present_count": present,
+        "missing_count": F.size("fields") - present,
+        "unique_count": F.size(F.array_distinct("numbers")) + F.size(F.array_distinct("texts")),
+    }
+    return _with_values(_file_columns(spark, data_dir)).select(
+        "file_id",
+        "column_no",
+        "column_name",
+        F.when(present == 0, "all_missing").when(no_text, "numeric").otherwise("categorical").alias("column_kind"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.when(no_text, F.array_min("numbers")).alias("min_value"),
+        F.when(no_text, F.array_max("numbers")).alias("max_value"),
     )
 
 
@@ -75,23 +85,22 @@ def label_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each usable file's label column, as text or already numeric, and count its classes."""
     known = F.get(F.array_intersect(F.lit(list(LABEL_HEADERS)), "header"), 0)
     lookalike = F.get(F.filter("header", lambda name: F.lower(name).contains("disp")), 0)
-    files = usable_files(read_deliveries(spark, data_dir))
-    files = files.withColumn("label_column", F.coalesce(known, lookalike))
-    rows = file_rows(files, "file_id", "label_column", field_place(F.col("label_column")).alias("place"))
-    rows = rows.withColumns(cell_values(F.get("fields", "place")))
-
-    is_numeric = F.count("text_value") == 0
-
-    def rows_labelled(value: int) -> Column:
-        by_number = F.count_if(numeric_label(F.col("number_value")) == value)
-        return F.when(is_numeric, by_number).otherwise(F.count_if(certain_label(F.col("text_value")) == value))
-
+    is_numeric = F.size("texts") == 0
+    labels = F.when(is_numeric, F.transform("numbers", numeric_label)).otherwise(F.transform("texts", certain_label))
+    files = (
+        usable_files(read_deliveries(spark, data_dir))
+        .withColumn("label_column", F.coalesce(known, lookalike))
+        .withColumn("fields", _fields_at(field_place(F.col("label_column"))))
+        .transform(_with_values)
+        .withColumn("labels", F.array_compact(labels))
+    )
     figures = {
         "is_numeric": is_numeric,
-        "positives": rows_labelled(1),
-        "negatives": rows_labelled(0),
-        "unlabelled": F.count("*") - rows_labelled(1) - rows_labelled(0),
+        "positives": F.size(F.array_remove("labels", 0)).cast("bigint"),
+        "negatives": F.size(F.array_remove("labels", 1)).cast("bigint"),
+        "unlabelled": F.col("row_count") - F.size("labels"),
     }
-    return rows.groupBy("file_id", "label_column").agg(
-        *(F.when(F.col("label_column").isNotNull(), figure).alias(name) for name, figure in figures.items())
+    found = F.col("label_column").isNotNull()
+    return files.select(
+        "file_id", "label_column", *(F.when(found, figure).alias(name) for name, figure in figures.items())
     )

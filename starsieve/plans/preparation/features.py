@@ -28,8 +28,9 @@ def physics_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     derived = _derive(spark, data_dir, PHYSICS)
     gaps = count_gaps(derived.drop(SIGNAL))
+    coverage = {name: gaps.pct(gaps.rows - nulls) for name, nulls in gaps.missing.items()}
     with output_folder(spark, out_dir).publishing("physics_coverage") as version:
-        version.write_json("non_null_pct.json", {name: gaps.pct(gaps.rows - nulls) for name, nulls in gaps.missing.items()})
+        version.write_json("non_null_pct.json", coverage)
     return derived
 
 

@@ -27,7 +27,8 @@ DRIFT_LIMIT = 0.1
 
 def _complete_cases(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
     dataset = read_dataset(spark, data_dir, table)
-    return dataset.where(" AND ".join(f"abs({as_double_sql(dataset.schema[name])}) < double('inf')" for name in columns))
+    are_finite = (f"abs({as_double_sql(dataset.schema[name])}) < double('inf')" for name in columns)
+    return dataset.where(" AND ".join(are_finite))
 
 
 @job

@@ -30,7 +30,8 @@ WITH cells AS (
 )
 SELECT table_name, n AS row_count, count(*)::INT AS column_count,
        count(*) FILTER (kind IN ('INTEGER', 'BIGINT', 'DOUBLE'))::INT AS numeric_columns,
-       count(*) FILTER (kind = 'VARCHAR')::INT AS text_columns, count(*) FILTER (kind = 'TIMESTAMP')::INT AS time_columns,
+       count(*) FILTER (kind = 'VARCHAR')::INT AS text_columns,
+       count(*) FILTER (kind = 'TIMESTAMP')::INT AS time_columns,
        sum(missing)::BIGINT AS missing_cells, 100 * (1 - sum(missing) / sum(n)) AS completeness_pct,
        n - different AS duplicate_rows, 100 * (n - different) / n AS duplicate_pct
 FROM per_column JOIN distinct_rows USING (table_name) GROUP BY table_name, n, different

@@ -89,7 +89,8 @@ def _findings(
     """Each finding's kind, its column (empty for the whole table) and the figure that was tested."""
     mostly_empty = gaps.above(HIGH_MISSING_PCT)
     for name in gaps.above(MODERATE_MISSING_PCT):
-        yield "high_missing_data" if name in mostly_empty else "moderate_missing_data", name, gaps.pct(gaps.missing[name])
+        kind = "high_missing_data" if name in mostly_empty else "moderate_missing_data"
+        yield kind, name, gaps.pct(gaps.missing[name])
     yield from (("high_cardinality", name, count) for name, count in cardinalities.items() if count > HIGH_CARDINALITY)
 
     repeats = gaps.rows - distinct_rows

@@ -9,10 +9,9 @@ import math
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.confidence import DECISION_THRESHOLD
 from starsieve.jobs import job
 from starsieve.models.examples import Learner
-from starsieve.models.experiment import Experiment
+from starsieve.models.experiment import MARGIN_SCALE, PROBABILITY_SCALE, Experiment
 from starsieve.models.mllib_trees import MAX_DEPTH, BoostedTrees, RandomForest
 from starsieve.models.svm import GAMMA_RULES, KERNELS, SupportVectorMachine
 from starsieve.operators.bounded import collect_bounded, local_table
@@ -29,6 +28,8 @@ DEFAULTS = {
     "boosted_trees": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 1.0},
     "svm": {"C": 1.0, "kernel": "rbf", "gamma": "scale"},
 }
+# Keeps one mistyped request from occupying the cluster for days.
+MAX_TREES = 10_000
 ANSWER_SCHEMA = f"config_id bigint, status string, message string, {', '.join(f'{rate} double' for rate in RATES)}"
 
 
@@ -65,18 +66,20 @@ def learner_for(algorithm: str, hyperparameters: str | None) -> Learner:
     if algorithm == "svm":
         gamma = settings["gamma"] if settings["gamma"] in GAMMA_RULES else _positive(settings, "gamma")
         return SupportVectorMachine(_positive(settings, "C"), _one_of(settings, "kernel", KERNELS), gamma)
-    size = _positive(settings, "n_estimators", whole=True), _positive(settings, "max_depth", MAX_DEPTH, whole=True)
+    trees = _positive(settings, "n_estimators", MAX_TREES, whole=True)
+    depth = _positive(settings, "max_depth", MAX_DEPTH, whole=True)
     if algorithm == "boosted_trees":
-        return BoostedTrees(*size, _positive(settings, "learning_rate", 1), row_share=_positive(settings, "subsample", 1))
+        learning_rate, row_share = (_positive(settings, name, at_most=1) for name in ("learning_rate", "subsample"))
+        return BoostedTrees(trees, depth, learning_rate, row_share=row_share)
     # MLlib limits leaves, not splits. Two leaves of half the size keep any smaller node whole.
     leaf_rows = math.ceil(_positive(settings, "min_samples_split", whole=True) / 2)
-    return RandomForest(*size, leaf_rows, _one_of(settings, "bootstrap", (True, False)))
+    return RandomForest(trees, depth, leaf_rows, _one_of(settings, "bootstrap", (True, False)))
 
 
 def _test_rates(learner: Learner, experiment: Experiment) -> list[float]:
-    threshold = 0.0 if isinstance(learner, SupportVectorMachine) else DECISION_THRESHOLD
-    scored = learner.fit(experiment.train).score(experiment.test_rows, "score")
-    metrics = threshold_metrics(scored, [], F.col("score") > threshold).first()
+    scale = MARGIN_SCALE if isinstance(learner, SupportVectorMachine) else PROBABILITY_SCALE
+    scored = learner.fit(experiment.train).score(experiment.test_rows, scale.column)
+    metrics = threshold_metrics(scored, [], F.col(scale.column) > scale.threshold).first()
     return [round(metrics[rate], 3) for rate in RATES]
 
 

@@ -67,8 +67,9 @@ def cross_mission_validation(
     """
     learner = base_learners(full_size)["random_forest"]
     scores = _score_held_out(read_signals(spark, data_dir), F.col(SOURCE) == held_out, learner)
+    scores = scores.withColumn("prediction", prediction(F.col(PROBABILITY)))
     with output_folder(spark, out_dir).publishing("cross_mission") as version:
-        predictions = version.write_table("predictions", scores.withColumn("prediction", prediction(F.col(PROBABILITY))))
+        predictions = version.write_table("predictions", scores)
         metrics = classification_metrics(predictions.withColumn(SOURCE, F.lit(held_out)), [SOURCE], above_half())
         version.write_summary("metrics.json", metrics)
     return predictions

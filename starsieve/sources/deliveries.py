@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.markup import WHITE_SPACE
-from starsieve.functions.numbers import parse_number
 from starsieve.sources.files import MISSING_TOKENS
 from starsieve.sources.tables import read_spread
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack. \G ties
 # each match to the end of the previous one, so matching stops at the first malformed record.
@@ -145,9 +144,3 @@ def field_place(name: Column) -> Column:
 
 def cell_text(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
-
-
-def cell_values(field: Column) -> dict[str, Column]:
-    """A field as `number_value` or else `text_value`; both are null if it is missing."""
-    number = parse_number(field)
-    return {"number_value": number, "text_value": F.when(number.isNull(), cell_text(field))}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsieve.domain.catalogs import Catalog
-from starsieve.domain.features import FEATURES, LABEL, SOURCE
+from starsieve.domain.features import FEATURES, LABEL
 from starsieve.session import materialize
 from starsieve.sources.folders import Folder
 

@@ -19,7 +19,9 @@ from starsieve.sources.tables import table_path
 FILES_PER_BATCH = 10_000
 
 
-def read_landing(spark: SparkSession, data_dir: str, table: str, types: dict[str, str], files_per_batch: int) -> DataFrame:
+def read_landing(
+    spark: SparkSession, data_dir: str, table: str, types: dict[str, str], files_per_batch: int
+) -> DataFrame:
     # The file source takes a folder or a pattern, and a table may be a single file.
     parent, _, name = re.sub(r"[][{}*?\\]", r"\\\g<0>", table_path(spark, data_dir, table)).rpartition("/")
     reader = spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch)

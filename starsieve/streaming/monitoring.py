@@ -38,11 +38,13 @@ def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder) -> Da
     """
 
     def current(spark: SparkSession) -> DataFrame:
-        version = folder.find("table")
-        return spark.read.schema(figures.schema).parquet((version / "rows").path) if version else local_table(spark, [], figures.schema)
+        if version := folder.find("table"):
+            return spark.read.schema(figures.schema).parquet((version / "rows").path)
+        return local_table(spark, [], figures.schema)
 
     def upsert(changed: DataFrame, _: int) -> None:
-        rows = changed.withColumn("is_new", F.lit(True)).unionByName(current(changed.sparkSession).withColumn("is_new", F.lit(False)))
+        earlier = current(changed.sparkSession).withColumn("is_new", F.lit(False))
+        rows = changed.withColumn("is_new", F.lit(True)).unionByName(earlier)
         merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*figures.columns), "is_new").alias("row")).select("row.*")
         with folder.publishing("table") as version:
             version.write_table("rows", merged)

@@ -87,6 +87,7 @@ def stream_sanitize_koi(
             change.write_json("batch.json", batch_id)
         changes.insert(0, change)
 
-    catch_up(read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch).writeStream.foreachBatch(merge_batch), folder)
+    landing = read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch)
+    catch_up(landing.writeStream.foreachBatch(merge_batch), folder)
     kept = _still_leading(_read_changes(spark, changes, "leaders")).where(F.col(REASON).isNull())
     return kept.selectExpr(ROW, KOI.key, KOI.disposition, *(f"nanvl({name}, NULL) AS {name}" for name in KOI.ranges))

@@ -47,14 +47,18 @@ def test_smote_reaches_parity_between_near_neighbours(spark, odd, tmp_path):
     assert rows_of(smote_oversample(spark, reordered)) == rows_of(result)
 
 
-@pytest.mark.parametrize(("labels", "made"), [([1] * 9 + [0] * 2, [0] * 7), ([0] * 9 + [1], []), ([0] * 5, []), ([0, 1] * 3, [])])
+@pytest.mark.parametrize(
+    ("labels", "made"), [([1] * 9 + [0] * 2, [0] * 7), ([0] * 9 + [1], []), ([0] * 5, []), ([0, 1] * 3, [])]
+)
 def test_smote_needs_two_members_of_a_smaller_class(spark, tiny, tmp_path, labels, made):
     assert [row.is_confirmed for row in smote_oversample(spark, with_labels(tiny, tmp_path, labels)).collect()] == made
 
 
 def test_border_zones_equal_brute_force(spark, odd):
     signals = Signals(odd)
-    expected = [(signal, signals.source[signal], *signals.zone(signal)) for signal in signals.label.index[signals.label == 1]]
+    expected = [
+        (signal, signals.source[signal], *signals.zone(signal)) for signal in signals.label.index[signals.label == 1]
+    ]
     assert_same_rows(borderline_positives(spark, odd), expected)
 
 

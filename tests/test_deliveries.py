@@ -9,7 +9,11 @@ from datetime import datetime
 import pytest
 
 from starsieve.domain.catalogs import CATALOGS
-from starsieve.plans.deliveries.discovering import discover_catalog_files, resolve_column_aliases, union_discovered_files
+from starsieve.plans.deliveries.discovering import (
+    discover_catalog_files,
+    resolve_column_aliases,
+    union_discovered_files,
+)
 from starsieve.plans.deliveries.inspecting import (
     label_landed_files,
     parse_landed_files,
@@ -21,12 +25,15 @@ from tests.helpers import assert_same_rows, read_arrow, write_tables
 
 # Odd and deliberately corrupt files, made up for these tests.
 ODD_FILES = [
-    *[("koi.csv", text) for text in (None, "", "﻿", " \n\t ", "a,b", "a,b\n\n\r\n", '""\n""', "a\n \n", "a\nx\r")],
+    *[("koi.csv", text) for text in (None, "", "\ufeff", " \n\t ", "a,b", "a,b\n\n\r\n", '""\n""', "a\n \n", "a\nx\r")],
     *[("koi.CSV", text) for text in ('a\n"open', 'a\n"x"y', "a\n1,2", 'a,b\n5" disc,"say ""hi"""', "a\rb,c\n1\r2,\\")],
-    ("toi.csv", "﻿toi,toi,period,Disp\n1,2, 3 ,1.9\n\"NA\",,n/a,-0.5\n3\n4,4,4.2d,2"),
+    ("toi.csv", "\ufefftoi,toi,period,Disp\n1,2, 3 ,1.9\n\"NA\",,n/a,-0.5\n3\n4,4,4.2d,2"),
     ("k2.csv", 'name,disposition\n"' + 'long "" cell,\n' * 20_000 + '",fp\n' + "b,Confirmed\n" * 3_000),
     ("wide.csv", ",".join(f"c{no}" for no in range(3_000)) + "\n1"),
-    *[("koi.json", text) for text in ("[]", "[{}]", "{}", "[1]", "null", '["{}"]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}] x')],
+    *[
+        ("koi.json", text)
+        for text in ("[]", "[{}]", "{}", "[1]", "null", '["{}"]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}] x')
+    ],
     ("tess.json", '[{"b": 1, "a": [1, {"c": "é"}], "b": true}, {"z": " 2e3", "a": null, "b": "None"}, {"disp": 0.0}]'),
     *[(name, "a\n1") for name in ("koi.txt", "csv", "koi.csv\n", "koi.csv.bak")],
 ]
@@ -63,7 +70,10 @@ def json_records(text: str) -> list[list[str]] | None:
         return None
     header = list({key: None for item in objects for key in item})
     compact = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
-    return [header, *([value if type(value := item.get(key)) is str else compact(value) for key in header] for item in objects)]
+    return [
+        header,
+        *([value if type(value := item.get(key)) is str else compact(value) for key in header] for item in objects),
+    ]
 
 
 def typed(field: str) -> float | str | None:
@@ -78,7 +88,7 @@ class File:
         self.format = next((kind for kind in ("csv", "json") if file_name.lower().endswith(f".{kind}")), None)
         hints = {"koi": "koi|kepler|cumulative", "toi": "toi|tess", "k2": "k2"}
         self.source = next((source for source, hint in hints.items() if re.search(hint, file_name.lower())), None)
-        text = (file_text or "").removeprefix("﻿")
+        text = (file_text or "").removeprefix("\ufeff")
         self.status = "unsupported" if not self.format else "empty"
         if self.format and text.strip():
             records = (csv_records if self.format == "csv" else json_records)(text)
@@ -100,13 +110,18 @@ def delivered(odd, tmp_path_factory):
     rows = read_arrow(odd, "landed_files")
     noise = random.Random(6)
     pieces = ["a", "1", "1.0", ",", ",", '"', '""', "\n", "\r\n", "\r", " ", "\\"]
-    fuzzed = [("k2.csv", "name,period,disposition\n" + "".join(noise.choices(pieces, k=noise.randrange(12)))) for _ in range(1_500)]
+    fuzzed = [
+        ("k2.csv", "name,period,disposition\n" + "".join(noise.choices(pieces, k=noise.randrange(12))))
+        for _ in range(1_500)
+    ]
     extra = [
         dict(zip(rows.column_names, (10**6 + no, 10**6 + no // 2, "datasets", name, datetime(2025, 1, 1), text)))
         for no, (name, text) in enumerate(ODD_FILES + fuzzed)
     ]
     table = rows.from_pylist(rows.to_pylist() + extra, rows.schema)
-    return write_tables(tmp_path_factory.mktemp("delivered"), landed_files=table), [File(**row) for row in table.to_pylist()]
+    return write_tables(
+        tmp_path_factory.mktemp("delivered"), landed_files=table
+    ), [File(**row) for row in table.to_pylist()]
 
 
 @pytest.fixture
@@ -124,7 +139,12 @@ def chosen(usable) -> list[File]:
 
 def test_validation(spark, delivered):
     expected = [
-        (file.id, file.format, file.status, *((len(file.rows), len(file.header)) if file.status == "ok" else (None, None)))
+        (
+            file.id,
+            file.format,
+            file.status,
+            *((len(file.rows), len(file.header)) if file.status == "ok" else (None, None)),
+        )
         for file in delivered[1]
     ]
     assert {row[2] for row in expected} == {"ok", "empty", "corrupt", "unsupported"}
@@ -149,7 +169,9 @@ def test_column_profiles(spark, delivered, usable):
             values = [value for value in map(typed, file.fields(no)) if value is not None]
             kind = "all_missing" if not values else "categorical" if str in map(type, values) else "numeric"
             extremes = (min(values), max(values)) if kind == "numeric" else (None, None)
-            expected.append((file.id, no + 1, name, kind, len(values), len(file.rows) - len(values), len(set(values)), *extremes))
+            expected.append(
+                (file.id, no + 1, name, kind, len(values), len(file.rows) - len(values), len(set(values)), *extremes)
+            )
     assert_same_rows(profile_landed_files(spark, delivered[0]), expected)
 
 
@@ -163,7 +185,10 @@ def test_labels(spark, delivered, usable):
             labels = list(map(int, values))
         else:
             texts = [str(value).upper() for value in values]
-            labels = [1 if text == "CONFIRMED" else 0 if text in ("FALSE POSITIVE", "REFUTED") or "FP" in text else None for text in texts]
+            labels = [
+                1 if text == "CONFIRMED" else 0 if text in ("FALSE POSITIVE", "REFUTED") or "FP" in text else None
+                for text in texts
+            ]
         figures = (is_numeric, labels.count(1), labels.count(0), len(file.rows) - labels.count(1) - labels.count(0))
         expected.append((file.id, name, *(figures if name else [None] * 4)))
     assert_same_rows(label_landed_files(spark, delivered[0]), expected)

@@ -6,8 +6,9 @@ from starsieve import cli
 from starsieve.jobs import all_jobs
 from starsieve.plans.catalogs.acquisition import acquire_catalogs
 from starsieve.plans.end_to_end import Stage, run_all_stages, run_stages
+from starsieve.plans.scoring.trained_models import evaluate_trained_models
 from tests.brute_force import sanitized
-from tests.helpers import read_pandas
+from tests.helpers import read_pandas, to_pandas
 
 
 @pytest.fixture
@@ -21,15 +22,34 @@ def test_all_stages_run_and_reuse_landed_files(spark, tiny, out):
     stages = run_all_stages(spark, tiny, out.path).collect()
     kept = sum(len(sanitized(tiny, source)[0]) for source in ("koi", "toi", "k2"))
     requests = read_pandas(tiny, "uploaded_signals").request_id.nunique()
-    assert [(stage.status, stage.output_count) for stage in stages] == [("SUCCESS", count) for count in (430, kept, 65, 8, requests)]
+    assert [(stage.status, stage.output_count) for stage in stages] == [
+        ("SUCCESS", count) for count in (430, kept, 65, 8, requests)
+    ]
     assert len(list(out.history("raw/koi"))) == 1
     assert out.latest("predictions").read_table("rows").where("planet_probability BETWEEN 0 AND 1").count() == requests
 
+    # The trained models are then judged on rows that no fitting saw, without being trained again.
+    results = to_pandas(evaluate_trained_models(spark, tiny, out.path))
+    held_out = sum(out.latest(f"sanitized/{source}").read_table("test").count() for source in ("koi", "toi", "k2"))
+    judged = results.set_index("data_quality")[["tn", "fp", "fn", "tp"]].sum(axis=1)
+    assert judged["good"].tolist() == [held_out] * 8 and judged["bad"].tolist() == [430 - kept] * 8
+    assert results.roc_auc[results.data_quality == "good"].min() > 0.6
+    assert len(list(out.history("models/catalog_suite"))) == 1
+
 
 def test_only_a_required_stage_stops_the_run(out):
-    stages = [Stage("optional", False, lambda: 1 // 0), Stage("fine", True, lambda: 7), Stage("vital", True, lambda: int("x")), Stage("never", True, int)]
+    stages = [
+        Stage("optional", False, lambda: 1 // 0),
+        Stage("fine", True, lambda: 7),
+        Stage("vital", True, lambda: int("x")),
+        Stage("never", True, int),
+    ]
     outcome = run_stages(stages, out).select("stage", "status", "output_count").collect()
-    assert list(map(tuple, outcome)) == [("optional", "FAILED", None), ("fine", "SUCCESS", 7), ("vital", "FAILED", None)]
+    assert list(map(tuple, outcome)) == [
+        ("optional", "FAILED", None),
+        ("fine", "SUCCESS", 7),
+        ("vital", "FAILED", None),
+    ]
     assert "ValueError" in out.latest("run_record").read_json("stages.json")[2]["error"]
 
 
@@ -43,7 +63,9 @@ def test_every_job_is_a_command_with_its_own_options():
 
 
 def test_a_command_passes_options_and_writes_its_result(spark, command, tiny, tmp_path):
-    assert command("top_values", "--data-dir", tiny, "--tables", "k2_catalog", "--top", 1, "--result", tmp_path / "top") == 0
+    assert command(
+        "top_values", "--data-dir", tiny, "--tables", "k2_catalog", "--top", 1, "--result", tmp_path / "top"
+    ) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 

@@ -48,7 +48,9 @@ def test_the_saved_imputer_fills_alike(spark, tiny, out):
 @pytest.mark.parametrize("tables", ["odd", "awkward"])
 def test_new_rows_are_filled_and_scaled_by_the_training_rows_alone(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    training, uploads = training_features(data_dir), feature_frame(read_pandas(data_dir, "uploaded_signals"), "request_id")
+    training, uploads = training_features(data_dir), feature_frame(
+        read_pandas(data_dir, "uploaded_signals"), "request_id"
+    )
     fitted, expected = impute(training, training), impute(uploads, training)
     expected.loc[:, uploads.isna().all()] = 0.0
     expected = (expected - fitted.min()) / (fitted.max() - fitted.min()).replace(0, 1)
@@ -80,4 +82,6 @@ def test_approximate_medians_are_close_in_rank_and_fill_the_written_table(spark,
     assert (training.gt(report.fill_value).sum() <= 0.501 * training.count()).all()
     version = out.latest("median_filled")
     assert version.read_json("fill_values.json") == report.fill_value.to_dict()
-    assert feature_frame(to_pandas(version.read_table("signals")), "signal_id").equals(training.fillna(report.fill_value))
+    assert feature_frame(
+        to_pandas(version.read_table("signals")), "signal_id"
+    ).equals(training.fillna(report.fill_value))

@@ -16,7 +16,9 @@ def scores_of(**models: np.ndarray) -> pd.DataFrame:
     """Labels whose chance rises with the score's rank."""
     random = np.random.default_rng(8)
     scores = pd.concat(pd.DataFrame({"model": name, "planet_probability": values}) for name, values in models.items())
-    return scores.assign(is_confirmed=1 * (random.random(len(scores)) < scores.groupby("model").planet_probability.rank(pct=True) ** 3))
+    return scores.assign(
+        is_confirmed=1 * (random.random(len(scores)) < scores.groupby("model").planet_probability.rank(pct=True) ** 3)
+    )
 
 
 def isotonic_by_definition(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -38,14 +40,23 @@ def test_areas_equal_their_definitions_under_ties(spark, slices):
     for row in summarize_points(points, ["model"], from_half()).collect():
         labels, values = scores[scores.model == row.model][["is_confirmed", "planet_probability"]].T.to_numpy()
         areas = (0, 0) if row.model == "one class" else (roc_auc(labels, values), average_precision(labels, values))
-        assert (row.roc_auc, row.average_precision, row.accuracy) == pytest.approx((*areas, np.mean((values >= 0.5) == labels)))
+        assert (
+            row.roc_auc,
+            row.average_precision,
+            row.accuracy,
+        ) == pytest.approx((*areas, np.mean((values >= 0.5) == labels)))
 
 
 def test_approximate_areas_hold_however_the_scores_cluster(spark):
     random = np.random.default_rng(10)
     spread = random.random(60_000)
-    scores = spark.createDataFrame(scores_of(spread=spread, tight=0.7 + spread * 1e-9, tied=np.where(spread < 0.8, 0, spread)))
-    exact = {row.model: row for row in summarize_points(operating_points(scores, ["model"]), ["model"], from_half()).collect()}
+    scores = spark.createDataFrame(
+        scores_of(spread=spread, tight=0.7 + spread * 1e-9, tied=np.where(spread < 0.8, 0, spread))
+    )
+    exact = {
+        row.model: row
+        for row in summarize_points(operating_points(scores, ["model"]), ["model"], from_half()).collect()
+    }
     for row in approximate_areas(scores, ["model"]).collect():
         assert row.roc_auc == pytest.approx(exact[row.model].roc_auc, abs=0.0002)
         assert row.average_precision == pytest.approx(exact[row.model].average_precision, abs=0.004)
@@ -59,14 +70,17 @@ def test_approximate_ranking_of_the_log(spark, odd):
         assert found[model].roc_auc == pytest.approx(roc_auc(own.is_confirmed, own.planet_probability), abs=0.001)
 
 
-@pytest.mark.parametrize("slices", [None, 7])
-def test_isotonic_fit_pools_across_slices(spark, monkeypatch, slices):
+@pytest.mark.parametrize("points_per_slice", [isotonic.POINTS_PER_SLICE, 140])
+def test_isotonic_fit_pools_across_slices(spark, monkeypatch, points_per_slice):
+    monkeypatch.setattr(isotonic, "POINTS_PER_SLICE", points_per_slice)
     monkeypatch.setattr(isotonic, "SLICES_PER_MERGE", 2)
     random = np.random.default_rng(11)
     x, rows = np.linspace(0, 1, 300), random.integers(1, 6, 300)
     trends = {"rising": x, "falling": 1 - x, "wavy": (1 + np.sin(20 * x)) / 2}
-    points = pd.concat(pd.DataFrame({"key": key, "x": x, "hits": random.binomial(rows, p), "rows": rows}) for key, p in trends.items())
-    found = to_pandas(isotonic_rates(spark.createDataFrame(points), "key", slices))
+    points = pd.concat(
+        pd.DataFrame({"key": key, "x": x, "hits": random.binomial(rows, p), "rows": rows}) for key, p in trends.items()
+    )
+    found = to_pandas(isotonic_rates(spark.createDataFrame(points), "key"))
     assert len(found) == len(points)
     for _, own in found.sort_values("x").groupby("key"):
         np.testing.assert_allclose(own.fitted, isotonic_by_definition(own.hits, own.rows))
@@ -78,7 +92,9 @@ def test_calibration_uses_each_unseen_score_once(spark, odd):
     found = to_pandas(calibrate_scores(spark, odd)).set_index(points.index.names).sort_index()
     assert found.score_count.equals(points["count"])
     for model, own in points.groupby("model_name"):
-        np.testing.assert_allclose(found.calibrated_probability[model], isotonic_by_definition(own["sum"], own["count"]))
+        np.testing.assert_allclose(
+            found.calibrated_probability[model], isotonic_by_definition(own["sum"], own["count"])
+        )
 
 
 def test_blend_is_the_optimum_that_newtons_method_finds(spark, odd):
@@ -86,11 +102,15 @@ def test_blend_is_the_optimum_that_newtons_method_finds(spark, odd):
     scores = run_sql(odd, "valid_scores").to_pandas().query("is_confirmed in (0, 1) and eval_set != 'train'")
     latest = scores.sort_values(["scored_at", "score_id"]).groupby(["object_id", "model_name"]).last().unstack()
     examples = latest.planet_probability[members].dropna()
-    inputs, labels = np.column_stack([np.ones(len(examples)), examples]), latest.is_confirmed[members[0]][examples.index]
+    inputs, labels = np.column_stack(
+        [np.ones(len(examples)), examples]
+    ), latest.is_confirmed[members[0]][examples.index]
     weights, penalty = np.zeros(5), np.diag([0, 1, 1, 1, 1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-inputs @ weights))
-        weights -= np.linalg.solve(inputs.T * (p * (1 - p)) @ inputs + penalty, inputs.T @ (p - labels) + penalty @ weights)
+        weights -= np.linalg.solve(
+            inputs.T * (p * (1 - p)) @ inputs + penalty, inputs.T @ (p - labels) + penalty @ weights
+        )
 
     found = to_pandas(fit_meta_logistic(spark, odd)).set_index("term")
     assert set(found.examples) == {len(examples)}

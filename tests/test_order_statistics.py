@@ -16,7 +16,9 @@ from tests.helpers import assert_same_rows, to_pandas
 @pytest.mark.parametrize("slices", [None, 1, 7])
 def test_running_totals_equal_a_cumulative_sum(spark, slices):
     random = np.random.default_rng(1)
-    rows = pd.DataFrame({"key": random.choice(list("aaab"), 500), "x": random.permutation(500), "n": random.integers(0, 9, 500)})
+    rows = pd.DataFrame(
+        {"key": random.choice(list("aaab"), 500), "x": random.permutation(500), "n": random.integers(0, 9, 500)}
+    )
     found = to_pandas(running_totals(spark.createDataFrame(rows), ["key"], [F.desc("x")], ["n"], slices))
     found = found.sort_values("x", ascending=False)
     assert len(found) == 500

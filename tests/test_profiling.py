@@ -23,9 +23,16 @@ def test_profile_of_short_constant_and_offset_columns_equals_pandas(spark):
             "four": [1.0, 1.0, 2.0, 900.0, np.nan, np.nan],
         }
     )
-    profile, values = to_pandas(profile_columns(spark.createDataFrame(frame))).set_index("column_name").loc[list(frame)], finite(frame)
+    profile = to_pandas(profile_columns(spark.createDataFrame(frame))).set_index("column_name").loc[list(frame)]
+    values = finite(frame)
     centred = values - values.min()
-    expected = {"mean": values.mean(), "std": centred.std(), "q25": values.quantile(0.25), "skewness": centred.skew(), "kurtosis": centred.kurt()}
+    expected = {
+        "mean": values.mean(),
+        "std": centred.std(),
+        "q25": values.quantile(0.25),
+        "skewness": centred.skew(),
+        "kurtosis": centred.kurt(),
+    }
     for figure, wanted in expected.items():
         np.testing.assert_allclose(profile[figure], wanted, rtol=1e-12)
     assert profile.unique_count.tolist() == frame.nunique().tolist()
@@ -52,12 +59,20 @@ def test_sketched_profile_stays_within_its_bounds(spark, large):
         assert abs(row.unique_estimate - values.nunique()) <= max(0.05 * values.nunique(), 2)
         values = values[np.isfinite(values)] if values.dtype != object else values[:0]
         for level, found in zip((0.25, 0.5, 0.75), row[3:]):
-            assert found is None if values.empty else (values < found).mean() - 0.01 <= level <= (values <= found).mean() + 0.01
+            assert (
+                found is None
+                if values.empty
+                else (values < found).mean() - 0.01 <= level <= (values <= found).mean() + 0.01
+            )
 
 
 def test_texts_are_measured_in_code_points(spark):
-    table = local_table(spark, [("", None), ("  \t", None), ("\U0001f680", None), (None, None)], "text string, blank string")
-    assert_same_rows(describe_texts(table), [("text", 3, 4 / 3, 0, 3, 1, 2, "", 1), ("blank", 0, 0.0, 0, 0, 0, 0, None, 0)])
+    table = local_table(
+        spark, [("", None), ("  \t", None), ("\U0001f680", None), (None, None)], "text string, blank string"
+    )
+    assert_same_rows(
+        describe_texts(table), [("text", 3, 4 / 3, 0, 3, 1, 2, "", 1), ("blank", 0, 0.0, 0, 0, 0, 0, None, 0)]
+    )
 
 
 def test_a_span_counts_whole_days_even_across_a_clock_change(spark):
@@ -67,7 +82,9 @@ def test_a_span_counts_whole_days_even_across_a_clock_change(spark):
 
 
 def test_a_constant_series_is_centred_in_its_histogram(spark):
-    values = local_table(spark, [("flat", 3.0), ("flat", 3.0), ("ends", 0.0), ("ends", 1.0)], "series string, value double")
+    values = local_table(
+        spark, [("flat", 3.0), ("flat", 3.0), ("ends", 0.0), ("ends", 1.0)], "series string, value double"
+    )
     expected = [("flat", 0, 2.5, 3.0, 0), ("flat", 1, 3.0, 3.5, 2), ("ends", 0, 0.0, 0.5, 1), ("ends", 1, 0.5, 1.0, 1)]
     assert_same_rows(histograms(values, "series", 2), expected)
 
@@ -89,7 +106,9 @@ def test_correlation_keeps_its_digits_and_knows_a_constant_stretch(spark, partit
     for a, b, rows, found in correlations(spark.createDataFrame(frame).repartition(partitions), list(frame)).collect():
         pair = finite(frame[[a, b]]).dropna()
         assert rows == len(pair)
-        assert found == (pytest.approx(np.corrcoef((pair - pair.iloc[0]).T)[0, 1], abs=1e-7) if pair.nunique().min() > 1 else None)
+        assert found == (
+            pytest.approx(np.corrcoef((pair - pair.iloc[0]).T)[0, 1], abs=1e-7) if pair.nunique().min() > 1 else None
+        )
 
 
 def test_the_whole_correlation_matrix_is_published(spark, tiny, out):
@@ -105,7 +124,9 @@ def test_advice_rests_on_the_right_findings(spark, request, tables):
 
 def test_an_empty_table_has_no_percentages(spark, tiny, tmp_path):
     data_dir = write_tables(tmp_path, koi_catalog=read_arrow(tiny, "koi_catalog").slice(0, 0))
-    assert_same_rows(table_quality_summary(spark, data_dir, ["koi_catalog"]), [("koi_catalog", 0, 62, 54, 8, 0, 0, None, 0, None)])
+    assert_same_rows(
+        table_quality_summary(spark, data_dir, ["koi_catalog"]), [("koi_catalog", 0, 62, 54, 8, 0, 0, None, 0, None)]
+    )
     assert profile_table(spark, data_dir).where("unique_count = 0").count() == 62
     assert complete_case_summary(spark, data_dir).isEmpty() and top_correlated_pairs(spark, data_dir).isEmpty()
 

@@ -35,7 +35,8 @@ def test_sanitizer_judges_splits_and_writes_every_row(spark, odd, out, source):
 
     split, (kept, rejected) = by_row(result).split, sanitized(odd, source)
     assert (split[rejected.index] == "rejected").all()
-    for _, members in split[kept.index].groupby(kept.pl_pubdate.isna() if source == "k2" else kept[DISPOSITIONS[source]]):
+    strata = kept.pl_pubdate.isna() if source == "k2" else kept[DISPOSITIONS[source]]
+    for _, members in split[kept.index].groupby(strata):
         assert abs((members == "test").sum() - 0.3 * len(members)) <= 0.5 + 1e-9
 
     version = out.latest(f"sanitized/{source}")
@@ -44,7 +45,9 @@ def test_sanitizer_judges_splits_and_writes_every_row(spark, odd, out, source):
         assert list(written) == list(expected)
         plain = [name for name in expected if name not in MARKED_UP]
         pd.testing.assert_frame_equal(written[plain], expected[plain], check_dtype=False)
-    pd.testing.assert_frame_equal(by_row(version.read_table("rejected").drop("reject_reason")), rejected, check_dtype=False)
+    pd.testing.assert_frame_equal(
+        by_row(version.read_table("rejected").drop("reject_reason")), rejected, check_dtype=False
+    )
     assert DISPOSITIONS[source] in version.read_json("column_mapping.json")
 
 
@@ -65,21 +68,37 @@ def test_closed_ranges_reject_and_a_rejected_row_still_claims_its_star(spark):
 
 def test_open_ranges_blank_what_is_no_plausible_number(spark):
     periods = {" 3.5 ": 3.5, "+.5": 0.5, "1.2e+03": 1200.0, "7.": 7.0}
-    periods |= dict.fromkeys(["0", "10000", "n/a", "NaN", "inf", "<2.1", "3,7", "4.2d", "0x10", "", "\t2", "2\n", "1e999"])
-    raw = local_table(spark, [(no, "apc", text) for no, text in enumerate(periods)], "source_row bigint, disposition string, period string")
-    assert [row.period for row in clean_catalog(raw, TOI).kept.orderBy("source_row").collect()] == list(periods.values())
+    periods |= dict.fromkeys(
+        ["0", "10000", "n/a", "NaN", "inf", "<2.1", "3,7", "4.2d", "0x10", "", "\t2", "2\n", "1e999"]
+    )
+    raw = local_table(
+        spark,
+        [(no, "apc", text) for no, text in enumerate(periods)],
+        "source_row bigint, disposition string, period string",
+    )
+    kept = clean_catalog(raw, TOI).kept.orderBy("source_row").collect()
+    assert [row.period for row in kept] == list(periods.values())
 
 
 def test_a_column_is_sparse_only_above_nine_tenths(spark):
-    raw = spark.range(20).selectExpr("id AS source_row", "if(id < 2, 1d, NULL) AS tenth", "if(id < 1, 1d, double('nan')) AS less")
+    raw = spark.range(20).selectExpr(
+        "id AS source_row", "if(id < 2, 1d, NULL) AS tenth", "if(id < 1, 1d, double('nan')) AS less"
+    )
     assert clean_catalog(raw, TOI).sparse_columns == ["less"]
     assert clean_catalog(raw, KOI).sparse_columns == []
 
 
 def test_a_csv_export_with_other_headers_is_sanitized_with_a_warning(spark, tmp_path, out, caplog):
-    (tmp_path / "toi_catalog.csv").write_text("TIC,disposition,period\n101.10,PC,3.5\n101.1,FP,n/a\n101.10,CP,2\n7,KP,1\n")
+    (tmp_path / "toi_catalog.csv").write_text(
+        "TIC,disposition,period\n101.10,PC,3.5\n101.1,FP,n/a\n101.10,CP,2\n7,KP,1\n"
+    )
     result = sanitize_toi(spark, str(tmp_path), out.path).drop("split")
-    expected = [(1, "101.10", None, 3.5), (2, "101.1", None, None), (3, "101.10", "duplicate", None), (4, "7", "disposition", None)]
+    expected = [
+        (1, "101.10", None, 3.5),
+        (2, "101.1", None, None),
+        (3, "101.10", "duplicate", None),
+        (4, "7", "disposition", None),
+    ]
     assert_same_rows(result, expected)
     assert "pl_rade, pl_eqt" in caplog.text
     assert out.latest("sanitized/toi").read_json("column_mapping.json")["toi"] == "TIC"
@@ -114,7 +133,9 @@ def test_quality_report_equals_brute_force(spark, odd, out):
         kept = kept.assign(**{name: kept[name].map(plain_text) for name in MARKED_UP if name in kept})
         records = {"original": len(kept) + len(rejected), "kept": len(kept), "removed": len(rejected)}
         sections = {"missing": kept.isna().sum(), "disposition": kept[disposition].value_counts()}
-        expected += [(source, "records", item, rows, 100 * rows / records["original"]) for item, rows in records.items()]
+        expected += [
+            (source, "records", item, rows, 100 * rows / records["original"]) for item, rows in records.items()
+        ]
         for section, counts in sections.items():
             expected += [(source, section, item, rows, 100 * rows / len(kept)) for item, rows in counts.items() if rows]
     assert_same_rows(catalog_quality_report(spark, odd, out.path), expected)
@@ -124,12 +145,17 @@ def test_quality_report_equals_brute_force(spark, odd, out):
 
 def test_markup_is_stripped_from_every_cell(spark, odd):
     catalog = read_pandas(odd, "k2_catalog")
-    expected = [(row, name, plain_text(cell)) for name in MARKED_UP for row, cell in zip(catalog.source_row, catalog[name])]
+    expected = [
+        (row, name, plain_text(cell)) for name in MARKED_UP for row, cell in zip(catalog.source_row, catalog[name])
+    ]
     assert_same_rows(strip_markup(spark, odd).drop("clean_number"), expected)
 
 
 def test_the_first_filled_cell_decides_and_numeric_columns_get_numbers(spark, tmp_path, out):
-    spans = '<span class="supersubNumber"> 1.5 </span>{}<span class="superscript">+1</span><span class="subscript">-2</span>'
+    spans = (
+        '<span class="supersubNumber"> 1.5 </span>{}'
+        '<span class="superscript">+1</span><span class="subscript">-2</span>'
+    )
     catalog = {
         "source_row": [9, 3, 5, 7],
         "value": ["<b>2e3</b>", None, spans.format(" "), "<i> </i>"],
@@ -138,8 +164,14 @@ def test_the_first_filled_cell_decides_and_numeric_columns_get_numbers(spark, tm
     }
     data_dir = write_tables(tmp_path, k2_catalog=catalog)
     expected = [
-        *[(9, "value", "2e3", 2000.0), (3, "value", None, None), (5, "value", "1.5", 1.5), (7, "value", None, None)],
-        *[(9, "note", "1.5 +1-2", None), (3, "note", "a b < c", None), (5, "note", "<> šö –", None), (7, "note", "1 < 2", None)],
+        (9, "value", "2e3", 2000.0),
+        (3, "value", None, None),
+        (5, "value", "1.5", 1.5),
+        (7, "value", None, None),
+        (9, "note", "1.5 +1-2", None),
+        (3, "note", "a b < c", None),
+        (5, "note", "<> šö –", None),
+        (7, "note", "1 < 2", None),
     ]
     assert_same_rows(strip_markup(spark, data_dir), expected)
     sanitize_k2(spark, data_dir, out.path)

@@ -56,7 +56,11 @@ def test_unseen_rows_are_evaluated_as_by_brute_force(spark, odd, out):
     parts = []
     for source in ("koi", "toi", "k2"):
         for quality, rows in zip(("good", "bad"), sanitized(odd, source)):
-            features = {name: pd.to_numeric(rows[column], "coerce") for name, column in feature_columns(source).items() if column in rows}
+            features = {
+                name: pd.to_numeric(rows[column], "coerce")
+                for name, column in feature_columns(source).items()
+                if column in rows
+            }
             parts.append(finite(pd.DataFrame(features)).assign(eval_set=quality, is_confirmed=labels[source]))
     rows = pd.concat(parts, ignore_index=True).rename_axis("signal_id").reset_index()
     saved = copy_of(odd, "saved_features", "saved_trees")
@@ -83,8 +87,12 @@ def test_validation_draws_a_stratified_test_set_and_survives_a_broken_model(spar
     results = validate_saved_models(spark, data_dir, out.path).collect()
     assert sorted(row.model_name for row in results) == ["best_model", "random_forest"]
 
-    written, labels = to_pandas(out.latest("validation").read_table("predictions")), read_pandas(odd, "training_signals").is_confirmed
-    expected = sql_over("saved_model_scores", signals=run_sql(odd, "finite_signals"), **copy_of(odd, "saved_features", "saved_trees"))
+    written, labels = to_pandas(
+        out.latest("validation").read_table("predictions")
+    ), read_pandas(odd, "training_signals").is_confirmed
+    expected = sql_over(
+        "saved_model_scores", signals=run_sql(odd, "finite_signals"), **copy_of(odd, "saved_features", "saved_trees")
+    )
     assert len(written.merge(expected)) == len(written)
     for row in results:
         own = written[written.model_name == row.model_name]
@@ -103,7 +111,9 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     rows = spark.createDataFrame(pa.table({"id": np.arange(3_000), "vector": from_matrix(vectors)}))
     scores = to_pandas(with_anomaly_score(rows, "id")).set_index("id").anomaly_score.sort_index()
     assert set(scores.nlargest(10).index) == set(range(10))
-    assert to_pandas(with_anomaly_score(rows.repartition(3), "id")).set_index("id").anomaly_score.sort_index().equals(scores)
+    assert to_pandas(
+        with_anomaly_score(rows.repartition(3), "id")
+    ).set_index("id").anomaly_score.sort_index().equals(scores)
 
 
 @pytest.mark.parametrize("tables", ["tiny", "odd"])

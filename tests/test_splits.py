@@ -22,9 +22,13 @@ def labelled(spark, negatives, positives):
 
 
 def test_holdout_takes_its_share_of_every_stratum_under_any_partitioning(spark, monkeypatch):
-    rows = spark.range(60_000).selectExpr("id", "CASE WHEN id < 55 THEN string(int(sqrt(id))) WHEN id % 3 = 0 THEN 'hot' END AS s")
+    rows = spark.range(60_000).selectExpr(
+        "id", "CASE WHEN id < 55 THEN string(int(sqrt(id))) WHEN id % 3 = 0 THEN 'hot' END AS s"
+    )
     split = holdout_split(rows, "id", F.col("s"))
-    counts = to_pandas(split).fillna("null").groupby("s").split.agg(rows="size", test=lambda part: (part == "test").sum())
+    counts = to_pandas(split).fillna("null").groupby("s").split.agg(
+        rows="size", test=lambda part: (part == "test").sum()
+    )
     assert counts.rows.sum() == 60_000
     assert (abs(counts.test - 0.3 * counts.rows) <= 0.5).all()
     assert rows_of(holdout_split(rows, "id", F.col("s"), seed=1)) != rows_of(split)
@@ -53,7 +57,13 @@ def test_random_split_never_separates_copies(spark, odd):
 
 
 @pytest.mark.parametrize(
-    ("negatives", "positives", "size"), [(2_000, 199, 2_199), (700, 200, 400), (3_001, 409, 1_023), (250, 0, 200), (0, 0, 0)]
+    ("negatives", "positives", "size"), [
+        (2_000, 199, 2_199),
+        (700, 200, 400),
+        (3_001, 409, 1_023),
+        (250, 0, 200),
+        (0, 0, 0),
+    ]
 )
 def test_sample_size_respects_the_smallest_class(spark, negatives, positives, size):
     sample = to_pandas(stratified_sample(labelled(spark, negatives, positives), "id", "label", 0.3, 200))
@@ -86,7 +96,9 @@ def test_grouped_folds_balance_uneven_groups(spark, monkeypatch, planned):
     monkeypatch.setattr(splits, "MAX_BALANCED_MAKE_UPS", planned)
     random = np.random.default_rng(3)
     stars = np.repeat(np.arange(600), random.integers(1, 25, 600))
-    rows = pd.DataFrame({"id": np.arange(len(stars)), "star": stars, "label": 1 * (random.random(len(stars)) < stars / 900)})
+    rows = pd.DataFrame(
+        {"id": np.arange(len(stars)), "star": stars, "label": 1 * (random.random(len(stars)) < stars / 900)}
+    )
     table = spark.createDataFrame(rows).withColumn("star", F.when(F.col("star") >= 100, F.col("star")))
     folds = to_pandas(grouped_folds(table, "id", "label", "star"))
     assert len(folds) == len(rows) and folds.groupby("star").fold.nunique().max() == 1

@@ -21,7 +21,9 @@ STREAMS = [
 
 @pytest.fixture
 def landing(tiny, tmp_path) -> Path:
-    return Path(write_tables(tmp_path / "data", **{name: read_arrow(tiny, name) for name in ("saved_features", "saved_trees")}))
+    return Path(
+        write_tables(tmp_path / "data", **{name: read_arrow(tiny, name) for name in ("saved_features", "saved_trees")})
+    )
 
 
 def forget_last_commit(out_dir: str) -> None:

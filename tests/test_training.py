@@ -49,12 +49,16 @@ def experiment_on(spark, **columns) -> Experiment:
 def test_a_classifier_is_accurate_on_held_out_rows_and_reloads(spark, large, out, train, name, least_auc):
     result = train(spark, large, out.path)
     predictions, score = to_pandas(result), result.columns[3]
-    assert_same_rows(result.select("signal_id", "is_confirmed", "split"), split_three_way(spark, large).drop("class_pct"))
+    assert_same_rows(
+        result.select("signal_id", "is_confirmed", "split"), split_three_way(spark, large).drop("class_pct")
+    )
     assert held_out_auc(predictions, score) >= least_auc
     assert (predictions.prediction == (predictions[score] > (0 if name == "svm" else 0.5))).all()
 
     folder = out.latest(f"models/{name}") / name
-    assert folder.read_json("record.json")["metrics"]["test"]["roc_auc"] == pytest.approx(held_out_auc(predictions, score))
+    assert folder.read_json("record.json")["metrics"]["test"]["roc_auc"] == pytest.approx(
+        held_out_auc(predictions, score)
+    )
     reloaded = TrainedModel.load(folder).score(read_signals(spark, large), score)
     assert_same_rows(reloaded.select("signal_id", score), result.select("signal_id", score))
 
@@ -75,7 +79,9 @@ def test_adaboost_rounds_follow_from_their_stumps(spark, large, out):
         predicted = np.where(features[stump.feature_name] <= stump.threshold, stump.left_class, stump.right_class)
         wrong = predicted != rows.is_confirmed
         error = weights[wrong].sum() / weights.sum()
-        assert (stump.weighted_error, stump.vote_weight) == pytest.approx((error, 0.3 * math.log((1 - error) / error)), rel=1e-9)
+        assert (stump.weighted_error, stump.vote_weight) == pytest.approx(
+            (error, 0.3 * math.log((1 - error) / error)), rel=1e-9
+        )
         weights, votes = weights * np.exp(stump.vote_weight * wrong), votes + stump.vote_weight * predicted
     np.testing.assert_allclose(rows.planet_probability, votes / sum(stump.vote_weight for stump in rounds))
     assert held_out_auc(rows) >= 0.8
@@ -128,12 +134,18 @@ def test_suite_figures_follow_from_the_written_predictions(spark, large, out):
     version = out.latest("models/suite")
     for name, own in to_pandas(version.read_table("predictions")).groupby("model_name"):
         test = own[own.split == "test"]
-        figures = held_out_auc(own), average_precision(test.is_confirmed, test.planet_probability), (test.prediction == test.is_confirmed).mean()
-        assert performance.loc[name, ["test_roc_auc", "test_average_precision", "test_accuracy"]].tolist() == pytest.approx(figures)
+        figures = held_out_auc(own), average_precision(
+            test.is_confirmed, test.planet_probability
+        ), (test.prediction == test.is_confirmed).mean()
+        assert performance.loc[
+            name, ["test_roc_auc", "test_average_precision", "test_accuracy"]
+        ].tolist() == pytest.approx(figures)
     areas = performance.test_roc_auc
     assert len(areas) == 8 and areas.min() >= 0.8 and areas["stacking"] >= 0.85
     assert set(areas[performance.in_ensemble].index) == set(areas[~performance.is_ensemble].nlargest(4).index)
-    assert list(areas[performance.is_best].index) == [areas.idxmax()] == [(version / "best_model").read_json("record.json")["name"]]
+    assert list(areas[performance.is_best].index) == [areas.idxmax()] == [
+        (version / "best_model").read_json("record.json")["name"]
+    ]
     assert version.read_json("summary.json")["features"] == list(FEATURES)
 
 
@@ -198,10 +210,16 @@ def test_three_classes_are_learned_and_exported(spark, large, out):
     test = classified[classified.split == "test"]
     names = test.label.map({0: "False Positive", 1: "Planet Candidate", 2: "Confirmed Exoplanet"})
     assert (test.classification == names).mean() >= names.value_counts(normalize=True).max() + 0.1
-    assert (classified.split == "unlabelled").equals(classified.label.isna()) and classified.confidence.between(1 / 3, 1).all()
+    assert (
+        (classified.split == "unlabelled").equals(classified.label.isna())
+        and classified.confidence.between(1 / 3, 1).all()
+    )
     export = spark.read.csv((out.latest("classified_koi") / "csv").path, header=True, multiLine=True, escape='"')
     assert export.columns == [*read_pandas(large, "koi_catalog"), "classification", "confidence"]
-    assert out.latest("classification_status").read_json("status.json") == {"status": "completed", "rows_processed": export.count()}
+    assert out.latest("classification_status").read_json("status.json") == {
+        "status": "completed",
+        "rows_processed": export.count(),
+    }
 
 
 def test_only_confident_candidates_get_a_pseudo_label(spark, small, out):

@@ -15,18 +15,25 @@ ROW_KEY = ["dataset_source", "source_row"]
 
 
 def test_a_feature_is_added_only_if_its_inputs_exist(spark, tmp_path, out):
-    signals = {"signal_id": [1, 2, 3, 4], "planet_radius": [1.5, 4.0, np.inf, 2.0], "stellar_radius": [1.0, 2.0, 1.0, -1e-10]}
+    signals = {
+        "signal_id": [1, 2, 3, 4],
+        "planet_radius": [1.5, 4.0, np.inf, 2.0],
+        "stellar_radius": [1.0, 2.0, 1.0, -1e-10],
+    }
     derived = to_pandas(physics_features(spark, write_tables(tmp_path, training_signals=signals), out.path))
-    assert list(derived) == ["signal_id", "radius_ratio_calc", *(f"size_category_{size}" for size in ("earth", "super", "neptune"))]
+    assert list(derived) == [
+        "signal_id",
+        "radius_ratio_calc",
+        *(f"size_category_{size}" for size in ("earth", "super", "neptune")),
+    ]
     assert derived.filter(like="size").to_numpy().tolist() == [[1, 0, 0], [0, 1, 0], [0, 0, 0], [0, 1, 0]]
     assert out.latest("physics_coverage").read_json("non_null_pct.json")["radius_ratio_calc"] == 50
 
 
 def test_terms_are_named_in_their_order():
     cubic = Polynomial(["b", "a", "c"], degree=3, interactions_only=True)
-    assert dict(zip(cubic.names, cubic.expand(np.array([[2.0, 3.0, 5.0]]))[0])) == {
-        "b": 2, "a": 3, "c": 5, "a*b": 6, "b*c": 10, "a*c": 15, "a*b*c": 30,
-    }
+    assert cubic.names == ["b", "a", "c", "a*b", "b*c", "a*c", "a*b*c"]
+    assert cubic.expand(np.array([[2.0, 3.0, 5.0]])).tolist() == [[2, 3, 5, 6, 10, 15, 30]]
 
 
 def test_term_names_are_saved(spark, tiny, out):
@@ -35,7 +42,9 @@ def test_term_names_are_saved(spark, tiny, out):
 
 
 def test_polynomial_table_equals_brute_force(spark, tiny, out):
-    unified, proxies = (run_sql(tiny, name).to_pandas().set_index(ROW_KEY) for name in ("unify_catalogs_by_alias", "proxy_features"))
+    unified, proxies = (
+        run_sql(tiny, name).to_pandas().set_index(ROW_KEY) for name in ("unify_catalogs_by_alias", "proxy_features")
+    )
     labels, features = unified.pop("binary_label"), unified.join(proxies)
     features = median_filled(features.loc[:, (features.isna().mean() <= 0.8) & (features.nunique() > 1)])
     products = {f"{a}*{b}": features[a] * features[b] for a, b in combinations_with_replacement(sorted(features), 2)}
@@ -56,8 +65,12 @@ def test_polynomial_table_equals_brute_force(spark, tiny, out):
     assert (real.binary_label == labels).all()
 
     # Every synthetic row lies on the line from a minority row to one of its five nearest.
-    minority, ends = terms[labels == counts.idxmin()].reset_index(drop=True), scaled[labels == counts.idxmin()].to_numpy()
-    lines = np.array([(no, other) for no, row in minority.iterrows() for other in nearest(row, minority.drop(no), 5).index])
+    minority, ends = terms[
+        labels == counts.idxmin()
+    ].reset_index(drop=True), scaled[labels == counts.idxmin()].to_numpy()
+    lines = np.array(
+        [(no, other) for no, row in minority.iterrows() for other in nearest(row, minority.drop(no), 5).index]
+    )
     starts, steps = ends[lines[:, 0]], ends[lines[:, 1]] - ends[lines[:, 0]]
     for point in written.terms[written.source_row.isna()]:
         gaps = ((point - starts) * steps).sum(axis=1) / np.maximum((steps**2).sum(axis=1), 1e-300)
@@ -72,7 +85,9 @@ def test_training_table_is_complete_scaled_and_made_of_train_rows(spark, small,
     table = to_pandas(prepare_training_table(spark, small, out.path))
     features = table[list(TRAINING_FEATURES)]
     assert features.shape[1] == 65 and table.signal_id.is_unique
-    assert features.notna().all(axis=None) and features.min(axis=None) == 0 and features.max(axis=None) == pytest.approx(1)
+    assert (
+        features.notna().all(axis=None) and features.min(axis=None) == 0 and features.max(axis=None) == pytest.approx(1)
+    )
 
     labels = run_sql(small, "label_catalog_rows").to_pandas().set_index(ROW_KEY).certain_label.dropna()
     train = [
