@@ -1,4 +1,4 @@
-"""Clean, profile, learn from and score transit-survey catalogues on Spark."""
+"""Clean, profile, learn from and score catalogues of planet candidates on Spark."""
 
 import sys
 

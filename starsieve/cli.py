@@ -7,10 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from starsieve.jobs import Job, all_jobs
-from starsieve.plans.end_to_end import run_all_stages
+from starsieve.jobs import Job, all_jobs, succeeded
 from starsieve.session import build_session
 
 log = logging.getLogger(__name__)
@@ -29,7 +26,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starsieve", description="Transit-survey catalogues on Spark.")
+    parser = argparse.ArgumentParser(prog="starsieve", description="Catalogues of planet candidates on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         manual = inspect.getdoc(job)
@@ -43,11 +40,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _succeeded(job: Job, result: DataFrame) -> bool:
-    """Jobs fail by raising, except for the staged run, which reports its failures as rows."""
-    return job is not run_all_stages or result.where("required AND status = 'FAILED'").isEmpty()
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return 0 if it succeeded and 1 if not."""
     options = vars(build_parser().parse_args(argv))
@@ -60,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(result_dir)
         else:
             result.show(show)
-        return 0 if _succeeded(job, result) else 1
+        return 0 if succeeded(job, result) else 1
     except (FileNotFoundError, ValueError) as error:
         log.error("%s failed: %s", job.__name__, error)
     except Exception:

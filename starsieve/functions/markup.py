@@ -14,20 +14,20 @@ TAG = r"<[^>]++>"
 MEASUREMENT_CLASSES = ("supersubNumber", "superscript", "subscript")
 MEASUREMENT = r"[^\n]*?".join(f'<span class="{name}">([^<]++)</span>' for name in MEASUREMENT_CLASSES)
 
-# The references that archives escape twice, in the order of their second decoding.
+# The entities that archives escape twice, in the order of their second decoding.
 TWICE_ESCAPED = "&plusmn; &aacute; &eacute; &iacute; &oacute; &uacute; &nbsp; &amp; &lt; &gt;".split()
 
 
 def _decode(text: str) -> str:
     text = html.unescape(text)
-    for reference in TWICE_ESCAPED if "&" in text else ():
-        text = text.replace(reference, html.unescape(reference))
+    for entity in TWICE_ESCAPED if "&" in text else ():
+        text = text.replace(entity, html.unescape(entity))
     return text
 
 
 @F.arrow_udf(T.StringType())
-def _decode_references(texts: pa.Array) -> pa.Array:
-    """HTML5 knows some 2,000 named references, and Spark has no function for them."""
+def _decode_entities(texts: pa.Array) -> pa.Array:
+    """HTML5 knows some 2,000 named entities, and Spark has no function for them."""
     distinct = texts.dictionary_encode()
     return pa.array(map(_decode, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
 
@@ -37,9 +37,9 @@ def looks_marked_up(text: Column) -> Column:
 
 
 def plain_text(cell: Column) -> Column:
-    """A measurement's value, or else the cell without tags, references and runs of white space."""
+    """A measurement's value, or else the cell without tags, entities and runs of white space."""
     untagged = F.regexp_replace(cell, TAG, "")
-    text = F.coalesce(_decode_references(F.when(cell.contains("&"), untagged)), untagged)
+    text = F.coalesce(_decode_entities(F.when(cell.contains("&"), untagged)), untagged)
     value = F.get(F.regexp_extract_all(cell, F.lit(MEASUREMENT), 1), 0)
     cleaned = F.coalesce(
         F.regexp_replace(value, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", ""),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _registered: dict[str, Job] = {}
+_success_tests: dict[Job, str] = {}
 
 
 def job[J: Job](function: J) -> J:
@@ -19,6 +20,20 @@ def job[J: Job](function: J) -> J:
     return function
 
 
+def succeeds_if[J: Job](aggregate: str) -> Callable[[J], J]:
+    """For a job that reports failures as rows: the SQL aggregate of its result that has to be true."""
+
+    def note(function: J) -> J:
+        _success_tests[function] = aggregate
+        return function
+
+    return note
+
+
+def succeeded(function: Job, result: DataFrame) -> bool:
+    return function not in _success_tests or bool(result.selectExpr(_success_tests[function]).first()[0])
+
+
 def all_jobs() -> dict[str, Job]:
     for name in ("starsieve.plans", "starsieve.streaming"):
         for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):

@@ -16,9 +16,11 @@ from starsieve.domain.features import LABEL
 from starsieve.functions.arrow import to_matrix
 from starsieve.sources.folders import Folder
 
-# Partial sums go straight to the driver while all tasks together send at most this many numbers.
+# Partial sums are collected unmerged while all tasks together send at most this many numbers.
 MAX_COLLECTED_SUMS = 1 << 23
 CUT_SKETCH_ACCURACY = 1_000
+# A model travels to every executor, so its trees must not grow with the data beyond this.
+MAX_MODEL_NODES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,10 @@ class Examples:
     def where(self, condition: Column) -> Examples:
         return replace(self, rows=self.rows.where(condition))
 
-    def for_mllib(self, vector: Column | str = "vector") -> DataFrame:
+    def for_mllib(self) -> DataFrame:
         """With the classes declared, a model has a probability even for one that it never saw."""
         label = F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": self.classes}})
-        features = array_to_vector(vector).alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
         return self.rows.select(label, features)
 
     def total(self, tally: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:

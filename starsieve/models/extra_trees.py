@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from starsieve.domain.features import SEED
-from starsieve.models.examples import Examples
+from starsieve.models.examples import MAX_MODEL_NODES, Examples
 from starsieve.models.forest import Forest, leaves_of
 
 NODES_PER_PASS = 1 << 17
@@ -100,7 +100,7 @@ class ExtraTrees:
         forest = Forest(zeros, zeros.astype(float), np.column_stack([roots, roots]), zeros.astype(float), roots)
         whole = np.array([(0, len(points)) for points in cuts], np.int16)
         frontier = _Frontier(roots, zeros, np.tile(whole, (self.trees, 1, 1)))
-        while len(frontier.nodes):
+        while len(frontier.nodes) and len(forest.value) + 2 * NODES_PER_PASS <= MAX_MODEL_NODES:
             forest, children = self._split(examples, forest, frontier.take(slice(NODES_PER_PASS)), grid, random)
             frontier = frontier.take(slice(NODES_PER_PASS, None)).followed_by(children)
         return forest

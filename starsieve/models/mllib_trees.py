@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import SEED
-from starsieve.models.examples import Examples
+from starsieve.models.examples import MAX_MODEL_NODES, Examples
 from starsieve.sources.folders import Folder
 
 # MLlib grows no deeper trees.
@@ -25,6 +25,11 @@ MAX_DEPTH = 30
 _SCORING_COLUMNS = {"probabilityCol": "_probabilities", "rawPredictionCol": "_raw", "predictionCol": "_class"}
 
 
+def _smallest_leaf_share(trees: int) -> float:
+    """The share of the rows that a leaf needs if so many trees are to stay within the model's size bound."""
+    return 2 * trees / MAX_MODEL_NODES
+
+
 @dataclass(frozen=True)
 class _TreeModel:
     fitted: RandomForestClassificationModel | GBTClassificationModel
@@ -74,6 +79,7 @@ class RandomForest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=_smallest_leaf_share(self.trees),
             bootstrap=self.bootstrap,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
@@ -101,6 +107,7 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=_smallest_leaf_share(self.rounds),
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.bins,

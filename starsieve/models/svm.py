@@ -12,12 +12,13 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsieve.domain.features import SEED
+from starsieve.domain.features import LABEL, SEED
 from starsieve.functions.arrow import VECTOR, from_matrix, to_matrix
 from starsieve.models.examples import Examples
 from starsieve.sources.folders import Folder
@@ -76,14 +77,20 @@ class SupportVectorMachine:
     max_iterations: int = 60
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.kernel not in KERNELS:
+            raise ValueError(f"kernel must be one of {', '.join(KERNELS)}, not {self.kernel!r}")
+
     def fit(self, examples: Examples) -> SupportVectorModel:
         summarizer = Summarizer.metrics("count", "min", "max", "mean", "variance")
         rows, *figures = examples.for_mllib().select(summarizer.summary(F.col("features"))).first()[0]
         kernel = self._kernel_map(rows, *(figure.toArray() for figure in figures))
         mapped = F.arrow_udf(lambda vectors: from_matrix(kernel.apply(to_matrix(vectors))), VECTOR)
         # MLlib averages the hinge loss, so the cost becomes a penalty of 1 / (cost * rows).
-        solver = LinearSVC(regParam=1 / (self.cost * rows), standardization=False, maxIter=self.max_iterations)
-        fitted = solver.fit(examples.for_mllib(mapped("vector")))
+        solver = LinearSVC(
+            labelCol=LABEL, regParam=1 / (self.cost * rows), standardization=False, maxIter=self.max_iterations
+        )
+        fitted = solver.fit(examples.rows.select(LABEL, array_to_vector(mapped("vector")).alias("features")))
         return SupportVectorModel(kernel, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def _kernel_map(

@@ -1,4 +1,4 @@
-"""Isotonic regression of a rate, for many groups at once and without the driver.
+"""Isotonic regression of a rate, for many groups at once.
 
 Pooling adjacent violators gives the same fit in whatever order the violators are pooled. So each
 slice of the sort order is pooled in its own task, and the pools of neighbouring slices are pooled

@@ -24,6 +24,7 @@ from starsieve.session import materialize
 
 BUCKET_BITS = 14
 MAX_CLASSES = 1_000
+RANDOM_LOTS = 4
 MAX_BALANCED_MAKE_UPS = 50_000
 
 
@@ -102,12 +103,6 @@ def holdout_split(
     return _named(dealt, "test", "train")
 
 
-def random_split(df: DataFrame, row_id: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
-    """Add `split` without strata: 'test' for `test_share` of the rows, rounded up."""
-    dealt = deal(df, row_id, F.lit(0), lambda _, size: [F.ceil(size * F.lit(exact_share(test_share)))], seed)
-    return _named(dealt, "test", "train")
-
-
 def three_way_split(
     df: DataFrame, row_id: str, label: str, test_share: float = 0.15, val_share: float = 0.15, seed: int = SEED
 ) -> DataFrame:
@@ -120,22 +115,30 @@ def three_way_split(
     return _named(deal(df, row_id, F.col(label), starts, seed), "test", "val", "train")
 
 
-def proportional_draw(
+def _proportional_draw(
     df: DataFrame, row_id: str, label: str, counts: Mapping[int, int], size: int, seed: int = SEED
 ) -> DataFrame:
-    """Add `drawn`, true for exactly `size` rows, each class within one row of its share.
+    """Deal exactly `size` rows into part 0, each class within one row of its share.
 
     `counts` are the rows per class. Rounding their running total keeps the sum exact.
     """
     total = sum(counts.values())
     reached = [0, *(rows * size // total for rows in accumulate(counts.values()))]
     quotas = {value: reached[no + 1] - reached[no] for no, value in enumerate(counts)}
-    dealt = deal(df, row_id, F.col(label), lambda value, _: [_per_class(value, quotas)], seed)
-    return dealt.withColumn("drawn", F.col("part") == 0).drop("part")
+    return deal(df, row_id, F.col(label), lambda value, _: [_per_class(value, quotas)], seed)
 
 
-def share_rounded_up(rows: int, share: float) -> int:
-    return math.ceil(rows * exact_share(share))
+def proportional_split(df: DataFrame, row_id: str, label: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
+    """Add `split`: 'test' for `test_share` of all rows, rounded up, and each class within one row of that share."""
+    counts = class_counts(df, label)
+    size = math.ceil(sum(counts.values()) * exact_share(test_share))
+    return _named(_proportional_draw(df, row_id, label, counts, size, seed), "test", "train")
+
+
+def random_split(df: DataFrame, row_id: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
+    """Like `proportional_split` for rows without a label. Random lots stand in for the classes."""
+    lots = df.withColumn("_lot", F.pmod(shuffle_key(row_id, seed), F.lit(RANDOM_LOTS)))
+    return proportional_split(lots, row_id, "_lot", test_share, seed).drop("_lot")
 
 
 def stratified_sample(
@@ -146,8 +149,8 @@ def stratified_sample(
     size = total = sum(counts.values())
     if all(rows >= min_per_class for rows in counts.values()):
         size = min(total, max(math.floor(total * exact_share(fraction)), min_per_class * len(counts)))
-    sampled = proportional_draw(df, row_id, label, counts, size, seed).withColumnRenamed("drawn", "in_sample")
-    return sampled.withColumn("sample_size", F.lit(size).cast("bigint"))
+    dealt = _proportional_draw(df, row_id, label, counts, size, seed)
+    return dealt.withColumns({"sample_size": F.lit(size).cast("bigint"), "in_sample": F.col("part") == 0}).drop("part")
 
 
 def stratified_folds(df: DataFrame, row_id: str, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:

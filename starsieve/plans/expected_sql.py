@@ -12,7 +12,7 @@ from pathlib import Path
 INCLUDE = re.compile(r"^ *-- include: (\w+)$", re.MULTILINE)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Every statement by name, ready to run where the input tables are views."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parents[1].rglob("*.sql")}
 

@@ -13,7 +13,7 @@ from starsieve.jobs import job
 from starsieve.models.examples import Learner
 from starsieve.models.experiment import MARGIN_SCALE, PROBABILITY_SCALE, Experiment
 from starsieve.models.mllib_trees import MAX_DEPTH, BoostedTrees, RandomForest
-from starsieve.models.svm import GAMMA_RULES, KERNELS, SupportVectorMachine
+from starsieve.models.svm import GAMMA_RULES, SupportVectorMachine
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.metrics import RATES, threshold_metrics
 from starsieve.plans.training.classifiers import read_experiment
@@ -44,13 +44,6 @@ def _positive(settings: dict, name: str, at_most: float = math.inf, whole: bool
     return int(value) if whole else float(value)
 
 
-def _one_of(settings: dict, name: str, choices: tuple) -> object:
-    value = settings[name]
-    if type(value) is not type(choices[0]) or value not in choices:
-        raise ValueError(f"{name} must be one of {json.dumps(choices)}, not {json.dumps(value)}")
-    return value
-
-
 def learner_for(algorithm: str, hyperparameters: str | None) -> Learner:
     """The learner that a request describes. Unknown settings are ignored; bad ones raise ValueError."""
     if algorithm not in DEFAULTS:
@@ -65,7 +58,7 @@ def learner_for(algorithm: str, hyperparameters: str | None) -> Learner:
 
     if algorithm == "svm":
         gamma = settings["gamma"] if settings["gamma"] in GAMMA_RULES else _positive(settings, "gamma")
-        return SupportVectorMachine(_positive(settings, "C"), _one_of(settings, "kernel", KERNELS), gamma)
+        return SupportVectorMachine(_positive(settings, "C"), settings["kernel"], gamma)
     trees = _positive(settings, "n_estimators", MAX_TREES, whole=True)
     depth = _positive(settings, "max_depth", MAX_DEPTH, whole=True)
     if algorithm == "boosted_trees":
@@ -73,7 +66,9 @@ def learner_for(algorithm: str, hyperparameters: str | None) -> Learner:
         return BoostedTrees(trees, depth, learning_rate, row_share=row_share)
     # MLlib limits leaves, not splits. Two leaves of half the size keep any smaller node whole.
     leaf_rows = math.ceil(_positive(settings, "min_samples_split", whole=True) / 2)
-    return RandomForest(trees, depth, leaf_rows, _one_of(settings, "bootstrap", (True, False)))
+    if not isinstance(settings["bootstrap"], bool):
+        raise ValueError(f"bootstrap must be one of true, false, not {json.dumps(settings['bootstrap'])}")
+    return RandomForest(trees, depth, leaf_rows, settings["bootstrap"])
 
 
 def _test_rates(learner: Learner, experiment: Experiment) -> list[float]:

@@ -20,14 +20,15 @@ MAX_SPREAD_BYTES = 1 << 30
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    table = Folder(spark, str(data_dir)) / f"{name}.parquet"
-    if not table.exists():
-        raise FileNotFoundError(f"table {name} is absent: there is no {table.path}")
+    places = [Folder(spark, str(data_dir)) / entry for entry in (f"{name}.parquet", name)]
+    table = next(filter(Folder.exists, places), None)
+    if table is None:
+        raise FileNotFoundError(f"table {name} is absent: there is no {places[0].path}")
     return table.path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
+    """The file or folder `<data_dir>/<name>.parquet`, or the folder `<name>` as jobs publish it."""
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 

@@ -35,24 +35,32 @@ def _still_leading(leaders: DataFrame) -> DataFrame:
 
 
 def _merge(arrivals: DataFrame, earlier: Sequence[Folder], change: Folder) -> None:
-    """Let the arrivals compete with the leaders of their stars, and write who won and who is out."""
+    """Let the arrivals compete with the leaders of their stars, and write who won and who is out.
+
+    The contest reads two columns of the table so far. Whole rows are read only if one is displaced.
+    """
     spark = arrivals.sparkSession
+    leaders = _read_changes(spark, earlier, "leaders")
+    entries = arrivals.selectExpr(KOI.key, f"{ROW} AS challenger").unionByName(
+        leaders.selectExpr(KOI.key, f"{ROW} AS holder"), allowMissingColumns=True
+    )
+    contests = entries.groupBy(KOI.key).agg(F.min("challenger").alias("challenger"), F.min("holder").alias("holder"))
+    won = materialize(contests.where("holder IS NULL OR challenger < holder"))
+
     violation = rule_violation(arrivals, KOI, KOI.resolve(arrivals.columns))
-    contenders = arrivals.withColumns({REASON: violation, "is_new": F.lit(True)})
-    if earlier:
-        stars = arrivals.select(F.col(KOI.key).alias("star")).distinct()
-        rivals = _read_changes(spark, earlier, "leaders").join(stars, F.col(KOI.key).eqNullSafe(F.col("star")), "semi")
-        contenders = contenders.unionByName(_still_leading(rivals).withColumn("is_new", F.lit(False)))
-    judged = materialize(mark_first(contenders, F.col(KOI.key), ROW))
-
-    is_new, is_first, is_valid = F.col("is_new"), F.col("is_first"), F.col(REASON).isNull()
-    # An invalid leader went to quarantine when it arrived, and does not go again when displaced.
-    ousted = judged.where(F.when(is_new, ~is_first | ~is_valid).otherwise(~is_first & is_valid))
-    ousted = ousted.withColumn(REASON, F.when(is_first, F.col(REASON)).otherwise(DUPLICATE))
+    judged = arrivals.join(won.selectExpr(f"challenger AS {ROW}", "true AS leads"), ROW, "left")
+    judged = materialize(judged.withColumn(REASON, F.when(F.col("leads"), violation).otherwise(DUPLICATE)))
+    ousted = judged.where(F.col(REASON).isNotNull()).drop("leads")
+
+    beaten = won.selectExpr(f"holder AS {ROW}").dropna()
+    if not beaten.isEmpty():
+        # An invalid leader went to quarantine when it arrived, and does not go again.
+        displaced = leaders.where(F.col(REASON).isNull()).join(beaten, ROW, "semi")
+        ousted = ousted.unionByName(displaced.withColumn(REASON, F.lit(DUPLICATE)))
     together(
         spark,
-        lambda: change.write_table("leaders", judged.where(is_new & is_first).drop("is_new", "is_first")),
-        lambda: change.write_table("quarantine", ousted.drop("is_new", "is_first")),
+        lambda: change.write_table("leaders", judged.where("leads").drop("leads")),
+        lambda: change.write_table("quarantine", ousted),
     )
 
 

@@ -7,6 +7,8 @@ import pytest
 
 from starsieve.session import build_session
 from starsieve.sources.folders import Folder
+from tests.helpers import read_arrow, write_tables
+from tests.skew import FIXED_TABLES, GROWING_TABLES, made_skewed
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,10 @@ def odd(data_root, small) -> str:
 @pytest.fixture
 def out(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def skewed(small, tmp_path_factory) -> str:
+    tables = {name: read_arrow(small, name) for name in FIXED_TABLES}
+    tables |= {name: made_skewed(read_arrow(small, name)) for name in GROWING_TABLES}
+    return write_tables(tmp_path_factory.mktemp("skewed"), **tables)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from starsieve.plans.reference_sql import reference_sql
+from starsieve.plans.expected_sql import expected_sql
 
 
 def read_arrow(data_dir: str | Path, name: str) -> pa.Table:
@@ -36,13 +36,17 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        return pa.table(connection.sql(reference_sql()[name]))
+        return pa.table(connection.sql(expected_sql()[name]))
 
 
 def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def finite(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.where(np.isfinite(frame))
 

@@ -11,7 +11,7 @@ from starsieve.domain.features import FEATURES, feature_columns
 from starsieve.functions.arrow import from_matrix
 from starsieve.models.isolation import with_anomaly_score
 from starsieve.models.saved import SavedModels
-from starsieve.plans.reference_sql import reference_sql
+from starsieve.plans.expected_sql import expected_sql
 from starsieve.plans.scoring.saved_models import evaluate_unseen_rows, validate_saved_models
 from starsieve.plans.scoring.uploads import flag_suspicious_planets, score_uploads
 from starsieve.sources.tables import read_uploads
@@ -27,7 +27,7 @@ def sql_over(name: str, **tables) -> pd.DataFrame:
     with duckdb.connect() as connection:
         for table, rows in tables.items():
             connection.register(table, rows)
-        return connection.sql(reference_sql()[name]).df()
+        return connection.sql(expected_sql()[name]).df()
 
 
 def test_predictions_are_published_with_a_summary(spark, tiny, out):
