@@ -23,5 +23,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 
 
 def lists_by_row(owners: np.ndarray, values: pa.Array, rows: int) -> pa.Array:
-    """One list per row, from values that are sorted by the row that owns them."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
+    """One list per row, of the values that it owns, in their order."""
+    order = np.argsort(owners, kind="stable")
+    starts = np.searchsorted(owners[order], np.arange(rows + 1))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), values.take(order))

@@ -101,3 +101,8 @@ def percentage(part: Column, whole: Column) -> Column:
 def flag(condition: Column) -> Column:
     """1 where `condition` holds, and 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def chance(*keys: Column | str) -> Column:
+    """A uniform draw from [0, 1) that depends on the keys alone, so that a retried task repeats it."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53

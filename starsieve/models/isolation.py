@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.features import SEED
 from starsieve.functions.arrow import to_matrix
+from starsieve.functions.numbers import chance
 from starsieve.models.forest import NODE_SCHEMA, Forest
 
 TREES = 100
@@ -49,15 +50,12 @@ def with_anomaly_score(df: DataFrame, row_id: str, seed: int = SEED) -> DataFram
         return df.withColumn("anomaly_score", F.lit(0.5))
     tree_rows = min(rows, ROWS_PER_TREE)
 
-    def chance(*keys: str):
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id, *keys), 11) / 2.0**53
-
     # Rows are thinned to a pool of bounded size before each tree draws its own from it.
     pool_rows = min(rows, TREES * tree_rows)
     samples = (
-        df.where(chance() < pool_rows / rows)
+        df.where(chance(F.lit(seed), row_id) < pool_rows / rows)
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-        .where(chance("tree") < tree_rows / pool_rows)
+        .where(chance(F.lit(seed), row_id, "tree") < tree_rows / pool_rows)
         .select("tree", "vector")
     )
     max_depth = math.ceil(math.log2(tree_rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import FEATURES, LABEL, SEED, SOURCE
 from starsieve.functions.numbers import filled_vector
 from starsieve.jobs import job
-from starsieve.operators.neighbours import NeighbourSearch
+from starsieve.operators.neighbours.search import NeighbourSearch
 from starsieve.operators.oversampling import NEIGHBOURS, border_zones, draw_by_imbalance, draw_to_parity, interpolated
 from starsieve.operators.quantiles import exact_medians
 from starsieve.operators.splits import class_counts
