@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.bounded import broadcast_if_small
+from starsieve.operators.bounded import broadcast_if_small, local_table
 
-SALTS = 1_024
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 500
+MAX_SALTS = 4_096
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,14 +23,25 @@ def _left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Add the columns of `lookup`, which has one row per key, spreading each key over many tasks.
+    """Add the columns of `lookup`, which has one row per key, spreading the hot keys over many tasks.
 
-    A lookup row is copied only to the salts that occur with its key, so the copies never
-    outnumber `rows`, and no list of hot keys is needed.
+    A counting pass finds the hottest keys. Each gets salts in proportion to its rows, and its
+    lookup row is copied to all of them. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
-    copies = _left_join(salted.select(*keys, "_salt").distinct(), lookup, keys)
-    return _left_join(salted, copies, [*keys, "_salt"]).drop("_salt")
+    digest = F.xxhash64(*keys)
+    sizes = rows.groupBy(digest.alias("_digest")).count().where(F.col("count") > ROWS_PER_SALT)
+    hottest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return _left_join(rows, lookup, keys)
+    salts = [(key, min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS)) for key, count in hottest]
+    salt_counts = F.broadcast(local_table(rows.sparkSession, salts, "_digest bigint, _salts int"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(salt_counts, digest == F.col("_digest"), "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    one_salt, every_salt = F.pmod(F.hash(row_id), "_salts"), F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _left_join(salted(rows, one_salt), salted(lookup, every_salt), [*keys, "_salt"]).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:

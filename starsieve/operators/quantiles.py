@@ -71,7 +71,11 @@ def _interpolate(below: float, above: float, share: float) -> float:
     return below if below == above else below * (1 - share) + above * share
 
 
+def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles of each column's finite values; zeros for a column without any."""
+    quantiles = group_quantiles(melt_numbers(df, columns), ["column_no"], levels)
+    return {name: quantiles.get((no,), [0.0] * len(levels)) for no, name in enumerate(columns)}
+
+
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The median of each column's finite values; 0 for a column without any."""
-    medians = group_quantiles(melt_numbers(df, columns), ["column_no"], [0.5])
-    return {name: medians.get((no,), [0.0])[0] for no, name in enumerate(columns)}
+    return {name: median for name, (median,) in column_quantiles(df, columns, [0.5]).items()}

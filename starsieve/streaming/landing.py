@@ -1,8 +1,8 @@
 """Reading a table as its files land, and running a stream over them.
 
 Every streaming job works off the files that have landed since its last run into the same
-`out_dir`, and then stops. Progress and state live in `out_dir`, so a scheduler can start it as
-often as it likes, and a run that was killed resumes where it stopped.
+`out_dir`, and then stops unless it is told to `follow`. Progress and state live in `out_dir`, so
+it can be started as often as wanted, and a run that was killed resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from starsieve.sources.folders import Folder
 from starsieve.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
+FOLLOW_INTERVAL = "5 seconds"
 
 
 def read_landing(
@@ -28,9 +29,10 @@ def read_landing(
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
-    """Process everything that has landed, keeping the stream's progress in the job's folder."""
-    query = writer.option("checkpointLocation", (folder / "progress").path).trigger(availableNow=True).start()
+def catch_up(writer: DataStreamWriter, folder: Folder, follow: bool) -> None:
+    """Process everything that has landed, and with `follow` all that lands until the query is stopped."""
+    writer = writer.trigger(processingTime=FOLLOW_INTERVAL) if follow else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", (folder / "progress").path).start()
     try:
         query.awaitTermination()
     finally:

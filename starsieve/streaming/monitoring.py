@@ -31,7 +31,7 @@ def _arriving_scores(spark: SparkSession, data_dir: str, files_per_batch: int, l
     return valid_scores(log, labelled).select(SCORE, MODEL, LABEL, PROBABILITY, "scored_at").dropDuplicates([SCORE])
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
+def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder, follow: bool) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the job's `table`, and return that table.
 
     The rows hold totals, not increments, so a batch that is replayed after a crash does no harm.
@@ -49,13 +49,17 @@ def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder) -> Da
         with folder.publishing("table") as version:
             version.write_table("rows", merged)
 
-    catch_up(figures.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    catch_up(figures.writeStream.outputMode("update").foreachBatch(upsert), folder, follow)
     return current(folder.spark)
 
 
 @job
 def stream_prediction_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep running totals of each model's planet and non-planet predictions."""
     is_planet = prediction(F.col(PROBABILITY))
@@ -70,12 +74,16 @@ def stream_prediction_stats(
             F.max("scored_at").alias("last_scored_at"),
         )
     )
-    return _keep_current(totals, [MODEL], output_folder(spark, out_dir) / "streams/prediction_stats")
+    return _keep_current(totals, [MODEL], output_folder(spark, out_dir) / "streams/prediction_stats", follow)
 
 
 @job
 def stream_monitor_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Track each model's daily error rates, and alert on low precision or many false positives."""
     probability, label = F.col(PROBABILITY), F.col(LABEL)
@@ -103,4 +111,4 @@ def stream_monitor_alerts(
         "false_positive_alert": F.col("false_positive_rate") > MAX_FALSE_POSITIVE_RATE,
     }
     days = days.withColumns({name: F.coalesce(raised, F.lit(False)) for name, raised in alerts.items()})
-    return _keep_current(days, [MODEL, "score_date"], output_folder(spark, out_dir) / "streams/monitor_alerts")
+    return _keep_current(days, [MODEL, "score_date"], output_folder(spark, out_dir) / "streams/monitor_alerts", follow)

@@ -2,7 +2,7 @@
 
 The table is never rewritten. Each batch publishes one `change`: the rows that took the lead for
 their star, valid or not, and the rows that it sent to quarantine. A star is represented by the
-leader with the smallest row number.
+leader with the smallest row number. All changes together are the table, so none may be expired.
 """
 
 from __future__ import annotations
@@ -77,7 +77,11 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 @job
 def stream_sanitize_koi(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Merge newly landed koi rows into the sanitized table, and return that table's checked columns.
 
@@ -96,6 +100,6 @@ def stream_sanitize_koi(
         changes.insert(0, change)
 
     landing = read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch)
-    catch_up(landing.writeStream.foreachBatch(merge_batch), folder)
+    catch_up(landing.writeStream.foreachBatch(merge_batch), folder, follow)
     kept = _still_leading(_read_changes(spark, changes, "leaders")).where(F.col(REASON).isNull())
     return kept.selectExpr(ROW, KOI.key, KOI.disposition, *(f"nanvl({name}, NULL) AS {name}" for name in KOI.ranges))

@@ -30,7 +30,11 @@ PLAUSIBLE_RANGES = {
 
 @job
 def stream_score_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Blank implausible values in newly landed uploads, score them, and append each request once.
 
@@ -49,5 +53,5 @@ def stream_score_uploads(
 
     folder = output_folder(spark, out_dir) / "streams/scored_uploads"
     table = (folder / "predictions").path
-    catch_up(predictions.writeStream.format("parquet").option("path", table), folder)
+    catch_up(predictions.writeStream.format("parquet").option("path", table), folder, follow)
     return spark.read.schema(predictions.schema).parquet(table)

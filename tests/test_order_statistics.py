@@ -67,3 +67,14 @@ def test_lookups_keep_every_row_of_a_hot_or_null_key(spark, join):
     names = {-1: "hot", None: "null", 2: "cold", 7: "unused"}
     joined = join(rows, local_table(spark, names.items(), "key bigint, name string"), ["key"], "id")
     assert_same_rows(joined, [(row.id, row.key, names.get(row.key)) for row in rows.collect()])
+
+
+def test_a_hot_key_is_spread_over_the_tasks(spark):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = shuffling.range(300_000).selectExpr("id", "if(id % 3 = 0, 1, id) AS key")
+    joined = salted_join(rows, shuffling.range(300_000).selectExpr("id AS key", "-id AS value"), ["key"], "id")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") == -F.col("key"))).collect()
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 300_000 and max(sizes) < 1.5 * 300_000 / 8

@@ -1,5 +1,7 @@
 """Streams end up with the batch result, whatever the batching, the order of arrival or the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -55,3 +57,22 @@ def test_a_stream_survives_batches_late_rows_and_a_crash(spark, tiny, landing, o
 def test_a_stream_without_files_is_empty(spark, landing, stream, table):
     (landing / f"{table}.parquet").mkdir()
     assert stream(spark, str(landing)).isEmpty()
+
+
+def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tiny, landing, out):
+    folder = landing / "prediction_log.parquet"
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_prediction_stats, spark, str(landing), out.path, follow=True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            pq.write_table(read_arrow(tiny, "prediction_log"), folder / "_landing")
+            (folder / "_landing").rename(folder / "late.parquet")
+            deadline = time.monotonic() + 120
+            while time.monotonic() < deadline and not any(batch.numInputRows for batch in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), tiny, "stream_prediction_stats")
