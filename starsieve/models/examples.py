@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL
 from starsieve.functions.arrow import to_matrix
+from starsieve.operators.bounded import for_sketching
 from starsieve.sources.folders import Folder
 
 # Partial sums are collected unmerged while all tasks together send at most this many numbers.
@@ -61,7 +62,8 @@ class Examples:
         """Per feature the distinct quantiles that a tree may split at, ascending."""
         levels = ", ".join(f"{step / bins}d" for step in range(1, bins))
         sketches = (
-            self.rows.select(F.posexplode("vector").alias("feature_no", "value"))
+            for_sketching(self.rows)
+            .select(F.posexplode("vector").alias("feature_no", "value"))
             .groupBy("feature_no")
             .agg(F.expr(f"percentile_approx(value, array({levels}), {CUT_SKETCH_ACCURACY})"))
         )

@@ -14,6 +14,7 @@ MAX_SUMMARY_ROWS = 100_000
 # Together these keep a broadcast table under 64 MiB.
 MAX_BROADCAST_ROWS = 65_536
 MAX_BROADCAST_ROW_BYTES = 1_024
+MAX_SKETCHING_TASKS = 8_192
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
@@ -50,3 +51,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame | None:
 def with_overall(summary: DataFrame, **figures: Column) -> DataFrame:
     """Add aggregates over all rows of a summary, which has one row per source or model."""
     return summary.withColumns({name: figure.over(Window.partitionBy()) for name, figure in figures.items()})
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Bound the tasks that build sketches, since one task per group has to merge all of theirs."""
+    return df.coalesce(MAX_SKETCHING_TASKS)

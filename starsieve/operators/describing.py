@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from starsieve.functions.markup import WHITE_SPACE
 from starsieve.functions.numbers import is_numeric, is_text, is_time, present_sql, quoted
-from starsieve.operators.bounded import freeze_summary, local_table
+from starsieve.operators.bounded import for_sketching, freeze_summary, local_table
 from starsieve.operators.melting import melt, melt_numbers, with_column_names
 from starsieve.operators.quality import count_gaps, distinct_counts, value_counts
 from starsieve.operators.quantiles import group_quantiles
@@ -87,7 +87,7 @@ def sketch_columns(df: DataFrame) -> DataFrame:
     """One row per column: exact presence, sketched distinct values and quartiles. Only sketches are shuffled."""
     digests = (f"if({present_sql(field)} IS NULL, NULL, xxhash64({quoted(field.name)}))" for field in df.schema)
     counts = (
-        melt(df, digests, "bigint")
+        melt(for_sketching(df), digests, "bigint")
         .where("value IS NOT NULL")
         .groupBy("column_no")
         .agg(
@@ -99,7 +99,7 @@ def sketch_columns(df: DataFrame) -> DataFrame:
     numeric = [field.name for field in df.schema if is_numeric(field)]
     sketch = F.percentile_approx("value", list(QUARTILES.values()), QUARTILE_SKETCH_ACCURACY)
     quartiles = (
-        melt_numbers(df, numeric)
+        melt_numbers(for_sketching(df), numeric)
         .groupBy("column_no")
         .agg(*(sketch[no].alias(name) for no, name in enumerate(QUARTILES)))
         .transform(with_column_names, numeric)

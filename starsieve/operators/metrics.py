@@ -7,16 +7,18 @@ together and nothing is binned, as it would be by MLlib's evaluator.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsieve.domain.features import LABEL, PROBABILITY
 from starsieve.functions.confidence import DECISION_THRESHOLD
-from starsieve.operators.bounded import collect_bounded
+from starsieve.functions.numbers import array_of
+from starsieve.operators.bounded import collect_bounded, for_sketching
 from starsieve.operators.cumulative import running_totals
 
 COUNTS = ("tn", "fp", "fn", "tp")
@@ -136,7 +138,22 @@ def best_model_gap(metrics: DataFrame, quality: str) -> DataFrame:
     )
 
 
-def approximate_areas(scores: DataFrame, keys: Sequence[str], quantiles: int = SCORE_QUANTILES) -> DataFrame:
+def _score_cell(scores: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that rises with the score: odd on a quantile of some group's positives, even between two."""
+    levels = array_of(f"{step / SCORE_QUANTILES}d" for step in range(SCORE_QUANTILES + 1))
+    positives = for_sketching(scores.where(F.col(LABEL) == 1))
+    sketches = positives.groupBy(*keys).agg(
+        F.percentile_approx(PROBABILITY, levels, SCORE_SKETCH_ACCURACY).alias("cuts")
+    )
+    cuts = np.unique([group.cuts for group in collect_bounded(sketches, "groups of scores", MAX_SKETCHED_GROUPS)])
+
+    def locate(probabilities):
+        return pa.array(sum(np.searchsorted(cuts, probabilities.to_numpy(), side) for side in ("left", "right")))
+
+    return F.arrow_udf(locate, T.LongType())(PROBABILITY)
+
+
+def approximate_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact class counts and approximate areas per group, without shuffling the scores.
 
     Scores are pooled into cells: one for each sketched quantile of the positives, which keeps
@@ -144,16 +161,8 @@ def approximate_areas(scores: DataFrame, keys: Sequence[str], quantiles: int = S
     in 3,000 of the positives however the scores cluster. That bounds the error by 0.0002 for
     ROC-AUC and 0.004 for average precision.
     """
-    levels = F.expr(f"array({', '.join(f'{step / quantiles}d' for step in range(quantiles + 1))})")
-    sketches = scores.where(F.col(LABEL) == 1).groupBy(*keys)
-    sketches = sketches.agg(F.percentile_approx(PROBABILITY, levels, SCORE_SKETCH_ACCURACY).alias("cuts"))
-    cuts = {cut + 0.0 for group in collect_bounded(sketches, "score groups", MAX_SKETCHED_GROUPS) for cut in group.cuts}
-    edges = {-math.inf, DECISION_THRESHOLD, math.inf} | cuts | {math.nextafter(cut, math.inf) for cut in cuts}
-    # Adding zero turns -0.0 into 0.0, which the binary search would tell apart.
-    scores = scores.withColumn(PROBABILITY, F.col(PROBABILITY) + 0.0)
     cells = (
-        Bucketizer(splits=sorted(edges), inputCol=PROBABILITY, outputCol="cell")
-        .transform(scores)
+        scores.withColumn("cell", _score_cell(scores, keys))
         .groupBy(*keys, "cell")
         .agg(
             F.count_if(F.col(LABEL) == 1).alias("positives"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.numbers import array_of, double_sql
-from starsieve.operators.bounded import collect_bounded, local_table
+from starsieve.operators.bounded import collect_bounded, for_sketching, local_table
 from starsieve.operators.cumulative import running_totals
 from starsieve.operators.melting import melt_numbers
 
@@ -35,7 +35,7 @@ def _brackets(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -
     """Per group its size, and for each level in turn a value below and a value above the quantile."""
     probes = [min(max(level + side * margin, 0), 1) for margin in MARGINS for level in levels for side in (-1, 1)]
     sketch = F.percentile_approx("value", array_of(map(double_sql, probes)), SKETCH_ACCURACY)
-    sketches = collect_bounded(values.groupBy(*keys).agg(F.count("*"), sketch), "groups to take quantiles of")
+    sketches = collect_bounded(for_sketching(values).groupBy(*keys).agg(F.count("*"), sketch), "groups of values")
     edges = 2 * len(levels)
     return {tuple(group): (count, probed[_margin_no(count) * edges :][:edges]) for *group, count, probed in sketches}
 

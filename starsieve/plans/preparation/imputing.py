@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import FEATURES
 from starsieve.functions.numbers import double_sql
 from starsieve.jobs import job
-from starsieve.operators.bounded import local_table
+from starsieve.operators.bounded import for_sketching, local_table
 from starsieve.operators.imputation import FamilyImputer, NeighbourImputer
 from starsieve.operators.melting import melt_with_gaps
 from starsieve.operators.preprocessing import Preprocessor
@@ -60,7 +60,7 @@ def impute_median_approx(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     signals = read_signals(spark, data_dir)
     sketched = (
-        melt_with_gaps(signals, FEATURES)
+        melt_with_gaps(for_sketching(signals), FEATURES)
         .groupBy("column_no")
         .agg(
             F.count("value"),
