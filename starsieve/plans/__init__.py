@@ -1,6 +1,6 @@
 """Batch jobs.
 
 A job is a function of `(spark, data_dir)` that returns a DataFrame. Jobs that also write take
-`out_dir`; without one they write to a new folder under `spark.checkpoint.dir`. The `.sql` file
+`out_dir`; without one they write to a new folder under `spark.checkpoint.dir`. A `.sql` file
 beside a job states the same result in plain DuckDB SQL, and the tests hold the job to it.
 """
