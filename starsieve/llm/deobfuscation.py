@@ -92,7 +92,8 @@ def lattice(span: str) -> Iterator[dict[str, float]]:
     runs = ["".join(run) for _, run in itertools.groupby(span)]
     for place, run in enumerate(runs):
         sign, readings = run[0], {}
-        for letter in LEETSPEAK.get(sign, sign if sign.isalpha() else ""):
+        is_exclamation = sign == "!" and place == len(runs) - 1
+        for letter in sign if sign.isalpha() else "" if is_exclamation else LEETSPEAK.get(sign, ""):
             for length in range(1, min(len(run), 2) + 1):
                 readings[letter * length] = LEET_COST * (letter != sign) + REPEAT_COST * (length < len(run))
         if run in SPACERS and 0 < place < len(runs) - 1:
