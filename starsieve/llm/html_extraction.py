@@ -2,8 +2,8 @@
 
 Every word of a page scores positive and every tag negative, and one linear scan finds the
 contiguous region with the best total. The weights come from labelled pages: a word counts for the
-chance that words of its zone are content, and a tag costs in proportion to the chance that it lies
-outside the content. So paragraph tags are nearly free and the words of a menu nearly worthless.
+chance that words of its element and zone are content, and a tag costs in proportion to the chance
+that it lies outside the content. So paragraph tags are nearly free and menu words nearly worthless.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ PRIOR_CHANCES, PRIOR_FURNITURE_CHANCE, PRIOR_SIGHTINGS = {PLAIN: 0.8, LINK: 0.3}
 
 @dataclass(frozen=True)
 class ContentWeights:
-    """Per (tag, zone), with no tag for words: how often it was inside the content, and seen at all."""
+    """Per feature of a token: how often it was inside the content, and seen at all."""
 
     sightings: dict[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def score(self, token: Token) -> float:
-        inside, seen = self.sightings.get((token.tag, token.zone), (0, 0))
+        inside, seen = self.sightings.get(token.feature, (0, 0))
         prior = PRIOR_CHANCES.get(token.zone, PRIOR_FURNITURE_CHANCE)
         chance = (inside + prior * PRIOR_SIGHTINGS) / (seen + PRIOR_SIGHTINGS)
         return TAG_COST * (chance - 1) if token.tag else chance * len(token.text.split())
@@ -83,18 +83,25 @@ def _content_places(tokens: Sequence[Token], main_text: str | None) -> list[int]
     return places
 
 
+def _labelled(tokens: Sequence[Token], places: Sequence[int]) -> Iterator[tuple[Token, bool]]:
+    """Each token, and whether it is inside: text at one of `places`, or a tag between or directly around them."""
+    if not places:
+        return
+    first, last, content = places[0], places[-1], set(places)
+    around = {(first - 1, tokens[first].element), (last + 1, f"/{tokens[last].element}")}
+    for place, token in enumerate(tokens):
+        yield token, first < place < last or (place, token.tag) in around if token.tag else place in content
+
+
 def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         inside, seen = Counter(), Counter()
         for page, main_text in zip(*map(strings, batch.columns)):
             tokens = tokens_of(page)
-            places = _content_places(tokens, main_text)
-            content = set(places)
-            for place, token in enumerate(tokens if places else ()):
+            for token, is_inside in _labelled(tokens, _content_places(tokens, main_text)):
                 amount = 1 if token.tag else len(token.text.split())
-                is_inside = places[0] < place < places[-1] if token.tag else place in content
-                seen[token.tag, token.zone] += amount
-                inside[token.tag, token.zone] += amount * is_inside
+                seen[token.feature] += amount
+                inside[token.feature] += amount * is_inside
         if seen:
             rows = [(*feature, inside[feature], count) for feature, count in seen.items()]
             yield pa.record_batch(list(map(pa.array, zip(*rows))), ["tag", "zone", "inside", "seen"])

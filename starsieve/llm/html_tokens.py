@@ -11,8 +11,8 @@ PLAIN, LINK = "plain", "link"
 
 # Elements that start a new block of text, that have no content, and that end at the next of their kind.
 BLOCKS = frozenset(
-    "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SELF_ENDING = frozenset("a dd dt li option td th tr".split())
@@ -37,13 +37,21 @@ MARKUP = re.compile(
 
 
 class Token(NamedTuple):
-    """A `tag` such as "p" or "/p", or else decoded `text`. The `zone` is plain, link or a kind of furniture."""
+    """A `tag` such as "p" or "/p", or else decoded `text` directly inside `element`.
+
+    The `zone` is plain, link or a kind of furniture.
+    """
 
     tag: str
     text: str
+    element: str
     zone: str
     in_landmark: bool
 
+    @property
+    def feature(self) -> tuple[str, str]:
+        return self.tag or f"#{self.element}", self.zone
+
     @property
     def is_furniture(self) -> bool:
         return self.zone not in (PLAIN, LINK)
@@ -61,15 +69,15 @@ class OpenElements:
         self._counts = Counter()
 
     @property
-    def surroundings(self) -> tuple[str, bool]:
-        return self._stack[-1][1:]
+    def surroundings(self) -> tuple[str, str, bool]:
+        return self._stack[-1]
 
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCKS and name != "br":
             self.close("p")
         if name in SELF_ENDING and self._stack[-1][0] == name:
             self.close(name)
-        zone, in_landmark = self.surroundings
+        _, zone, in_landmark = self.surroundings
         self._stack.append((name, _zone_of(name, attributes, zone), in_landmark or name in LANDMARKS))
         self._counts[name] += 1
 
