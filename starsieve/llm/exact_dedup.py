@@ -105,7 +105,7 @@ def _suspects(batch_buckets: DataFrame, snapshots: Sequence[Snapshot]) -> DataFr
     found = [batch_buckets.join(keys.table.where("count > 1"), "key", "left_semi")]
     for snapshot in snapshots:
         hits = KeyTable.of(snapshot.screen(keys)).listed(snapshot.buckets, F.col("key"))
-        found += [hits, batch_buckets.join(hits.select("key").distinct(), "key", "left_semi")]
+        found += [hits, batch_buckets.join(stage_table(hits.select("key").distinct()), "key", "left_semi")]
     return reduce(DataFrame.unionByName, found).select("doc_id")
 
 
