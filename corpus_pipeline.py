@@ -16,7 +16,7 @@ from starsieve.llm.near_dedup import drop_near_duplicates
 from starsieve.llm.packing import cut_into_pieces, pack_pieces
 from starsieve.llm.queries import fit_on_training_labels, read_documents
 from starsieve.llm.toxicity import drop_toxic
-from starsieve.sources.folders import stage_table
+from starsieve.sources.folders import scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared folder as Parquet and read again, and removed once the next is written.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark)
+        docs = folder.write_table(name, stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

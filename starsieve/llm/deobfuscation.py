@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import balanced, strings
 from starsieve.llm.rows import text_of
+from starsieve.sources.folders import stage_table
 
 # The letters that each sign is used for in leetspeak.
 LEETSPEAK = {
@@ -36,6 +37,7 @@ LEET_COST, REPEAT_COST, SPACER_COST = 2.0, 5.0, 0.5
 RARE_DOUBLING = 0.002
 
 MAX_TRIGRAMS = 500_000
+CUT_ERROR = 1e-4
 CODE_POINT_BITS = 21
 BATCH_BYTES = 2 << 20
 REMEMBERED = 1 << 16
@@ -56,8 +58,12 @@ def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int =
         return "".join(chr(code >> CODE_POINT_BITS * place & (1 << CODE_POINT_BITS) - 1) for place in (2, 1, 0))
 
     partial = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "code long, count long")
-    totals = partial.groupBy("code").agg(F.sum("count").alias("count"))
-    return {spelled(code): total for code, total in totals.orderBy(F.desc("count"), "code").take(max_trigrams)}
+    totals = stage_table(partial.groupBy("code").agg(F.sum("count").alias("count")))
+    # A sketch of the counts finds the cut first, or every task would send its own `max_trigrams` best.
+    share = 1 - max_trigrams / max(totals.count(), 1) - 2 * CUT_ERROR
+    (least,) = totals.approxQuantile("count", [share], CUT_ERROR) if share > 0 else [0]
+    frequent = totals.where(F.col("count") >= least).orderBy(F.desc("count"), "code").take(max_trigrams)
+    return {spelled(code): total for code, total in frequent}
 
 
 class CharacterModel:
@@ -93,7 +99,8 @@ def lattice(span: str) -> Iterator[dict[str, float]]:
     for place, run in enumerate(runs):
         sign, readings = run[0], {}
         is_exclamation = sign == "!" and place == len(runs) - 1
-        for letter in sign if sign.isalpha() else "" if is_exclamation else LEETSPEAK.get(sign, ""):
+        letters = sign if sign.isalpha() else LEETSPEAK.get(sign, "")
+        for letter in "" if is_exclamation else letters:
             for length in range(1, min(len(run), 2) + 1):
                 readings[letter * length] = LEET_COST * (letter != sign) + REPEAT_COST * (length < len(run))
         if run in SPACERS and 0 < place < len(runs) - 1:

@@ -114,11 +114,11 @@ def fit_content_weights(
 
     A page is labelled by its main text in `label_col`. Where that is missing, its own <article> or
     <main> element serves as the label, and a page with neither teaches nothing. Landmarks are no
-    input of a score, so the weights carry over to pages without them.
+    input of a score, so the weights carry over to pages without them. Copies of a page count once.
     """
     label = F.col(label_col) if label_col else F.lit(None).cast("string")
     is_chosen = F.pmod(F.xxhash64(html_col), F.lit(max(pages.count(), 1))) < max_pages
-    sample = pages.where(is_chosen).select(text_of(html_col).alias("html"), label.alias("main_text"))
+    sample = pages.where(is_chosen).select(text_of(html_col).alias("html"), label.alias("main_text")).distinct()
     partial = sample.mapInArrow(_count_sightings, "tag string, zone string, inside long, seen long")
     totals = partial.groupBy("tag", "zone").agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
     commonest = totals.orderBy(F.desc("seen"), "tag", "zone").take(MAX_WEIGHTS)

@@ -122,4 +122,4 @@ def tokens_of(page: str) -> list[Token]:
 
 def _decoded(text: str) -> str:
     # Python refuses to parse thousands of digits, and such a number is no character anyway.
-    return html.unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text

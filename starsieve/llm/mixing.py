@@ -18,7 +18,6 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starsieve.llm.rows import KeyTable, row_key
 from starsieve.operators.bounded import collect_bounded, local_table
@@ -85,9 +84,10 @@ def schedule_sources(
     in its source and takes the time of the block that it starts in, so the training order is by
     `time` and `start`. The mix ends when a source would run out; later documents are not `selected`.
 
-    A null source is a source. One without weight has no times and is not selected, and weights for
-    absent sources are ignored. A size counts as at least 1, also for null and empty texts, and a
-    long text spans many blocks. Repeated rows are scheduled one after the other; ids may be null.
+    A null source is a source. One whose share is below 1 / MAX_PERIOD has no times and is not
+    selected, and weights for absent sources are ignored. A size counts as at least 1, also for null
+    and empty texts, and a long text spans many blocks. Repeated rows are scheduled one after the
+    other, and ids may be null. More than MAX_SOURCES sources are an error.
     """
     columns = _scheduled(docs, weights, size, block_size, seed, id_col, text_col, source_col)
     return columns.select(F.col("row.id").alias("doc_id"), *columns.columns[1:])
@@ -134,8 +134,8 @@ def _scheduled(
     runs_out = (supply[no] // slots[no] * period + at for no, turn, at, *_ in steps if turn == supply[no] % slots[no])
     end = min(runs_out, default=0)
 
-    source_schema = T.StructType([rows.schema["source"], *T.StructType.fromDDL("source_no long, slots long")])
-    sources = local_table(spark, zip(blocks, range(len(slots)), slots), source_schema).withColumnRenamed("source", "name")
+    source_schema = f"name {rows.schema['source'].dataType.simpleString()}, source_no long, slots long"
+    sources = local_table(spark, zip(blocks, range(len(slots)), slots), source_schema)
     numbered = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     summed = running_totals(numbered, ["source_no"], [F.xxhash64("row", F.lit(seed)), "row"], ["size"])
     in_blocks = summed.withColumn("start", F.expr("running_size - size")).withColumn(

@@ -57,7 +57,8 @@ def test_every_window_lies_in_one_stretch_whose_key_depends_on_the_window_alone(
 def test_removal_equals_brute_force(spark, length, shard_bytes):
     """The small shards overflow with the shared passages, whose keys then have to be cut again."""
     words = random.Random(4)
-    original, passage, twice = prose(words, 600), prose(words, 400).replace("ä", "a").replace("ó", "o"), prose(words, 70)
+    original, passage, twice = prose(words, 600), prose(words, 400), prose(words, 70)
+    passage = passage.encode("ascii", "replace").decode()
     texts = [original, original, *(edited(words, original, edits) for edits in (1, 3, 10, 60))]
     for no, size in enumerate((length - 1, length, length + 1, length - 8)):
         part = passage[no * 500 :][:size]

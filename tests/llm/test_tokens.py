@@ -13,7 +13,7 @@ from starsieve.llm.tokens import Encoder, Vocabulary, count_tokens, split_safely
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import prose
 
-FRAGMENTS = [*"aZé中1.,'! \n\t\r\x1c\x85\xa0  　\U0001f680", "'s", "'ll", "  ", "< >", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aZé中1.,'! \n\t\r\x1c\x85\xa0\u1680\u2003\u3000\U0001f680", "'s", "'ll", "  ", "< >", "<|endoftext|>", "the"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(max_size=20)
 
 

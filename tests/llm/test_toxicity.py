@@ -4,7 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from starsieve.llm.deobfuscation import CharacterModel, Restorer, decode, lattice
+from starsieve.llm.deobfuscation import CharacterModel, Restorer, count_trigrams, decode, lattice
 from starsieve.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, table
@@ -41,6 +41,10 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, written, resto
     assert Restorer(model.trigrams)(pa.array([written])).to_pylist() == [restored]
 
 
+def test_trigrams_are_counted_in_all_texts_and_the_most_frequent_are_kept(spark):
+    assert count_trigrams(documents(spark, ["Éa\néa", "éab x"]), max_trigrams=2) == {" éa": 3, "éa ": 2}
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l1ttl3", "g 0 0 d", "s33 y.o.u"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     characters = CharacterModel(model.trigrams)
@@ -59,7 +63,8 @@ def test_one_disguised_insult_counts_in_a_text_of_any_length(spark, model, out):
 
 def test_odd_rows(spark, model, odd_docs, odd_rows):
     assert_same_rows(score_toxicity(odd_docs, model), [(doc_id, model.leak) for doc_id, _, _ in odd_rows])
-    assert_same_rows(drop_toxic(odd_docs, fit_toxicity(odd_docs, table(spark, [(1, 0), (6, 0)], LABEL_SCHEMA))), odd_docs)
+    lenient = fit_toxicity(odd_docs, table(spark, [(1, 0), (6, 0)], LABEL_SCHEMA))
+    assert_same_rows(drop_toxic(odd_docs, lenient), odd_docs)
 
 
 def test_without_examples_nothing_is_toxic(spark, no_docs):
