@@ -12,7 +12,9 @@ TAG = r"<[^>]++>"
 
 # A measurement is three spans on one line: the value, its upper error and its lower error.
 MEASUREMENT_CLASSES = ("supersubNumber", "superscript", "subscript")
-MEASUREMENT = r"[^\n]*?".join(f'<span class="{name}">([^<]++)</span>' for name in MEASUREMENT_CLASSES)
+# The class may be quoted either way or not at all, and stand among other classes and attributes.
+SPAN = r"""<(?i:span\s(?:[^>]*\s)?class)\s*=\s*(?:["'](?:[^"'>]*\s)?)?{}(?=["'\s>])[^>]*+>([^<]++)</(?i:span)\s*>"""
+MEASUREMENT = r"[^\n]*?".join(map(SPAN.format, MEASUREMENT_CLASSES))
 
 # The entities that archives escape twice, in the order of their second decoding.
 TWICE_ESCAPED = "&plusmn; &aacute; &eacute; &iacute; &oacute; &uacute; &nbsp; &amp; &lt; &gt;".split()

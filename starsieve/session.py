@@ -38,6 +38,10 @@ SESSION_DEFAULTS = {
 _checkpoint_setup = threading.Lock()
 
 
+class AbsentTable(FileNotFoundError):
+    """An input table does not exist, as opposed to one that exists and cannot be read."""
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("starsieve").config(map=SESSION_DEFAULTS | (settings or {}))
@@ -95,3 +99,21 @@ def each_isolated[R](spark: SparkSession, job: Callable[[str], R], names: Iterab
     if names and not results:
         raise ExceptionGroup(f"all of {', '.join(names)} failed", list(outcomes.values()))
     return results
+
+
+def each_present[R](spark: SparkSession, job: Callable[[str], R], names: Iterable[str]) -> dict[str, R]:
+    """Run `job` per name, leaving out the names whose table is absent, unless all are. Any other failure is raised."""
+
+    def attempt(name: str) -> R | AbsentTable:
+        try:
+            return job(name)
+        except AbsentTable as absence:
+            log.warning("skipping %s: %s", name, absence)
+            return absence
+
+    names = list(names)
+    outcomes = dict(zip(names, in_parallel(spark, attempt, names)))
+    results = {name: outcome for name, outcome in outcomes.items() if not isinstance(outcome, AbsentTable)}
+    if not results:
+        raise AbsentTable("; ".join(map(str, outcomes.values())))
+    return results

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,7 @@ CSV_DIALECT = {
 }
 # A file with line breaks in its cells cannot be split, so its size bounds the task that reads it.
 ROWS_PER_CSV_FILE = 250_000
+RAGGED = "_ragged_record"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -49,7 +50,9 @@ def read_flat_file(spark: SparkSession, path: str, declared: Mapping[str, str] |
     """Any flat table, with the reader chosen by suffix and the rows numbered in `source_row`.
 
     In CSV and JSON, missing tokens become null. A CSV column takes its `declared` type, or else
-    the narrowest of bigint, double and string that holds all its values.
+    the narrowest of bigint, double and string that holds all its values. A short CSV record is
+    padded with nulls. An unclosed quote, text after a closing quote, or a record that is longer
+    than the header is an error, since reading on would lose rows or cells.
     """
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "parquet":
@@ -57,12 +60,44 @@ def read_flat_file(spark: SparkSession, path: str, declared: Mapping[str, str] |
     if suffix == "json":
         return _without_tokens(_numbered(spark.read.json(path, multiLine=True, mode="FAILFAST")))
     if suffix == "csv":
-        text = _without_tokens(_numbered(spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)))
+        text = _without_tokens(_numbered(_csv_cells(spark, path)))
         types = _narrowest_types(text) | dict(declared or {})
         return text.select(*(column(name).try_cast(types[name]).alias(name) for name in text.columns))
     raise ValueError(f"unsupported file format: {path} is neither .csv, .json nor .parquet")
 
 
+def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    if unclosed := _ending_inside_quotes(spark, path).first():
+        raise ValueError(f"{unclosed.file} has an unclosed quote")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+    header = reader.csv(path).schema
+    schema = T.StructType([*header, T.StructField(RAGGED, T.StringType())])
+    # Kept whole, because the reader counts a record's fields only when all of them are asked for.
+    cells = materialize(_numbered(reader.csv(path, schema, columnNameOfCorruptRecord=RAGGED)))
+    commas = F.regexp_count(F.regexp_replace(RAGGED, r'(?<![^,\n])(?:"[^"]*+")++', ""), F.lit(","))
+    if too_long := cells.where(commas >= len(header)).select(ROW).first():
+        raise ValueError(f"row {too_long[ROW]} of {path} has more fields than the header")
+    return cells.drop(RAGGED)
+
+
+def _ending_inside_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The files whose last quoted field never closes. The CSV reader would take all the rest for that field.
+
+    Doubled quotes change nothing. A quote within a field leaves the text unquoted, and one where a
+    field could start opens or closes. So only the latter, after the last of the former, decide.
+    """
+    line = F.replace("value", F.lit('""'))
+    quoting = spark.read.text(path).where(line.contains('"')).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        line.rlike('[^,]"').alias("settles"),
+        F.regexp_count(F.regexp_replace(line, r'(?s)\A.*[^,]"', ""), F.lit('"')).alias("toggles"),
+    )
+    settled = F.max(F.when(F.col("settles"), F.col("place"))).over(Window.partitionBy("file"))
+    undecided = quoting.withColumn("settled", settled).where("settled IS NULL OR place >= settled")
+    return undecided.groupBy("file").agg(F.sum("toggles").alias("toggles")).where("toggles % 2 = 1")
+
+
 def _without_tokens(df: DataFrame) -> DataFrame:
     names = [field.name for field in df.schema if is_text(field)]
     return df.withColumns({name: F.when(~column(name).isin(*MISSING_TOKENS), column(name)) for name in names})

@@ -58,6 +58,10 @@ class Folder:
         entries = files.listStatus(path) if files.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def copy_to(self, target: Folder) -> None:
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        hadoop.FileUtil.copy(*self._hadoop(), *target._hadoop(), False, self.spark._jsc.hadoopConfiguration())
+
     def write_text(self, name: str, text: str) -> None:
         files, path = (self / name)._hadoop()
         with closing(files.create(path, False)) as stream:
@@ -66,6 +70,14 @@ class Folder:
     def write_json(self, name: str, content: Any) -> None:
         self.write_text(name, json.dumps(content, indent=2, ensure_ascii=False, default=str))
 
+    def commit_json(self, name: str, content: Any) -> None:
+        """Like `write_json`, but the file appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_json(draft, content)
+        files, path = (self / name)._hadoop()
+        if files.exists(path) or not files.rename((self / draft)._hadoop()[1], path):
+            raise FileExistsError(f"{(self / name).path} was written by another run")
+
     def write_summary(self, name: str, summary: DataFrame) -> None:
         """A table with a row per model, class or source, as one JSON array."""
         self.write_json(name, [row.asDict() for row in collect_bounded(summary, f"rows in {name}")])
@@ -120,16 +132,32 @@ class Folder:
         log.info("published %s", version.path)
 
 
-def stage_table(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for a wide table of which most readers need a few columns.
+class OwnFolder(Folder):
+    """A folder with a new, unique name. This run made it, and so may remove it."""
+
+    @classmethod
+    def make(cls, parent: Folder, stem: str) -> OwnFolder:
+        folder = cls(parent.spark, (parent / f"{stem}-{uuid.uuid4().hex}").path)
+        files, path = folder._hadoop()
+        files.mkdirs(path)
+        return folder
 
-    The table gets a new folder inside the shared one, which goes away with the application.
-    """
-    scratch = Folder(df.sparkSession, f"{shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}")
+    def remove(self) -> None:
+        files, path = self._hadoop()
+        files.delete(path, True)
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder inside the shared one, which goes away with the application."""
+    scratch = OwnFolder.make(Folder(spark, shared_folder(spark)), "staged")
     files, path = scratch._hadoop()
-    files.mkdirs(path)
     files.deleteOnExit(path)
-    return scratch.write_table("rows", df)
+    return scratch
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for a wide table of which most readers need a few columns."""
+    return scratch_folder(df.sparkSession).write_table("rows", df)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsieve.domain.catalogs import Catalog
 from starsieve.domain.features import FEATURES, LABEL
-from starsieve.session import materialize
+from starsieve.session import AbsentTable, materialize
 from starsieve.sources.folders import Folder
 
 SIGNAL = "signal_id"
@@ -23,7 +23,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     places = [Folder(spark, str(data_dir)) / entry for entry in (f"{name}.parquet", name)]
     table = next(filter(Folder.exists, places), None)
     if table is None:
-        raise FileNotFoundError(f"table {name} is absent: there is no {places[0].path}")
+        raise AbsentTable(f"table {name} is absent: there is no {places[0].path}")
     return table.path
 
 

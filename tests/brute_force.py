@@ -8,8 +8,8 @@ import re
 import numpy as np
 import pandas as pd
 
-from starsieve.domain.features import ERROR_FEATURES, FEATURES
-from tests.helpers import finite, read_pandas, run_sql
+from starsieve.domain.features import ERROR_FEATURES, FEATURES, feature_columns
+from tests.helpers import copy_of, finite, read_pandas, run_sql, sql_over
 
 PLANETARY = list(FEATURES[:24])
 PLANETARY_MEASURES = PLANETARY[::3]
@@ -36,11 +36,11 @@ def feature_frame(table: pd.DataFrame, key: str) -> pd.DataFrame:
     return finite(table.drop_duplicates(key).set_index(key).reindex(columns=FEATURES)).sort_index()
 
 
-def impute(rows: pd.DataFrame, training: pd.DataFrame) -> pd.DataFrame:
+def impute(rows: pd.DataFrame, training: pd.DataFrame, axes: list[str] = PLANETARY) -> pd.DataFrame:
     filled = rows.copy()
-    for measure in PLANETARY_MEASURES:
-        donors = training.loc[training[measure].notna(), PLANETARY]
-        for row, query in rows.loc[rows[measure].isna(), PLANETARY].iterrows():
+    for measure in (name for name in axes if name not in ERROR_FEATURES):
+        donors = training.loc[training[measure].notna(), axes]
+        for row, query in rows.loc[rows[measure].isna(), axes].iterrows():
             near = nearest(query, donors, 5)
             filled.loc[row, measure] = donated_value(near, donors[measure]) if len(near) else donors[measure].mean()
     return filled.fillna(dict.fromkeys(ERROR_FEATURES, 0)).fillna(training.median()).fillna(0)
@@ -69,3 +69,15 @@ def sanitized(data_dir: str, source: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     is_kept = verdicts.pop("reject_reason").isna()
     kept = raw.assign(**verdicts)[is_kept]
     return kept if source == "koi" else kept.loc[:, kept.isna().mean() <= 0.9], raw[~is_kept]
+
+
+def catalog_features(rows: pd.DataFrame, source: str) -> pd.DataFrame:
+    supplied = {name: rows[column] for name, column in feature_columns(source).items() if column in rows}
+    return finite(pd.DataFrame(supplied).apply(pd.to_numeric, errors="coerce")).reindex(columns=FEATURES)
+
+
+def best_model_verdicts(features: pd.DataFrame, data_dir: str) -> pd.DataFrame:
+    """The saved best model's probability and verdict for each row, under the index of `features`."""
+    signals = features.reset_index(drop=True).rename_axis("signal_id").reset_index()
+    verdicts = sql_over("best_model_verdicts", signals=signals, **copy_of(data_dir, "saved_features", "saved_trees"))
+    return verdicts.set_index("signal_id").sort_index().set_axis(features.index)

@@ -7,8 +7,12 @@ import pytest
 from starsieve.domain.catalogs import KOI, TOI
 from starsieve.operators.bounded import local_table
 from starsieve.operators.cleaning import clean_catalog
+from starsieve.plans.catalogs import accounting
 from starsieve.plans.catalogs.accounting import sanitize_all_catalogs
+from starsieve.plans.catalogs.acquisition import land_catalog
 from starsieve.plans.catalogs.sanitizing import (
+    TEST,
+    TRAIN,
     catalog_quality_report,
     sanitize_k2,
     sanitize_koi,
@@ -40,8 +44,8 @@ def test_sanitizer_judges_splits_and_writes_every_row(spark, odd, out, source):
         assert abs((members == "test").sum() - 0.3 * len(members)) <= 0.5 + 1e-9
 
     version = out.latest(f"sanitized/{source}")
-    for part in ("train", "test"):
-        written, expected = by_row(version.read_table(part)), kept[split[kept.index] == part]
+    for part, path in (("train", TRAIN), ("test", TEST)):
+        written, expected = by_row(version.read_table(path)), kept[split[kept.index] == part]
         assert list(written) == list(expected)
         plain = [name for name in expected if name not in MARKED_UP]
         pd.testing.assert_frame_equal(written[plain], expected[plain], check_dtype=False)
@@ -49,6 +53,9 @@ def test_sanitizer_judges_splits_and_writes_every_row(spark, odd, out, source):
         by_row(version.read_table("rejected").drop("reject_reason")), rejected, check_dtype=False
     )
     assert DISPOSITIONS[source] in version.read_json("column_mapping.json")
+    counts = kept.groupby([split[kept.index], DISPOSITIONS[source]]).size()
+    shares = [(part, label, rows, 100 * rows / counts[part].sum()) for (part, label), rows in counts.items()]
+    assert_same_rows(version.read_table("class_shares"), shares)
 
 
 def test_closed_ranges_reject_and_a_rejected_row_still_claims_its_star(spark):
@@ -90,7 +97,7 @@ def test_a_column_is_sparse_only_above_nine_tenths(spark):
 
 def test_a_csv_export_with_other_headers_is_sanitized_with_a_warning(spark, tmp_path, out, caplog):
     (tmp_path / "toi_catalog.csv").write_text(
-        "TIC,disposition,period\n101.10,PC,3.5\n101.1,FP,n/a\n101.10,CP,2\n7,KP,1\n"
+        "TIC,disposition,period,st_mass\n101.10,PC,3.5,1\n101.1,FP,n/a\n101.10,CP,2\n7,KP,1\n"
     )
     result = sanitize_toi(spark, str(tmp_path), out.path).drop("split")
     expected = [
@@ -99,7 +106,8 @@ def test_a_csv_export_with_other_headers_is_sanitized_with_a_warning(spark, tmp_
         (3, "101.10", "duplicate", None),
         (4, "7", "disposition", None),
     ]
-    assert_same_rows(result, expected)
+    assert result.columns[3:] == ["pl_orbper", "pl_rade", "pl_eqt", "pl_insol", "st_teff", "st_rad"]
+    assert_same_rows(result, [(*row, *[None] * 5) for row in expected])
     assert "pl_rade, pl_eqt" in caplog.text
     assert out.latest("sanitized/toi").read_json("column_mapping.json")["toi"] == "TIC"
 
@@ -126,6 +134,34 @@ def test_every_raw_row_is_accounted_for_even_if_one_catalogue_is_broken(spark, o
         assert account.dropped_columns == ",".join(sorted(set(rejected) - set(kept)))
 
 
+def test_an_export_with_an_unclosed_quote_fails_the_sanitizer(spark, tmp_path):
+    # Deliberately corrupt, made up for this test.
+    lines = ["kepid,koi_disposition", *(f"{no},CONFIRMED" for no in range(100))]
+    lines[5] = '4,"CONFIRMED'
+    (tmp_path / "koi_catalog.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="unclosed quote"):
+        sanitize_koi(spark, str(tmp_path))
+
+
+def test_a_failing_normalizer_leaves_the_account_of_its_sanitizer(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(accounting, "normalize_catalog", lambda *_: 1 / 0)
+    data_dir = write_tables(tmp_path, toi_catalog=read_arrow(tiny, "toi_catalog"))
+    (account,) = sanitize_all_catalogs(spark, data_dir).collect()
+    assert (account.raw_rows, account.accounted, account.normalized_rows) == (150, True, None)
+
+
+def test_a_copy_landed_from_other_data_is_passed_over(spark, tmp_path, out, caplog):
+    old, new = (
+        write_tables(tmp_path / name, koi_catalog={"source_row": range(rows), "kepid": range(rows)})
+        for name, rows in (("old", 2), ("new", 3))
+    )
+    land_catalog(old, out, "koi")
+    assert sanitize_koi(spark, new, out.path).count() == 3 and "passing over" in caplog.text
+    for refresh in (False, False, True):
+        assert land_catalog(new, out, "koi", refresh).row_count == 3
+    assert len(list(out.history("raw/koi"))) == 3
+
+
 def test_quality_report_equals_brute_force(spark, odd, out):
     expected = []
     for source, disposition in DISPOSITIONS.items():
@@ -175,4 +211,18 @@ def test_the_first_filled_cell_decides_and_numeric_columns_get_numbers(spark, tm
     ]
     assert_same_rows(strip_markup(spark, data_dir), expected)
     sanitize_k2(spark, data_dir, out.path)
-    assert dict(out.latest("sanitized/k2").read_table("train").dtypes)["value"] == "double"
+    assert dict(out.latest("sanitized/k2").read_table(TRAIN).dtypes)["value"] == "double"
+
+
+def test_a_measurement_is_known_by_its_classes_however_the_tags_are_spelled(spark, tmp_path):
+    openings = {
+        "<span class='{}'>": "16.03",
+        '<span id="x" class="big {} bold" title="y">': "16.03",
+        "<SPAN CLASS = {}>": "16.03",
+        '<span class="{}s">': "16.03+0.1-0.2",
+        '<span data-class="{}">': "16.03+0.1-0.2",
+    }
+    parts = {"supersubNumber": "16.03", "superscript": "+0.1", "subscript": "-0.2"}
+    cells = ["".join(f"{tag.format(name)}{text}</span>" for name, text in parts.items()) for tag in openings]
+    data_dir = write_tables(tmp_path, k2_catalog={"source_row": range(len(cells)), "period": cells})
+    assert_same_rows(strip_markup(spark, data_dir).select("source_row", "clean_text"), enumerate(openings.values()))

@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsieve.domain.features import planetary_features
 from starsieve.operators.polynomial import Polynomial
+from starsieve.plans.catalogs.sanitizing import TRAIN
 from starsieve.plans.preparation.features import physics_features, polynomial_features
 from starsieve.plans.preparation.polynomial_table import prepare_polynomial_table
 from starsieve.plans.preparation.training_table import TRAINING_FEATURES, prepare_training_table
-from tests.brute_force import median_filled, nearest
-from tests.helpers import run_sql, to_pandas, write_tables
+from tests.brute_force import catalog_features, impute, median_filled, nearest
+from tests.helpers import read_pandas, run_sql, sql_over, to_pandas, write_tables
 
 ROW_KEY = ["dataset_source", "source_row"]
 
@@ -93,7 +95,7 @@ def test_training_table_is_complete_scaled_and_made_of_train_rows(spark, small,
     train = [
         (source, row.source_row)
         for source in ("koi", "toi", "k2")
-        for row in out.latest(f"sanitized/{source}").read_table("train").select("source_row").collect()
+        for row in out.latest(f"sanitized/{source}").read_table(TRAIN).select("source_row").collect()
     ]
     real = table.dropna(subset="source_row").set_index(ROW_KEY).is_confirmed
     assert real.to_dict() == labels[labels.index.isin(train)].to_dict()
@@ -101,3 +103,22 @@ def test_training_table_is_complete_scaled_and_made_of_train_rows(spark, small,
 
     sample = prepare_training_table(spark, small, out.path, sample=0.3, min_per_class=10)
     assert sample.count() == len(table) * 3 // 10
+
+
+def test_training_table_equals_brute_force(spark, small, tmp_path, out):
+    catalog = read_pandas(small, "koi_catalog")
+    # With only a quarter of its planets, the catalogue is imbalanced enough to be oversampled.
+    is_planet = catalog.koi_disposition.str.upper() == "CONFIRMED"
+    data_dir = write_tables(tmp_path, koi_catalog=catalog[~is_planet | (is_planet.cumsum() % 4 == 0)])
+    table = to_pandas(prepare_training_table(spark, data_dir, out.path))
+    real, synthetic = table.dropna(subset="source_row").set_index("source_row"), table[table.source_row.isna()]
+
+    features = catalog_features(catalog.set_index("source_row").loc[real.index.astype(int)], "koi")
+    physics = sql_over("physics_of_signals", signals=features.rename_axis("signal_id").reset_index())
+    features = features.join(physics.set_index("signal_id"))[list(TRAINING_FEATURES)].astype(float)
+    filled = impute(features, features, planetary_features(TRAINING_FEATURES))
+    scaled = (filled - filled.min()) / (filled.max() - filled.min()).replace(0, 1)
+    np.testing.assert_allclose(real[scaled.columns], scaled, atol=1e-9)
+
+    negatives, positives = np.bincount(real.is_confirmed)
+    assert 5 * positives < negatives <= 10 * positives and len(synthetic) == negatives // 2 - positives
