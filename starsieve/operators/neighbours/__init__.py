@@ -2,12 +2,13 @@
 
 No pair of rows is compared unless geometry makes it necessary:
 
-1. A small sample cuts each group's space into cells that hold similar numbers of donors.
+1. A small sample cuts each group's space into cells that hold similar numbers of donors. A cell
+   that is still too full for a task is cut again on the executors, as often as it takes.
 2. Every query meets the donors of the cells that it lies in. Its k-th distance there is a radius
    beyond which no true neighbour can be.
 3. It then visits only the other cells that this radius reaches, and the best k finds are kept.
 
-The sample decides how the work is divided, never what is found. Cells with too many donors are
-split into blocks and cells with too many visitors into shards, so every task has a bounded input.
-Beyond the first k, exact copies of a donor can never be chosen, and are left out of crowded cells.
+The samples decide how the work is divided, never what is found. Cells with too many visitors are
+searched in shards, so every task has a bounded input. Beyond the first k, exact copies of a donor
+can never be chosen, and are left out of crowded cells.
 """

@@ -33,17 +33,19 @@ def impute_by_family(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 @job
-def impute_neighbours_approx(spark: SparkSession, data_dir: str, slack: float = 2.0) -> DataFrame:
+def impute_neighbours_approx(spark: SparkSession, data_dir: str, max_cells: int = 6, slack: float = 1.5) -> DataFrame:
     """Fill planetary gaps from nearly nearest signals, and list the donors of each gap.
 
-    The search skips every region that could not bring a donor `slack` times closer. So for every
-    gap the farthest donor is at most `slack` times as far as in the exact search.
+    Gaps and donors meet once, not twice. A gap visits at most `max_cells` cells of each tree, and
+    within them skips whatever could not bring a donor `slack` times closer. Only a gap that finds
+    fewer than five donors there searches on. For at least nine gaps in ten, the farthest donor is
+    at most twice as far as in the exact search.
     """
     signals = read_signals(spark, data_dir)
     imputer = NeighbourImputer.fit(signals, SIGNAL, FEATURES)
     gaps = imputer.gaps(imputer.donors)
     means = ", ".join(f"'{name}', {double_sql(mean)}" for name, mean in imputer.means.items())
-    return gaps.join(imputer.donations(gaps, slack), ["group", "id"], "left").selectExpr(
+    return gaps.join(imputer.donations(gaps, max_cells=max_cells, slack=slack), ["group", "id"], "left").selectExpr(
         f"id AS {SIGNAL}",
         "group AS feature_name",
         "coalesce(array_size(donor_ids), 0) AS donor_count",
