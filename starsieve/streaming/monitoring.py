@@ -10,16 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsieve.domain.features import LABEL, PROBABILITY
 from starsieve.domain.schemas import PREDICTION_LOG_TYPES
 from starsieve.functions.confidence import DECISION_THRESHOLD, HIGH_CONFIDENCE, prediction
 from starsieve.jobs import job
-from starsieve.operators.bounded import local_table
 from starsieve.operators.metrics import confusion_counts
+from starsieve.session import materialize
 from starsieve.sources.folders import Folder, output_folder
 from starsieve.sources.score_log import MODEL, SCORE, valid_scores
 from starsieve.streaming.landing import FILES_PER_BATCH, catch_up, read_landing
+from starsieve.streaming.ledger import RETAINED_BATCHES, Ledger
 
 MIN_PRECISION = 0.7
 MAX_FALSE_POSITIVE_RATE = 0.15
@@ -31,26 +33,25 @@ def _arriving_scores(spark: SparkSession, data_dir: str, files_per_batch: int, l
     return valid_scores(log, labelled).select(SCORE, MODEL, LABEL, PROBABILITY, "scored_at").dropDuplicates([SCORE])
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], folder: Folder, follow: bool) -> DataFrame:
+def _keep_current(
+    figures: DataFrame, keys: Sequence[str], folder: Folder, follow: bool, retained_batches: int
+) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the job's `table`, and return that table.
 
-    The rows hold totals, not increments, so a batch that is replayed after a crash does no harm.
+    A batch writes only the rows that changed. They hold totals, so each key's latest row counts.
     """
 
-    def current(spark: SparkSession) -> DataFrame:
-        if version := folder.find("table"):
-            return spark.read.schema(figures.schema).parquet((version / "rows").path)
-        return local_table(spark, [], figures.schema)
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "batch_id").alias("row")).select("row.*")
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        earlier = current(changed.sparkSession).withColumn("is_new", F.lit(False))
-        rows = changed.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*figures.columns), "is_new").alias("row")).select("row.*")
-        with folder.publishing("table") as version:
-            version.write_table("rows", merged)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only if the batch is computed, also when it is a replay.
+        table.append(materialize(changed).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
+    schema = T.StructType([*figures.schema, T.StructField("batch_id", T.LongType())])
+    table = Ledger(folder / "table", schema, latest, retained_batches)
     catch_up(figures.writeStream.outputMode("update").foreachBatch(upsert), folder, follow)
-    return current(folder.spark)
+    return latest(table.read()).drop("batch_id")
 
 
 @job
@@ -60,6 +61,7 @@ def stream_prediction_stats(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> DataFrame:
     """Keep running totals of each model's planet and non-planet predictions."""
     is_planet = prediction(F.col(PROBABILITY))
@@ -74,7 +76,8 @@ def stream_prediction_stats(
             F.max("scored_at").alias("last_scored_at"),
         )
     )
-    return _keep_current(totals, [MODEL], output_folder(spark, out_dir) / "streams/prediction_stats", follow)
+    folder = output_folder(spark, out_dir) / "streams/prediction_stats"
+    return _keep_current(totals, [MODEL], folder, follow, retained_batches)
 
 
 @job
@@ -84,6 +87,7 @@ def stream_monitor_alerts(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> DataFrame:
     """Track each model's daily error rates, and alert on low precision or many false positives."""
     probability, label = F.col(PROBABILITY), F.col(LABEL)
@@ -111,4 +115,5 @@ def stream_monitor_alerts(
         "false_positive_alert": F.col("false_positive_rate") > MAX_FALSE_POSITIVE_RATE,
     }
     days = days.withColumns({name: F.coalesce(raised, F.lit(False)) for name, raised in alerts.items()})
-    return _keep_current(days, [MODEL, "score_date"], output_folder(spark, out_dir) / "streams/monitor_alerts", follow)
+    folder = output_folder(spark, out_dir) / "streams/monitor_alerts"
+    return _keep_current(days, [MODEL, "score_date"], folder, follow, retained_batches)

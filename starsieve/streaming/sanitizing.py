@@ -1,67 +1,40 @@
 """Keeping the sanitized koi table current while catalogue rows land in any order.
 
-The table is never rewritten. Each batch publishes one `change`: the rows that took the lead for
-their star, valid or not, and the rows that it sent to quarantine. A star is represented by the
-leader with the smallest row number. All changes together are the table, so none may be expired.
+The stream's state is each star's smallest row number. So a batch judges its arrivals without
+reading anything that came before, and appends them, unaltered and with their verdict, to a ledger.
+A row that led its star on arrival stays in the table until a later one with a smaller number leads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain.catalogs import KOI, ROW
 from starsieve.domain.schemas import KOI_TYPES, ddl
 from starsieve.jobs import job
-from starsieve.operators.bounded import local_table
 from starsieve.operators.cleaning import DUPLICATE, REASON, mark_first, rule_violation
-from starsieve.session import materialize, together
+from starsieve.session import materialize
 from starsieve.sources.folders import Folder, output_folder
 from starsieve.streaming.landing import FILES_PER_BATCH, catch_up, read_landing
+from starsieve.streaming.ledger import RETAINED_BATCHES, Ledger
 
 OUTPUT = "streams/sanitized_koi"
 JUDGED_SCHEMA = ddl(KOI_TYPES | {REASON: "string"})
 
 
-def _read_changes(spark: SparkSession, changes: Sequence[Folder], table: str) -> DataFrame:
-    paths = [(change / table).path for change in changes]
-    return spark.read.schema(JUDGED_SCHEMA).parquet(*paths) if paths else local_table(spark, [], JUDGED_SCHEMA)
-
-
-def _still_leading(leaders: DataFrame) -> DataFrame:
-    return mark_first(leaders, F.col(KOI.key), ROW).where("is_first").drop("is_first")
+def _with_leaders(landing: DataFrame) -> DataFrame:
+    """The arrivals, and for each of their stars one more row that holds only `leading_row`."""
+    leaders = landing.groupBy(KOI.key).agg(F.min(ROW).alias("leading_row")).select("leading_row")
+    return landing.unionByName(leaders, allowMissingColumns=True)
 
 
-def _merge(arrivals: DataFrame, earlier: Sequence[Folder], change: Folder) -> None:
-    """Let the arrivals compete with the leaders of their stars, and write who won and who is out.
-
-    The contest reads two columns of the table so far. Whole rows are read only if one is displaced.
-    """
-    spark = arrivals.sparkSession
-    leaders = _read_changes(spark, earlier, "leaders")
-    entries = arrivals.selectExpr(KOI.key, f"{ROW} AS challenger").unionByName(
-        leaders.selectExpr(KOI.key, f"{ROW} AS holder"), allowMissingColumns=True
-    )
-    contests = entries.groupBy(KOI.key).agg(F.min("challenger").alias("challenger"), F.min("holder").alias("holder"))
-    won = materialize(contests.where("holder IS NULL OR challenger < holder"))
-
+def _judged(batch: DataFrame) -> DataFrame:
+    arrivals = batch.where("leading_row IS NULL").drop("leading_row")
+    leaders = batch.where("leading_row IS NOT NULL").selectExpr(f"leading_row AS {ROW}", "true AS leads")
     violation = rule_violation(arrivals, KOI, KOI.resolve(arrivals.columns))
-    judged = arrivals.join(won.selectExpr(f"challenger AS {ROW}", "true AS leads"), ROW, "left")
-    judged = materialize(judged.withColumn(REASON, F.when(F.col("leads"), violation).otherwise(DUPLICATE)))
-    ousted = judged.where(F.col(REASON).isNotNull()).drop("leads")
-
-    beaten = won.selectExpr(f"holder AS {ROW}").dropna()
-    if not beaten.isEmpty():
-        # An invalid leader went to quarantine when it arrived, and does not go again.
-        displaced = leaders.where(F.col(REASON).isNull()).join(beaten, ROW, "semi")
-        ousted = ousted.unionByName(displaced.withColumn(REASON, F.lit(DUPLICATE)))
-    together(
-        spark,
-        lambda: change.write_table("leaders", judged.where("leads").drop("leads")),
-        lambda: change.write_table("quarantine", ousted),
-    )
+    reason = F.when(F.col("leads"), violation).otherwise(DUPLICATE)
+    return arrivals.join(leaders, ROW, "left").withColumn(REASON, reason).drop("leads")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -69,10 +42,9 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
     The reason is the batch sanitizer's: an invalid row that has since lost the lead is a duplicate.
     """
-    changes = list((Folder(spark, str(out_dir)) / OUTPUT).history("change"))
-    leading = _still_leading(_read_changes(spark, changes, "leaders")).select(ROW, REASON)
-    quarantine = _read_changes(spark, changes, "quarantine").drop(REASON)
-    return quarantine.join(leading, ROW, "left").fillna({REASON: DUPLICATE})
+    rows = Ledger(Folder(spark, str(out_dir)) / OUTPUT / "table", JUDGED_SCHEMA).read()
+    reason = F.when(F.col("is_first"), F.col(REASON)).otherwise(DUPLICATE)
+    return mark_first(rows, F.col(KOI.key), ROW).withColumn(REASON, reason).drop("is_first").dropna(subset=REASON)
 
 
 @job
@@ -82,24 +54,20 @@ def stream_sanitize_koi(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    retained_batches: int = RETAINED_BATCHES,
 ) -> DataFrame:
     """Merge newly landed koi rows into the sanitized table, and return that table's checked columns.
 
     Whatever the order of arrival, it ends up with the rows that the batch sanitizer keeps.
     """
     folder = output_folder(spark, out_dir) / OUTPUT
-    changes = list(folder.history("change"))
+    table = Ledger(folder / "table", JUDGED_SCHEMA, retained_batches=retained_batches)
 
-    def merge_batch(arrivals: DataFrame, batch_id: int) -> None:
-        # After a crash between publishing and Spark's own commit, the same batch comes again.
-        if changes and changes[0].read_json("batch.json") == batch_id:
-            return
-        with folder.publishing("change") as change:
-            _merge(arrivals, changes, change)
-            change.write_json("batch.json", batch_id)
-        changes.insert(0, change)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.append(_judged(materialize(batch)), batch_id)
 
     landing = read_landing(spark, data_dir, KOI.table, KOI_TYPES, files_per_batch)
-    catch_up(landing.writeStream.foreachBatch(merge_batch), folder, follow)
-    kept = _still_leading(_read_changes(spark, changes, "leaders")).where(F.col(REASON).isNull())
+    catch_up(_with_leaders(landing).writeStream.outputMode("update").foreachBatch(merge), folder, follow)
+    once_leading = table.read().where(~F.col(REASON).eqNullSafe(DUPLICATE))
+    kept = mark_first(once_leading, F.col(KOI.key), ROW).where(F.col("is_first") & F.col(REASON).isNull())
     return kept.selectExpr(ROW, KOI.key, KOI.disposition, *(f"nanvl({name}, NULL) AS {name}" for name in KOI.ranges))

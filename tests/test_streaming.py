@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from starsieve.sources.folders import Folder
+from starsieve.streaming.ledger import Ledger
 from starsieve.streaming.monitoring import stream_monitor_alerts, stream_prediction_stats
 from starsieve.streaming.sanitizing import read_quarantine, stream_sanitize_koi
 from starsieve.streaming.scoring import stream_score_uploads
@@ -76,3 +78,25 @@ def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tiny, land
         finally:
             query.stop()
     assert_matches_sql(running.result(), tiny, "stream_prediction_stats")
+
+
+def test_a_late_batch_costs_no_more_than_an_early_one(spark, out, monkeypatch):
+    opened, read = [], Ledger._rows
+    monkeypatch.setattr(Ledger, "_rows", lambda self, names: opened.append(len(names)) or read(self, names))
+    monkeypatch.delattr(Folder, "names")
+    ledger, costs = Ledger(out, "id bigint", retained_batches=2, fan_in=3), []
+    for batch_id in range(14):
+        opened.clear()
+        for _ in range(2):
+            ledger.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        costs.append(sum(opened))
+    # Only a merge reads anything, and then three segments per tier.
+    assert costs == [0, 0, 3, 0, 0, 3, 0, 0, 6, 0, 0, 3, 0, 0]
+    assert_same_rows(Ledger(out, "id bigint").read(), spark.range(14))
+    assert opened == [4] and len(list(Path(out.path, "segments").iterdir())) == 4
+
+
+def test_a_restarted_ledger_removes_nothing_of_an_earlier_run(spark, out):
+    for batch_id in range(2):
+        Ledger(out, "id bigint", retained_batches=0, fan_in=2).append(spark.range(1), batch_id)
+    assert len(list(Path(out.path, "segments").iterdir())) == 2 and Ledger(out, "id bigint").read().count() == 2
