@@ -8,6 +8,7 @@ together and nothing is binned, as it would be by MLlib's evaluator.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ AREAS = ("roc_auc", "average_precision")
 # Approximate areas pool the scores between this many quantiles of a group's positives.
 SCORE_QUANTILES = 4_000
 SCORE_SKETCH_ACCURACY = 20_000
-MAX_SKETCHED_GROUPS = 250
+# The quantiles of about this many groups, 8 MB, are shipped together. Further groups take further passes.
+GROUPS_PER_PASS = 250
 
 
 def confusion_counts(predicted: Column, positives: Column, negatives: Column) -> list[Column]:
@@ -145,7 +147,7 @@ def _score_cell(scores: DataFrame, keys: Sequence[str]) -> Column:
     sketches = positives.groupBy(*keys).agg(
         F.percentile_approx(PROBABILITY, levels, SCORE_SKETCH_ACCURACY).alias("cuts")
     )
-    cuts = np.unique([group.cuts for group in collect_bounded(sketches, "groups of scores", MAX_SKETCHED_GROUPS)])
+    cuts = np.unique([group.cuts for group in collect_bounded(sketches, "groups of scores", 4 * GROUPS_PER_PASS)])
 
     def locate(probabilities):
         return pa.array(sum(np.searchsorted(cuts, probabilities.to_numpy(), side) for side in ("left", "right")))
@@ -161,6 +163,12 @@ def approximate_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     in 3,000 of the positives however the scores cluster. That bounds the error by 0.0002 for
     ROC-AUC and 0.004 for average precision.
     """
+    passes = scores.select(*keys).distinct().count() // GROUPS_PER_PASS + 1
+    lots = (scores.where(F.pmod(F.xxhash64(*keys), F.lit(passes)) == no) for no in range(passes))
+    return reduce(DataFrame.unionByName, (_pooled_areas(lot, keys) for lot in lots))
+
+
+def _pooled_areas(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = (
         scores.withColumn("cell", _score_cell(scores, keys))
         .groupBy(*keys, "cell")

@@ -8,6 +8,7 @@ lets map-side aggregation collapse all but about one value in a thousand.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ SKETCH_ACCURACY = 10_000
 # Half-widths of a bracket as a share of the group; small groups need the wider ones.
 MARGINS = (0.0003, 0.003, 0.03, 1.0)
 VALUES_PER_TASK = 1_000_000
+# A task that holds 128 sketches falls back to sorting all of its input.
+COLUMNS_PER_PASS = 127
 
 
 def _margin_no(count: int) -> int:
@@ -73,8 +76,11 @@ def _interpolate(below: float, above: float, share: float) -> float:
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
     """Exact quantiles of each column's finite values; zeros for a column without any."""
-    quantiles = group_quantiles(melt_numbers(df, columns), ["column_no"], levels)
-    return {name: quantiles.get((no,), [0.0] * len(levels)) for no, name in enumerate(columns)}
+    quantiles = {}
+    for some in batched(columns, COLUMNS_PER_PASS):
+        found = group_quantiles(melt_numbers(df, some), ["column_no"], levels)
+        quantiles |= {name: found.get((no,), [0.0] * len(levels)) for no, name in enumerate(some)}
+    return quantiles
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:

@@ -8,24 +8,26 @@ cuts, so the table itself is neither shuffled nor sorted, however large one stra
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import SEED
 from starsieve.functions.numbers import percentage
-from starsieve.operators.bounded import broadcast_if_small, collect_bounded, local_table
+from starsieve.operators.bounded import broadcast_if_small, collect_bounded
+from starsieve.operators.cumulative import ranked
 from starsieve.operators.joins import lookup_join, salted_join
 from starsieve.session import materialize
 
 BUCKET_BITS = 14
 MAX_CLASSES = 1_000
 RANDOM_LOTS = 4
-MAX_BALANCED_MAKE_UPS = 50_000
+MAKE_UPS_PER_TASK = 50_000
 
 
 def shuffle_key(row_id: Column | str, seed: int) -> Column:
@@ -187,41 +189,36 @@ def grouped_folds(
             F.array(*(F.count_if(F.col(label) == value) for value in (0, 1))).alias("make_up"),
         )
     )
-    largest = (
-        groups.groupBy("make_up")
-        .count()
-        .orderBy(F.expr("make_up[0] + make_up[1]").desc(), "make_up")
-        .limit(MAX_BALANCED_MAKE_UPS)
-    )
-    plan = local_table(
-        df.sparkSession,
-        _balance_leftovers(largest.collect(), folds, seed),
-        "make_up array<bigint>, starts array<bigint>",
+    make_ups = ranked(groups.groupBy("make_up").count(), [], [F.expr("make_up[0] + make_up[1]").desc(), "make_up"])
+    plan = materialize(
+        make_ups.groupBy(F.floor((F.col("place") - 1) / MAKE_UPS_PER_TASK)).applyInArrow(
+            lambda some: _balance_leftovers(some, folds, seed), "make_up array<bigint>, starts array<bigint>"
+        )
     )
 
-    def starts(kind: Column, size: Column) -> list[Column]:
-        # Make-ups beyond the plan are many and small, so random folds even out their leftovers.
-        turn = F.pmod(shuffle_key(kind["make_up"], seed), F.lit(folds))
-        return [
-            F.coalesce(kind["starts"][fold - 1], F.floor((size * fold + turn) / folds))
-            for fold in range(1, folds)
-        ]
+    def starts(kind: Column, _: Column) -> list[Column]:
+        return [kind["starts"][fold] for fold in range(folds - 1)]
 
-    planned = groups.join(F.broadcast(plan), "make_up", "left")
+    planned = lookup_join(groups, plan, ["make_up"], "_leader")
     dealt = deal(planned, "_leader", F.struct("make_up", "starts"), starts, seed)
     fold_of_group = dealt.select(group, "_alone", (F.col("part") + 1).alias("fold"))
     return salted_join(rows, fold_of_group, [group, "_alone"], row_id).drop("_alone")
 
 
-def _balance_leftovers(make_ups: Sequence[Row], folds: int, seed: int) -> Iterator[tuple[list[int], list[int]]]:
-    """Per make-up the number of its groups that precede each further fold."""
-    surplus = np.zeros((folds, 2))
-    random = np.random.default_rng(seed)
-    for make_up, count in make_ups:
+def _balance_leftovers(make_ups: pa.Table, folds: int, seed: int) -> pa.Table:
+    """Per make-up the number of its groups that precede each further fold.
+
+    A task leaves the folds uneven by about its largest group. That is no larger than any group of
+    the task before it, so all tasks after the first add about one row in MAKE_UPS_PER_TASK.
+    """
+    make_ups = make_ups.sort_by("place")
+    surplus, starts = np.zeros((folds, 2)), []
+    random = np.random.default_rng([seed, make_ups["place"][0].as_py()])
+    for make_up, count in zip(make_ups["make_up"].to_pylist(), make_ups["count"].to_pylist()):
         takers = np.lexsort((random.random(folds), surplus @ make_up))[: count % folds]
         surplus[takers] += make_up
-        sizes = count // folds + np.isin(np.arange(folds), takers)
-        yield make_up, sizes.cumsum().tolist()
+        starts.append(np.cumsum(count // folds + np.isin(np.arange(folds), takers)))
+    return pa.table({"make_up": make_ups["make_up"].to_pylist(), "starts": starts})
 
 
 def class_shares(df: DataFrame, part: str, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starsieve.domain.catalogs import CATALOGS
 from starsieve.domain.features import SOURCE
 from starsieve.functions.numbers import parse_number
 from starsieve.jobs import job
-from starsieve.sources.deliveries import cell_text, field_place, file_rows, read_deliveries, usable_files
+from starsieve.sources.deliveries import cell_text, computed_once, field_place, file_rows, read_deliveries, usable_files
 from starsieve.sources.folders import output_folder
 
 # Where catalogue files are looked for, most preferred first.
@@ -72,12 +72,14 @@ def discover_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def union_discovered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rows of all discovered files into one table, whatever their columns are called."""
-    chosen = _preferred(usable_files(_candidates(spark, data_dir)))
     places = F.transform(_header_mapping(), lambda entry: field_place(entry["physical_name"]))
-    rows = file_rows(chosen, "file_id", "delivery_id", SOURCE, places.alias("places"))
-    values = [
-        read(F.get("fields", F.col("places")[no])).alias(name) for no, (name, read) in enumerate(COMMON_COLUMNS.items())
-    ]
+    usable = usable_files(_candidates(spark, data_dir))
+    usable = computed_once(usable, "places", F.slice(places, 1, len(COMMON_COLUMNS)))
+    # Only the wanted fields of each record go through the shuffle that picks the files.
+    wanted = F.transform("records", lambda record: F.transform("places", lambda place: F.get(record, place)))
+    narrow = usable.select("file_id", "delivery_id", "folder", SOURCE, wanted.alias("records"))
+    rows = file_rows(_preferred(narrow), "file_id", "delivery_id", SOURCE)
+    values = [read(F.get("fields", no)).alias(name) for no, (name, read) in enumerate(COMMON_COLUMNS.items())]
     return rows.select("file_id", "row_no", "delivery_id", SOURCE, *values)
 
 

@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import LABEL, PROBABILITY
 from starsieve.functions.confidence import prediction
-from starsieve.functions.numbers import array_of
 from starsieve.jobs import job
 from starsieve.models.logistic import fit_logistic
-from starsieve.operators.bounded import collect_bounded, local_table
-from starsieve.operators.melting import name_of
+from starsieve.operators.bounded import local_table
 from starsieve.operators.splits import class_counts
 from starsieve.plans.evaluation.ranking import ENSEMBLE_SIZE, rank_by_test_auc
 from starsieve.session import materialize
 from starsieve.sources.score_log import MODEL, latest_scores, read_score_log, valid_scores
 
-MAX_COMPARED_MODELS = 200
 # Sums of doubles are rounded before the vote, so that an even vote is not decided by noise.
 VOTE_DECIMALS = 12
 
@@ -83,35 +79,25 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Objects are counted by their pattern of verdicts, and the models are compared on the patterns.
     """
-    log = read_score_log(spark, data_dir)
-    models = sorted(name for (name,) in collect_bounded(log.select(MODEL).distinct(), "models", MAX_COMPARED_MODELS))
-    if len(models) < 2:
-        schema = "model_a string, model_b string, shared_objects bigint, agreement double, kappa double"
-        return local_table(spark, [], schema)
+    verdict = F.struct(F.col(MODEL).alias("model"), prediction(F.col(PROBABILITY)).alias("planet"))
     patterns = (
-        latest_scores(log)
+        latest_scores(read_score_log(spark, data_dir))
         .groupBy("object_id")
-        .agg(F.array(*(_of_model(model, prediction(F.col(PROBABILITY))) for model in models)).alias("verdicts"))
+        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
         .groupBy("verdicts")
         .agg(F.count("*").alias("objects"))
     )
-    model_pairs = array_of(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(models)), 2))
     shares = (
-        patterns.select("*", F.inline(model_pairs))
-        .where("verdicts[a] IS NOT NULL AND verdicts[b] IS NOT NULL")
-        .groupBy("a", "b")
+        patterns.select("*", F.posexplode("verdicts").alias("place", "a"))
+        .select("objects", "a", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))).alias("b"))
+        .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
         .agg(
             F.sum("objects").alias("shared_objects"),
-            F.expr("sum(if(verdicts[a] = verdicts[b], objects, 0)) / sum(objects) AS agreement"),
-            F.expr("sum(verdicts[a] * objects) / sum(objects) AS planets_a"),
-            F.expr("sum(verdicts[b] * objects) / sum(objects) AS planets_b"),
+            F.expr("sum(if(a.planet = b.planet, objects, 0)) / sum(objects) AS agreement"),
+            F.expr("sum(a.planet * objects) / sum(objects) AS planets_a"),
+            F.expr("sum(b.planet * objects) / sum(objects) AS planets_b"),
         )
     )
     chance = F.expr("planets_a * planets_b + (1 - planets_a) * (1 - planets_b)")
-    return shares.select(
-        name_of("a", models).alias("model_a"),
-        name_of("b", models).alias("model_b"),
-        "shared_objects",
-        "agreement",
-        F.try_divide(F.col("agreement") - chance, 1 - chance).alias("kappa"),
-    )
+    kappa = F.try_divide(F.col("agreement") - chance, 1 - chance)
+    return shares.withColumn("kappa", kappa).drop("planets_a", "planets_b")

@@ -25,7 +25,8 @@ from starsieve.operators.quality import (
 )
 from starsieve.plans.profiling.columns import CATALOG_TABLES
 from starsieve.session import in_parallel, together
-from starsieve.sources.datasets import read_values
+from starsieve.sources.datasets import read_values, stored_bytes
+from starsieve.sources.folders import output_folder
 
 HIGH_MISSING_PCT = 50
 MODERATE_MISSING_PCT = 20
@@ -69,8 +70,12 @@ def table_quality_summary(
     spark: SparkSession,
     data_dir: str,
     tables: Sequence[str] = (*CATALOG_TABLES, "uploaded_signals", "prediction_log"),
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Summarize each table's shape, completeness and fully repeated rows."""
+    """Summarize each table's shape, completeness and fully repeated rows.
+
+    The summary is published as `table_overview`, there with each table's size in bytes.
+    """
 
     def summarize(table: str) -> tuple:
         df = read_values(spark, data_dir, table)
@@ -80,7 +85,11 @@ def table_quality_summary(
         shape = (gaps.rows, len(df.columns), *kinds)
         return (table, *shape, gaps.missing_cells, gaps.completeness_pct, repeats, gaps.pct(repeats))
 
-    return local_table(spark, in_parallel(spark, summarize, tables), SUMMARY_SCHEMA)
+    summary = local_table(spark, in_parallel(spark, summarize, tables), SUMMARY_SCHEMA)
+    sized = [row.asDict() | {"size_bytes": stored_bytes(spark, data_dir, row.table_name)} for row in summary.collect()]
+    with output_folder(spark, out_dir).publishing("table_overview") as version:
+        version.write_json("tables.json", sized)
+    return summary
 
 
 def _findings(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsieve.domain.catalogs import ROW
 from starsieve.functions.numbers import quoted
 from starsieve.sources.files import read_flat_file
-from starsieve.sources.tables import read_spread, read_table
+from starsieve.sources.folders import Folder
+from starsieve.sources.tables import read_spread, read_table, table_path
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -20,6 +21,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return read_spread(spark, data_dir, name, reused=True) if spread else read_table(spark, data_dir, name)
 
 
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a dataset's files."""
+    return Folder(spark, f"{data_dir}/{name}" if "." in name else table_path(spark, data_dir, name)).usage()[1]
+
+
 def requested_columns(df: DataFrame, request: str) -> list[str]:
     """The known names in a comma-separated request, in its order; all columns if it has none."""
     available = [name for name in df.columns if name != ROW]

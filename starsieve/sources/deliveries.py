@@ -77,8 +77,8 @@ def _csv_records(text: Column, lines: Column) -> Column:
     return F.when(F.octet_length(F.array_join(lines, "")) > F.octet_length(text), records)
 
 
-def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that later filters are not rewritten to repeat it."""
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that later filters and lambdas are not rewritten to repeat it."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 
@@ -101,9 +101,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     unmarked = F.when(raw.startswith(BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
     parsed = files.withColumns({"file_format": file_format(F.col("file_name")), "_text": unmarked})
     lines = F.regexp_extract_all(F.concat(text, F.lit("\r\n")), F.lit(CSV_RECORD), 0)
-    parsed = _computed_once(parsed, "_lines", F.when(kind == "csv", lines))
+    parsed = computed_once(parsed, "_lines", F.when(kind == "csv", lines))
     records = F.coalesce(_csv_records(text, F.col("_lines")), _json_records(F.when(kind == "json", text)))
-    parsed = _computed_once(parsed, "_table", records)
+    parsed = computed_once(parsed, "_table", records)
 
     header = F.get(table, 0)
     status = (

@@ -91,9 +91,9 @@ def test_folds_do_not_follow_the_ids(spark, small):
     assert abs(folds.fold.corr(folds.signal_id)) < 0.1
 
 
-@pytest.mark.parametrize("planned", [splits.MAX_BALANCED_MAKE_UPS, 20])
+@pytest.mark.parametrize("planned", [splits.MAKE_UPS_PER_TASK, 20])
 def test_grouped_folds_balance_uneven_groups(spark, monkeypatch, planned):
-    monkeypatch.setattr(splits, "MAX_BALANCED_MAKE_UPS", planned)
+    monkeypatch.setattr(splits, "MAKE_UPS_PER_TASK", planned)
     random = np.random.default_rng(3)
     stars = np.repeat(np.arange(600), random.integers(1, 25, 600))
     rows = pd.DataFrame(
