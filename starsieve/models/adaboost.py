@@ -1,9 +1,9 @@
 """AdaBoost on decision stumps (SAMME, by Zhu et al.), which MLlib lacks.
 
-A pass over the rows per round would mean 800 passes. Instead, one pass shortlists the best split
-of each of the most promising features, and a second sums the row weights by how the rows answer
-those few questions. That small table is all that several exact rounds of boosting need. Weights
-are never stored: they follow from the stumps so far, so there is no lineage to cut.
+Every round compares all features and cuts, from the row weights summed by feature, bin and class.
+A pass keeps these sums apart by how the rows answer the splits that were used last. Boosting often
+picks one of those again, and then the sums can be reweighted exactly, without another pass.
+Weights are never stored: they follow from the stumps so far, so there is no lineage to cut.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.models.examples import Examples
+from starsieve.models.examples import ClassWeights, Examples
 from starsieve.models.extra_trees import gini_cost
 from starsieve.models.forest import Forest
 from starsieve.sources.folders import Folder
 
-SHORTLIST = 12
+TRACKED_SPLITS = 7
 
 
 class Stump(NamedTuple):
@@ -45,48 +45,34 @@ def _row_weights(stumps: Sequence[Stump], values: np.ndarray, labels: np.ndarray
     return np.exp(exponent)
 
 
-def _shortlist(examples: Examples, stumps: Sequence[Stump], cuts: Sequence[np.ndarray]) -> list[tuple[int, float]]:
-    """Feature and threshold of the best splits under the current weights, one per feature."""
-    slots = 2 * (max(map(len, cuts)) + 1)
+def _histograms(
+    examples: Examples,
+    stumps: Sequence[Stump],
+    cuts: Sequence[np.ndarray],
+    splits: Sequence[tuple[int, float]],
+    class_weights: ClassWeights,
+) -> np.ndarray:
+    """The current weight by pattern of answers, in which bit i means right of split i, feature, bin and class."""
+    patterns, bins = 1 << len(splits), max(map(len, cuts)) + 1
 
     def tally(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        weights = _row_weights(stumps, values, labels)
-        binned = map(np.searchsorted, cuts, values.T)
-        return np.concatenate([np.bincount(2 * bins + labels, weights, slots) for bins in binned])
+        weights = _row_weights(stumps, values, labels) * np.take(class_weights or (1, 1), labels)
+        answers = sum((values[:, feature] > cut) << bit for bit, (feature, cut) in enumerate(splits))
+        slots = (2 * (answers * bins + binned) + labels for binned in map(np.searchsorted, cuts, values.T))
+        return np.concatenate([np.bincount(each, weights, patterns * bins * 2) for each in slots])
 
-    left = examples.total(tally, len(cuts) * slots).reshape(len(cuts), -1, 2).cumsum(axis=1)
-    costs = gini_cost(np.stack([left, left[:, -1:] - left], axis=2))
-    best_cut = [costs[feature, : len(points)].argmin() for feature, points in enumerate(cuts)]
-    by_merit = sorted(range(len(cuts)), key=lambda feature: costs[feature, best_cut[feature]])
-    return [(feature, float(cuts[feature][best_cut[feature]])) for feature in by_merit[:SHORTLIST]]
+    return examples.total(tally, len(cuts) * patterns * bins * 2).reshape(-1, patterns, bins, 2).swapaxes(0, 1)
 
 
-def _answer_weights(examples: Examples, stumps: Sequence[Stump], splits: Sequence[tuple[int, float]]) -> np.ndarray:
-    """The current weight by pattern of answers, in which bit i means right of split i, and by class."""
-    features, thresholds = map(np.array, zip(*splits))
-    size = 2 << len(splits)
-
-    def tally(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        patterns = (values[:, features] > thresholds) @ (1 << np.arange(len(features)))
-        return np.bincount(2 * patterns + labels, _row_weights(stumps, values, labels), size)
-
-    return examples.total(tally, size).reshape(-1, 2)
-
-
-def _boost(weights: np.ndarray, splits: Sequence[tuple[int, float]], learning_rate: float) -> Iterator[Stump]:
-    """Rounds on a table of answer weights, until a stump is perfect or no better than chance."""
-    answers = (np.arange(len(weights)) >> np.arange(len(splits))[:, None]) & 1
-    while True:
-        sides = np.stack([(1 - answers) @ weights, answers @ weights], axis=1)
-        best = gini_cost(sides).argmin()
-        classes, error = sides[best].argmax(axis=1), float(sides[best].min(axis=1).sum() / weights.sum())
-        if error >= 0.5:
-            return
-        vote = learning_rate * math.log((1 - error) / error) if error else 1.0
-        yield Stump(*splits[best], *classes.tolist(), error, vote)
-        if not error:
-            return
-        weights = weights * np.where(classes[answers[best], None] != (0, 1), math.exp(vote), 1)
+def _best_stump(histogram: np.ndarray, cuts: Sequence[np.ndarray], learning_rate: float) -> Stump:
+    left = histogram.cumsum(axis=1)
+    sides = np.stack([left, left[:, -1:] - left], axis=2)
+    is_cut = np.arange(sides.shape[1]) < np.array([[len(points)] for points in cuts])
+    feature, cut = divmod(int(np.where(is_cut, gini_cost(sides), np.inf).argmin()), sides.shape[1])
+    best = sides[feature, cut]
+    error = float(best.min(axis=1).sum() / best.sum())
+    vote = learning_rate * math.log((1 - error) / error) if error else 1.0
+    return Stump(feature, float(cuts[feature][cut]), *best.argmax(axis=1).tolist(), error, vote)
 
 
 @dataclass(frozen=True)
@@ -114,20 +100,32 @@ class AdaBoostModel:
 
 @dataclass(frozen=True)
 class AdaBoost:
-    """With `rounds_per_shortlist` at 1, every round searches all features."""
+    """Each stump is the split of least weighted Gini impurity among all features, cut at their quantiles."""
 
     rounds: int
     learning_rate: float = 0.3
-    rounds_per_shortlist: int = 20
     bins: int = 64
+    class_weights: ClassWeights = None
 
     def fit(self, examples: Examples) -> AdaBoostModel:
+        return AdaBoostModel(list(islice(self._boost(examples), self.rounds)))
+
+    def _boost(self, examples: Examples) -> Iterator[Stump]:
+        """Ends after a perfect stump, or before one that is no better than chance."""
         cuts = examples.cut_points(self.bins)
-        stumps: list[Stump] = []
-        while wanted := min(self.rounds_per_shortlist, self.rounds - len(stumps)):
-            splits = _shortlist(examples, stumps, cuts)
-            found = list(islice(_boost(_answer_weights(examples, stumps, splits), splits, self.learning_rate), wanted))
-            stumps = stumps + found
-            if len(found) < wanted or not found[-1].weighted_error:
-                break
-        return AdaBoostModel(stumps)
+        stumps, splits, histograms = [], [], None
+        while True:
+            if stumps and (last := stumps[-1])[:2] in splits:
+                is_right = np.arange(len(histograms)) >> splits.index(last[:2]) & 1
+                is_wrong = np.where(is_right, last.right_class, last.left_class)[:, None] != (0, 1)
+                histograms *= np.exp(last.vote_weight * is_wrong)[:, None, None]
+            else:
+                splits = list(dict.fromkeys(stump[:2] for stump in reversed(stumps)))[:TRACKED_SPLITS]
+                histograms = _histograms(examples, stumps, cuts, splits, self.class_weights)
+            stump = _best_stump(histograms.sum(axis=0), cuts, self.learning_rate)
+            if stump.weighted_error >= 0.5:
+                return
+            yield stump
+            if not stump.weighted_error:
+                return
+            stumps.append(stump)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import LABEL, SEED
 from starsieve.models.adaboost import AdaBoostModel
 from starsieve.models.examples import Examples, Learner, Model
+from starsieve.models.extra_trees import ForestInstalments
 from starsieve.models.forest import Forest
 from starsieve.models.logistic import LogisticBlend, fit_logistic
-from starsieve.models.mllib_trees import BoostedTreesModel, RandomForestModel
+from starsieve.models.mllib_trees import BoostedTreesModel, RandomForestInstalments, RandomForestModel
 from starsieve.models.svm import SupportVectorModel
 from starsieve.operators.splits import stratified_folds
 from starsieve.operators.unifying import union_all
@@ -23,10 +25,20 @@ from starsieve.sources.folders import Folder
 STACKING_FOLDS = 5
 
 
-def fit_all(learners: Mapping[str, Learner], examples: Examples) -> dict[str, Model]:
-    """Fit side by side: a tree learner runs many short jobs and alone would leave the cluster idle."""
-    models = in_parallel(examples.rows.sparkSession, lambda learner: learner.fit(examples), learners.values())
-    return dict(zip(learners, models))
+def fit_recorded(learners: Mapping[str, Learner], examples: Examples) -> tuple[dict[str, Model], dict[str, dict]]:
+    """The models, and of each its settings and training time.
+
+    They are fitted side by side: a tree learner runs many short jobs and alone would leave the cluster idle.
+    """
+
+    def fit(learner: Learner) -> tuple[Model, dict]:
+        start = time.monotonic()
+        model = learner.fit(examples)
+        effort = {"iterations": model.iterations} if isinstance(model, SupportVectorModel) else {}
+        return model, {"settings": asdict(learner), "training_seconds": time.monotonic() - start, **effort}
+
+    models, records = zip(*in_parallel(examples.rows.sparkSession, fit, learners.values()))
+    return dict(zip(learners, models)), dict(zip(learners, records))
 
 
 def score_all(models: Mapping[str, Model], df: DataFrame) -> DataFrame:
@@ -68,17 +80,16 @@ def fit_blend(learners: Mapping[str, Learner], examples: Examples, row_id: str,
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        scored = score_all(fit_all(learners, examples.where(~held_out)), examples.rows.where(held_out))
+        models, _ = fit_recorded(learners, examples.where(~held_out))
+        scored = score_all(models, examples.rows.where(held_out))
         return materialize(scored.select(LABEL, F.array(*learners).alias("probabilities")))
 
     out_of_fold = union_all(in_parallel(folded.sparkSession, score_fold, range(1, STACKING_FOLDS + 1)))
     return fit_logistic(out_of_fold.coalesce(examples.partitions), "probabilities", out_of_fold.count())
 
 
-MODEL_KINDS = {
-    kind.__name__: kind
-    for kind in (RandomForestModel, BoostedTreesModel, Forest, AdaBoostModel, SupportVectorModel, Ensemble)
-}
+TREE_KINDS = (RandomForestModel, RandomForestInstalments, BoostedTreesModel, Forest, ForestInstalments, AdaBoostModel)
+MODEL_KINDS = {kind.__name__: kind for kind in (*TREE_KINDS, SupportVectorModel, Ensemble)}
 
 
 def save_model(model: Model, folder: Folder) -> None:

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from starsieve.domain.features import LABEL
 from starsieve.functions.arrow import to_matrix
 from starsieve.operators.bounded import for_sketching
+from starsieve.operators.splits import class_counts
 from starsieve.sources.folders import Folder
 
 # Partial sums are collected unmerged while all tasks together send at most this many numbers.
 MAX_COLLECTED_SUMS = 1 << 23
 CUT_SKETCH_ACCURACY = 1_000
-# A model travels to every executor, so its trees must not grow with the data beyond this.
-MAX_MODEL_NODES = 8_000_000
+
+# How much a row of each class counts in fitting, by label. None counts all rows alike.
+ClassWeights = tuple[float, ...] | None
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,18 @@ class Examples:
     def where(self, condition: Column) -> Examples:
         return replace(self, rows=self.rows.where(condition))
 
-    def for_mllib(self) -> DataFrame:
+    def balanced_weights(self) -> tuple[float, ...]:
+        """Class weights with a mean of 1 under which every class that occurs counts equally."""
+        counts = class_counts(self.rows, LABEL)
+        fair_share = sum(counts.values()) / len(counts)
+        return tuple(fair_share / counts.get(label, fair_share) for label in range(self.classes))
+
+    def for_mllib(self, class_weights: ClassWeights = None) -> DataFrame:
         """With the classes declared, a model has a probability even for one that it never saw."""
         label = F.col(LABEL).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": self.classes}})
         features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return self.rows.select(label, features)
+        weight = F.lit(list(class_weights))[F.col(LABEL).cast("int")] if class_weights else F.lit(1.0)
+        return self.rows.select(label, features, weight.alias("weight"))
 
     def total(self, tally: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """One pass that sums `tally(vectors, labels)`, an array of `size` numbers, over all batches."""

@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 from starsieve.domain.features import SEED
-from starsieve.models.examples import MAX_MODEL_NODES, Examples
+from starsieve.models.examples import ClassWeights, Examples
 from starsieve.models.forest import Forest, leaves_of
+from starsieve.models.instalments import TREES_PER_INSTALMENT, Instalments, check_shippable
 
 NODES_PER_PASS = 1 << 17
 
@@ -77,6 +78,10 @@ class _Frontier(NamedTuple):
         return _Frontier(first_child + np.arange(len(spans)), self.depths.repeat(2) + 1, spans)
 
 
+class ForestInstalments(Instalments):
+    kind = Forest
+
+
 @dataclass(frozen=True)
 class ExtraTrees:
     """Every tree sees all rows. A split is the best of one random threshold per sampled feature.
@@ -90,19 +95,28 @@ class ExtraTrees:
     min_leaf_rows: int = 2
     bins: int = 128
     seed: int = SEED
+    class_weights: ClassWeights = None
+    trees_per_instalment: int = TREES_PER_INSTALMENT
 
-    def fit(self, examples: Examples) -> Forest:
+    def fit(self, examples: Examples) -> Forest | ForestInstalments:
         random = np.random.default_rng(self.seed)
         cuts = examples.cut_points(self.bins)
-        grid = np.array([np.resize(points, self.bins) for points in cuts])
 
-        roots, zeros = np.arange(self.trees), np.zeros(self.trees, int)
+        def grow(trees: int, _: int) -> Forest:
+            return self._grow(examples, trees, cuts, random)
+
+        return ForestInstalments.grow(examples.rows.sparkSession, self.trees, self.trees_per_instalment, grow)
+
+    def _grow(self, examples: Examples, trees: int, cuts: list[np.ndarray], random: np.random.Generator) -> Forest:
+        grid = np.array([np.resize(points, self.bins) for points in cuts])
+        roots, zeros = np.arange(trees), np.zeros(trees, int)
         forest = Forest(zeros, zeros.astype(float), np.column_stack([roots, roots]), zeros.astype(float), roots)
         whole = np.array([(0, len(points)) for points in cuts], np.int16)
-        frontier = _Frontier(roots, zeros, np.tile(whole, (self.trees, 1, 1)))
-        while len(frontier.nodes) and len(forest.value) + 2 * NODES_PER_PASS <= MAX_MODEL_NODES:
+        frontier = _Frontier(roots, zeros, np.tile(whole, (trees, 1, 1)))
+        while len(frontier.nodes):
             forest, children = self._split(examples, forest, frontier.take(slice(NODES_PER_PASS)), grid, random)
             frontier = frontier.take(slice(NODES_PER_PASS, None)).followed_by(children)
+            check_shippable(len(forest.value))
         return forest
 
     def _split(
@@ -111,15 +125,16 @@ class ExtraTrees:
         """One pass: split `leaves` where possible, and return the children that may split again."""
         features, places = self._draw_candidates(leaves.spans, random)
         counts = _count_sides(examples, forest, leaves.nodes, features, grid[features, places])
-        forest.value[leaves.nodes] = counts[:, 0, :, 1].sum(axis=1) / counts[:, 0].sum(axis=(1, 2))
+        weights = counts * (self.class_weights or 1)
+        forest.value[leaves.nodes] = weights[:, 0, :, 1].sum(axis=1) / weights[:, 0].sum(axis=(1, 2))
 
         allowed = counts.sum(axis=3).min(axis=2) >= self.min_leaf_rows
         splitting = np.flatnonzero(allowed.any(axis=1))
-        best = (splitting, np.where(allowed, gini_cost(counts), np.inf)[splitting].argmin(axis=1))
+        best = (splitting, np.where(allowed, gini_cost(weights), np.inf)[splitting].argmin(axis=1))
         parents, classes = leaves.take(splitting), counts[best].reshape(-1, 2)
         children = parents.children(len(forest.value), features[best], places[best])
 
-        forest = _with_leaves(forest, classes[:, 1] / classes.sum(axis=1))
+        forest = _with_leaves(forest, (weights[best][:, :, 1] / weights[best].sum(axis=2)).ravel())
         forest.feature[parents.nodes] = features[best]
         forest.threshold[parents.nodes] = grid[features[best], places[best]]
         forest.children[parents.nodes] = children.nodes.reshape(-1, 2)

@@ -43,18 +43,23 @@ def _grow_tree(sample: pa.Table, max_depth: int, seed: int) -> pa.Table:
     return pa.table(list(map(list, zip(*nodes))), ["node", "left", "right", "feature", "threshold", "value", "is_root"])
 
 
-def with_anomaly_score(df: DataFrame, row_id: str, seed: int = SEED) -> DataFrame:
-    """Add `anomaly_score` in (0, 1] from each row's `vector`; ordinary rows get about 0.5 or less."""
+def with_anomaly_score(
+    df: DataFrame, row_id: str, seed: int = SEED, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE
+) -> DataFrame:
+    """Add `anomaly_score` in (0, 1] from each row's `vector`; ordinary rows get about 0.5 or less.
+
+    Each of the `trees` is grown on a sample of about `rows_per_tree` rows. All rows are scored.
+    """
     rows = df.count()
     if rows < 2:
         return df.withColumn("anomaly_score", F.lit(0.5))
-    tree_rows = min(rows, ROWS_PER_TREE)
+    tree_rows = min(rows, rows_per_tree)
 
     # Rows are thinned to a pool of bounded size before each tree draws its own from it.
-    pool_rows = min(rows, TREES * tree_rows)
+    pool_rows = min(rows, trees * tree_rows)
     samples = (
         df.where(chance(F.lit(seed), row_id) < pool_rows / rows)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
         .where(chance(F.lit(seed), row_id, "tree") < tree_rows / pool_rows)
         .select("tree", "vector")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -12,29 +13,30 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain.features import SEED
-from starsieve.models.examples import MAX_MODEL_NODES, Examples
+from starsieve.models.examples import ClassWeights, Examples
+from starsieve.models.instalments import TREES_PER_INSTALMENT, Instalments, check_shippable
 from starsieve.sources.folders import Folder
 
 # MLlib grows no deeper trees.
 MAX_DEPTH = 30
+# MLlib adds the partition's number to a seed, so the seeds of instalments lie far apart.
+SEED_STRIDE = 1 << 24
 
 _SCORING_COLUMNS = {"probabilityCol": "_probabilities", "rawPredictionCol": "_raw", "predictionCol": "_class"}
 
 
-def _smallest_leaf_share(trees: int) -> float:
-    """The share of the rows that a leaf needs if so many trees are to stay within the model's size bound."""
-    return 2 * trees / MAX_MODEL_NODES
-
-
 @dataclass(frozen=True)
 class _TreeModel:
     fitted: RandomForestClassificationModel | GBTClassificationModel
     mllib_class: ClassVar[type]
 
+    def __post_init__(self) -> None:
+        check_shippable(self.fitted.totalNumNodes)
+
     def class_probabilities(self, df: DataFrame, output: str) -> DataFrame:
         """Add an array with the probability of every class."""
         scored = self.fitted.transform(df.withColumn("features", array_to_vector("vector")))
@@ -64,6 +66,21 @@ class BoostedTreesModel(_TreeModel):
     mllib_class = GBTClassificationModel
 
 
+class RandomForestInstalments(Instalments):
+    kind = RandomForestModel
+
+    def class_probabilities(self, df: DataFrame, output: str) -> DataFrame:
+        def add(totals: Column, parts: Column, share: float) -> Column:
+            return F.zip_with(totals, parts, lambda total, part: F.least(F.zeroifnull(total) + share * part, F.lit(1)))
+
+        start = df.withColumn(output, F.array().cast("array<double>"))
+        return self.accumulate(start, output, self.kind.class_probabilities, add)
+
+    @property
+    def importances(self) -> list[float]:
+        return sum(share * np.array(part.importances) for part, share in self.parts()).tolist()
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """Each split tries the square root of the features."""
@@ -73,33 +90,39 @@ class RandomForest:
     min_leaf_rows: int = 2
     bootstrap: bool = True
     seed: int = SEED
-
-    def fit(self, examples: Examples) -> RandomForestModel:
-        learner = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=_smallest_leaf_share(self.trees),
-            bootstrap=self.bootstrap,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            **_SCORING_COLUMNS,
-        )
-        return RandomForestModel(learner.fit(examples.for_mllib()))
+    class_weights: ClassWeights = None
+    trees_per_instalment: int = TREES_PER_INSTALMENT
+
+    def fit(self, examples: Examples) -> RandomForestModel | RandomForestInstalments:
+        def grow(trees: int, instalment: int) -> RandomForestModel:
+            learner = RandomForestClassifier(
+                numTrees=trees,
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                bootstrap=self.bootstrap,
+                featureSubsetStrategy="sqrt",
+                weightCol="weight",
+                seed=self.seed + instalment * SEED_STRIDE,
+                **_SCORING_COLUMNS,
+            )
+            return RandomForestModel(learner.fit(examples.for_mllib(self.class_weights)))
+
+        return RandomForestInstalments.grow(examples.rows.sparkSession, self.trees, self.trees_per_instalment, grow)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting on log loss."""
+    """Gradient boosting on log loss. MLlib draws rows for each tree, but features anew for each split."""
 
     rounds: int
     max_depth: int
     learning_rate: float = 0.05
     min_leaf_rows: int = 1
     row_share: float = 1.0
-    feature_share: float = 1.0
+    feature_share_per_split: float = 1.0
     bins: int = 32
     seed: int = SEED
+    class_weights: ClassWeights = None
 
     def fit(self, examples: Examples) -> BoostedTreesModel:
         learner = GBTClassifier(
@@ -107,11 +130,11 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=_smallest_leaf_share(self.rounds),
             subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
+            featureSubsetStrategy=str(float(self.feature_share_per_split)),
             maxBins=self.bins,
+            weightCol="weight",
             seed=self.seed,
         )
         columns = {learner.getParam(name): column for name, column in _SCORING_COLUMNS.items()}
-        return BoostedTreesModel(learner.fit(examples.for_mllib(), columns))
+        return BoostedTreesModel(learner.fit(examples.for_mllib(self.class_weights), columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from starsieve.models.adaboost import AdaBoost
-from starsieve.models.examples import Learner
+from starsieve.models.examples import ClassWeights, Learner
 from starsieve.models.extra_trees import ExtraTrees
 from starsieve.models.mllib_trees import MAX_DEPTH, BoostedTrees, RandomForest
 
@@ -14,9 +14,11 @@ FULL_SIZE: dict[str, Learner] = {
     "extra_trees": ExtraTrees(trees=1_500, max_depth=35),
     # MLlib grows level by level; five levels are the most that stay within 60 leaves.
     "leafwise_boosting": BoostedTrees(
-        rounds=2_000, max_depth=5, min_leaf_rows=15, row_share=0.8, feature_share=0.8, bins=255
+        rounds=2_000, max_depth=5, min_leaf_rows=15, row_share=0.8, feature_share_per_split=0.8, bins=255
+    ),
+    "histogram_boosting": BoostedTrees(
+        rounds=2_000, max_depth=20, row_share=0.8, feature_share_per_split=0.8, bins=256
     ),
-    "histogram_boosting": BoostedTrees(rounds=2_000, max_depth=20, row_share=0.8, feature_share=0.8, bins=256),
     "gradient_boosting": BoostedTrees(rounds=1_200, max_depth=12, min_leaf_rows=2, row_share=0.85),
     "adaboost": AdaBoost(rounds=800),
 }
@@ -31,5 +33,8 @@ QUICK_SIZE = {
 }
 
 
-def base_learners(full_size: bool = False) -> dict[str, Learner]:
-    return {name: learner if full_size else replace(learner, **QUICK_SIZE[name]) for name, learner in FULL_SIZE.items()}
+def base_learners(full_size: bool = False, class_weights: ClassWeights = None) -> dict[str, Learner]:
+    return {
+        name: replace(learner, class_weights=class_weights, **({} if full_size else QUICK_SIZE[name]))
+        for name, learner in FULL_SIZE.items()
+    }

@@ -25,6 +25,7 @@ from starsieve.sources.folders import Folder
 
 KERNELS = ("rbf", "linear")
 GAMMA_RULES = ("scale", "auto")
+MAX_ITERATIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,8 @@ class SupportVectorModel:
     kernel: KernelMap
     weights: list[float]
     intercept: float
+    # How many the solver took to reach its tolerance.
+    iterations: int
 
     def score(self, df: DataFrame, output: str) -> DataFrame:
         """The decision value, which is positive for a planet."""
@@ -64,7 +67,7 @@ class SupportVectorModel:
     @classmethod
     def load(cls, folder: Folder) -> SupportVectorModel:
         state = folder.read_json("hyperplane.json")
-        return cls(KernelMap(**state["kernel"]), state["weights"], state["intercept"])
+        return cls(**state | {"kernel": KernelMap(**state["kernel"])})
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ class SupportVectorMachine:
     # A number, or 'auto' for 1 / features, or 'scale' for that over the variance of all scaled values.
     gamma: float | str = "scale"
     fourier_frequencies: int = 128
-    max_iterations: int = 60
+    tolerance: float = 1e-6
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -87,11 +90,13 @@ class SupportVectorMachine:
         kernel = self._kernel_map(rows, *(figure.toArray() for figure in figures))
         mapped = F.arrow_udf(lambda vectors: from_matrix(kernel.apply(to_matrix(vectors))), VECTOR)
         # MLlib averages the hinge loss, so the cost becomes a penalty of 1 / (cost * rows).
-        solver = LinearSVC(
-            labelCol=LABEL, regParam=1 / (self.cost * rows), standardization=False, maxIter=self.max_iterations
-        )
+        solver = LinearSVC(labelCol=LABEL, regParam=1 / (self.cost * rows), standardization=False)
+        solver.setTol(self.tolerance).setMaxIter(MAX_ITERATIONS)
         fitted = solver.fit(examples.rows.select(LABEL, array_to_vector(mapped("vector")).alias("features")))
-        return SupportVectorModel(kernel, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        iterations = fitted.summary().totalIterations
+        if iterations >= MAX_ITERATIONS:
+            raise ValueError(f"the solver did not converge in {MAX_ITERATIONS:,} iterations; try a smaller cost")
+        return SupportVectorModel(kernel, fitted.coefficients.toArray().tolist(), fitted.intercept, iterations)
 
     def _kernel_map(
         self, rows: int, low: np.ndarray, high: np.ndarray, mean: np.ndarray, variance: np.ndarray

@@ -64,11 +64,11 @@ def learner_for(algorithm: str, hyperparameters: str | None) -> Learner:
     if algorithm == "boosted_trees":
         learning_rate, row_share = (_positive(settings, name, at_most=1) for name in ("learning_rate", "subsample"))
         return BoostedTrees(trees, depth, learning_rate, row_share=row_share)
-    # MLlib limits leaves, not splits. Two leaves of half the size keep any smaller node whole.
-    leaf_rows = math.ceil(_positive(settings, "min_samples_split", whole=True) / 2)
+    if _positive(settings, "min_samples_split", whole=True) > 2:
+        raise ValueError("min_samples_split above 2 cannot be honoured: MLlib limits the size of leaves, not of splits")
     if not isinstance(settings["bootstrap"], bool):
         raise ValueError(f"bootstrap must be one of true, false, not {json.dumps(settings['bootstrap'])}")
-    return RandomForest(trees, depth, leaf_rows, settings["bootstrap"])
+    return RandomForest(trees, depth, min_leaf_rows=1, bootstrap=settings["bootstrap"])
 
 
 def _test_rates(learner: Learner, experiment: Experiment) -> list[float]:
