@@ -16,6 +16,8 @@ from starsieve.functions.numbers import column, is_numeric, number_sql
 
 log = logging.getLogger(__name__)
 
+DISPOSITION_RULES = {"certain": certain_label, "keyword": keyword_label}
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
@@ -44,7 +46,7 @@ def holdout_label_of(df: DataFrame, source: str) -> Column:
     return holdout_label(disposition_of(df, source), preferred)
 
 
-def _numbers(df: DataFrame, suppliers: Mapping[str, Sequence[str]]) -> list[Column]:
+def supplied_numbers(df: DataFrame, suppliers: Mapping[str, Sequence[str]]) -> list[Column]:
     """Each feature from the first of its columns that `df` has, or null if it has none."""
     fields = {field.name: field for field in df.schema}
     numbers = {
@@ -58,7 +60,7 @@ def mapped_features(df: DataFrame, source: str) -> list[Column]:
     """The 51 features of a catalogue, finite or null."""
     columns, headers = feature_columns(source), CATALOGS[source].resolve(df.columns)
     supplied = {feature: [headers.get(name, name)] for feature, name in columns.items()}
-    return _numbers(df, {feature: supplied.get(feature, []) for feature in FEATURES})
+    return supplied_numbers(df, {feature: supplied.get(feature, []) for feature in FEATURES})
 
 
 def _labelled_union(
@@ -86,11 +88,15 @@ def unify(catalogs: Mapping[str, DataFrame], rule: Callable[[Column], Column] =
 
 def unify_by_alias(catalogs: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that keywords can label, with source, row number, label and the 35 alias features."""
-    return _labelled_union(catalogs, lambda df, _: _numbers(df, ALIAS_FEATURES), keyword_label)
+    return _labelled_union(catalogs, lambda df, _: supplied_numbers(df, ALIAS_FEATURES), keyword_label)
 
 
-def unify_for_evaluation(catalogs: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row, candidates too, with the evaluation label and the 51 features."""
+def unify_for_evaluation(catalogs: Mapping[str, DataFrame], label_rule: str = "holdout") -> DataFrame:
+    """The rows that a rule can label, with the 51 features. The holdout rule labels all, candidates too."""
+    if label_rule in DISPOSITION_RULES:
+        return unify(catalogs, DISPOSITION_RULES[label_rule])
+    if label_rule != "holdout":
+        raise ValueError(f"the label rule must be holdout, {' or '.join(DISPOSITION_RULES)}, not {label_rule!r}")
     return union_all(
         df.select(
             F.lit(source).alias(SOURCE), ROW, holdout_label_of(df, source).alias(LABEL), *mapped_features(df, source)

@@ -10,7 +10,8 @@ from starsieve.domain.schemas import UPLOAD_TYPES
 from starsieve.functions.confidence import verdict_columns
 from starsieve.functions.numbers import finite, flag
 from starsieve.jobs import job
-from starsieve.models.saved import BEST_MODEL, SavedModels
+from starsieve.models.released import load_models
+from starsieve.models.saved import BEST_MODEL
 from starsieve.operators.cleaning import blank_outside
 from starsieve.sources.folders import output_folder
 from starsieve.sources.tables import REQUEST
@@ -35,13 +36,14 @@ def stream_score_uploads(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Blank implausible values in newly landed uploads, score them, and append each request once.
 
     A request may come again at any time, so its id is remembered without a watermark. Scoring
     comes first because it is row-local, which leaves a few columns to shuffle instead of fifty.
     """
-    saved = SavedModels.load(spark, data_dir)
+    saved = load_models(spark, model_dir or data_dir)
     uploads = read_landing(spark, data_dir, "uploaded_signals", UPLOAD_TYPES, files_per_batch)
     implausible = sum(
         flag((finite(F.col(name)) <= low) | (finite(F.col(name)) >= high))

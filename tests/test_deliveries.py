@@ -6,9 +6,11 @@ import random
 import re
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from starsieve.domain.catalogs import CATALOGS
+from starsieve.domain.features import FEATURES, feature_columns
 from starsieve.plans.deliveries.discovering import (
     discover_catalog_files,
     resolve_column_aliases,
@@ -20,7 +22,9 @@ from starsieve.plans.deliveries.inspecting import (
     profile_landed_files,
     validate_landed_files,
 )
+from starsieve.plans.scoring.own_files import score_landed_files
 from starsieve.sources.files import MISSING_TOKENS
+from tests.brute_force import best_model_verdicts
 from tests.helpers import assert_same_rows, read_arrow, write_tables
 
 # Odd and deliberately corrupt files, made up for these tests.
@@ -85,6 +89,7 @@ def typed(field: str) -> float | str | None:
 class File:
     def __init__(self, file_id, delivery_id, folder, file_name, file_text, **_):
         self.id, self.delivery, self.folder, self.name = file_id, delivery_id, folder, file_name
+        self.size = len((file_text or "").encode())
         self.format = next((kind for kind in ("csv", "json") if file_name.lower().endswith(f".{kind}")), None)
         hints = {"koi": "koi|kepler|cumulative", "toi": "toi|tess", "k2": "k2"}
         self.source = next((source for source, hint in hints.items() if re.search(hint, file_name.lower())), None)
@@ -218,3 +223,24 @@ def test_alias_resolution(spark, delivered, usable):
         for names in CATALOGS[file.source].aliases
     ]
     assert_same_rows(resolve_column_aliases(spark, delivered[0]), expected)
+
+
+def test_scores_of_every_row(spark, odd, out, delivered, usable):
+    namings = [dict(zip(FEATURES, FEATURES)), *map(feature_columns, ("koi", "toi", "k2"))]
+    rows, absent = {}, {}
+    for file in usable:
+        headers = [file.first_of(naming.get(feature) for naming in namings) for feature in FEATURES]
+        absent[file.id] = [feature for feature, header in zip(FEATURES, headers) if header is None]
+        for row_no, fields in enumerate(zip(*map(file.column, headers)), 1):
+            rows[file.id, row_no] = tuple(value if type(value) is float else None for value in map(typed, fields))
+    distinct = list(set(rows.values()))
+    scored = best_model_verdicts(pd.DataFrame(distinct, columns=FEATURES, dtype=float), odd)
+    verdicts = dict(zip(distinct, scored.itertuples(index=False)))
+    expected = [(*key, len(values) - values.count(None), *verdicts[values]) for key, values in rows.items()]
+    assert_same_rows(score_landed_files(spark, delivered[0], out.path, model_dir=odd), expected)
+
+    version = out.latest("file_predictions")
+    described = [(file.id, file.name, file.status, file.size, absent.get(file.id)) for file in delivered[1]]
+    assert_same_rows(version.read_table("files"), described)
+    totals = version.read_table("summaries").select("file_id", "total")
+    assert_same_rows(totals, [(file.id, len(file.rows)) for file in usable])

@@ -1,14 +1,16 @@
 import inspect
 
+import pandas as pd
 import pytest
 
 from starsieve import cli
 from starsieve.jobs import all_jobs
 from starsieve.plans.catalogs.acquisition import acquire_catalogs
+from starsieve.plans.catalogs.sanitizing import TRAIN
 from starsieve.plans.end_to_end import Stage, run_all_stages, run_stages
 from starsieve.plans.scoring.trained_models import evaluate_trained_models
 from tests.brute_force import sanitized
-from tests.helpers import read_pandas, to_pandas
+from tests.helpers import read_pandas, run_sql, to_pandas
 
 
 @pytest.fixture
@@ -17,24 +19,33 @@ def command(spark, monkeypatch):
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
-def test_all_stages_run_and_reuse_landed_files(spark, tiny, out):
-    acquire_catalogs(spark, tiny, out.path)
-    stages = run_all_stages(spark, tiny, out.path).collect()
-    kept = sum(len(sanitized(tiny, source)[0]) for source in ("koi", "toi", "k2"))
-    requests = read_pandas(tiny, "uploaded_signals").request_id.nunique()
+def test_all_stages_run_and_reuse_landed_files(spark, small, out):
+    acquire_catalogs(spark, small, out.path)
+    stages = run_all_stages(spark, small, out.path).collect()
+    kept = sum(len(sanitized(small, source)[0]) for source in ("koi", "toi", "k2"))
+    requests = read_pandas(small, "uploaded_signals").request_id.nunique()
     assert [(stage.status, stage.output_count) for stage in stages] == [
-        ("SUCCESS", count) for count in (430, kept, 65, 8, requests)
+        ("SUCCESS", count) for count in (4_300, kept, 65, 8, requests)
     ]
     assert len(list(out.history("raw/koi"))) == 1
     assert out.latest("predictions").read_table("rows").where("planet_probability BETWEEN 0 AND 1").count() == requests
 
     # The trained models are then judged on rows that no fitting saw, without being trained again.
-    results = to_pandas(evaluate_trained_models(spark, tiny, out.path))
-    held_out = sum(out.latest(f"sanitized/{source}").read_table("test").count() for source in ("koi", "toi", "k2"))
-    judged = results.set_index("data_quality")[["tn", "fp", "fn", "tp"]].sum(axis=1)
-    assert judged["good"].tolist() == [held_out] * 8 and judged["bad"].tolist() == [430 - kept] * 8
-    assert results.roc_auc[results.data_quality == "good"].min() > 0.6
-    assert len(list(out.history("models/catalog_suite"))) == 1
+    results = to_pandas(evaluate_trained_models(spark, small, out.path))
+    assert len(results) == 16 and len(list(out.history("models/catalog_suite"))) == 1
+    assert results.groupby("data_quality").roc_auc.min().min() > 0.8
+
+    labels = run_sql(small, "label_catalog_rows").to_pandas().set_index(["dataset_source", "source_row"]).certain_label
+    evaluation = out.latest("trained_evaluation")
+    judged = to_pandas(evaluation.read_table("predictions").where("model_name = 'voting'")).set_index("source_row")
+    copies = to_pandas(evaluation.read_table("copies_of_train_rows"))
+    for source in ("koi", "toi", "k2"):
+        raw = read_pandas(small, f"{source}_catalog").set_index("source_row")
+        contents, own = pd.util.hash_pandas_object(raw, index=False), judged[judged.dataset_source == source]
+        train = to_pandas(out.latest(f"sanitized/{source}").read_table(TRAIN)).source_row
+        set_apart = copies.source_row[copies.dataset_source == source]
+        assert own.is_confirmed.to_dict() == labels[source].drop([*train, *set_apart]).dropna().to_dict()
+        assert not contents[own.index].isin(contents[train]).any() and 0 < len(set_apart) < 0.1 * len(own)
 
 
 def test_only_a_required_stage_stops_the_run(out):

@@ -1,33 +1,34 @@
 import math
 from dataclasses import replace
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from starsieve.domain.features import FEATURES, feature_columns
+from starsieve.domain.features import FEATURES
 from starsieve.functions.arrow import from_matrix
 from starsieve.models.isolation import with_anomaly_score
 from starsieve.models.saved import SavedModels
-from starsieve.plans.expected_sql import expected_sql
+from starsieve.plans.preparation.training_table import prepare_training_table
+from starsieve.plans.scoring.follow_up import rank_open_candidates
+from starsieve.plans.scoring.own_files import score_own_rows
 from starsieve.plans.scoring.saved_models import evaluate_unseen_rows, validate_saved_models
 from starsieve.plans.scoring.uploads import flag_suspicious_planets, score_uploads
 from starsieve.sources.tables import read_uploads
-from tests.brute_force import sanitized
-from tests.helpers import assert_same_rows, finite, read_arrow, read_pandas, roc_auc, run_sql, to_pandas, write_tables
-
-
-def copy_of(data_dir: str, *names: str) -> dict[str, pa.Table]:
-    return {name: read_arrow(data_dir, name) for name in names}
-
-
-def sql_over(name: str, **tables) -> pd.DataFrame:
-    with duckdb.connect() as connection:
-        for table, rows in tables.items():
-            connection.register(table, rows)
-        return connection.sql(expected_sql()[name]).df()
+from tests.brute_force import best_model_verdicts, catalog_features, sanitized
+from tests.helpers import (
+    assert_same_rows,
+    copy_of,
+    read_arrow,
+    read_pandas,
+    roc_auc,
+    run_sql,
+    sql_over,
+    to_pandas,
+    write_tables,
+)
 
 
 def test_predictions_are_published_with_a_summary(spark, tiny, out):
@@ -56,12 +57,7 @@ def test_unseen_rows_are_evaluated_as_by_brute_force(spark, odd, out):
     parts = []
     for source in ("koi", "toi", "k2"):
         for quality, rows in zip(("good", "bad"), sanitized(odd, source)):
-            features = {
-                name: pd.to_numeric(rows[column], "coerce")
-                for name, column in feature_columns(source).items()
-                if column in rows
-            }
-            parts.append(finite(pd.DataFrame(features)).assign(eval_set=quality, is_confirmed=labels[source]))
+            parts.append(catalog_features(rows, source).assign(eval_set=quality, is_confirmed=labels[source]))
     rows = pd.concat(parts, ignore_index=True).rename_axis("signal_id").reset_index()
     saved = copy_of(odd, "saved_features", "saved_trees")
     scores = sql_over("saved_model_scores", signals=rows.reindex(columns=["signal_id", *FEATURES]), **saved)
@@ -74,10 +70,43 @@ def test_unseen_rows_are_evaluated_as_by_brute_force(spark, odd, out):
     assert version.read_table("curve_points").where("recall = 1 AND false_positive_rate = 1").count() == 6
 
 
-def test_an_absent_source_is_skipped(spark, tiny, tmp_path):
+def test_an_absent_source_is_skipped_and_named_but_a_corrupt_one_fails(spark, tiny, tmp_path, out):
     data_dir = write_tables(tmp_path, **copy_of(tiny, "k2_catalog", "saved_features", "saved_trees"))
-    results = to_pandas(evaluate_unseen_rows(spark, data_dir))
+    results = to_pandas(evaluate_unseen_rows(spark, data_dir, out.path))
     assert results[["tn", "fp", "fn", "tp"]].to_numpy().sum() == 3 * read_arrow(tiny, "k2_catalog").num_rows
+    assert (out.latest("evaluation") / "good").read_json("report.json")["skipped_sources"] == ["koi", "toi"]
+    prepare_training_table(spark, data_dir, out.path)
+    assert out.latest("training_table").read_json("metadata.json")["skipped_sources"] == ["koi", "toi"]
+
+    # Deliberately corrupt, made up for this test.
+    (tmp_path / "koi_catalog.parquet").write_text("not a table")
+    for job in (evaluate_unseen_rows, prepare_training_table):
+        with pytest.raises(Py4JJavaError, match="koi_catalog"):
+            job(spark, data_dir, out.path)
+
+
+def test_open_candidates_are_ranked_as_by_brute_force(spark, odd, out):
+    labels = run_sql(odd, "label_catalog_rows").to_pandas().set_index(["dataset_source", "source_row"]).keyword_label
+    parts = []
+    for source, name in {"koi": "kepoi_name", "toi": "toi", "k2": "pl_name"}.items():
+        kept = sanitized(odd, source)[0]
+        kept = kept[labels[source][kept.index].isna()]
+        probability = best_model_verdicts(catalog_features(kept, source), odd).planet_probability
+        parts += zip([source] * len(kept), kept.index, kept[name], probability)
+    parts.sort(key=lambda row: (-round(row[3], 12), *row[:2]))
+    names = ["Strong Candidate", "Likely Candidate", "Uncertain", "Likely Confirmed", "Strong Confirmed"]
+    tiers = pd.cut([row[3] for row in parts], [0, 0.3, 0.5, 0.7, 0.85, 1], labels=names)
+    expected = [(*row, tier if row[3] else None, no) for no, (row, tier) in enumerate(zip(parts, tiers), 1)]
+    assert_same_rows(rank_open_candidates(spark, odd, out.path), expected)
+    assert out.latest("follow_up").read_table("candidates").count() == len(expected) > 500
+
+
+def test_a_plain_file_and_a_single_observation_score_alike(spark, tiny, tmp_path):
+    (tmp_path / "mine.csv").write_text("note,pl_orbper,koi_period,planet_radius\nfirst,99,3.5,1.2\nsecond,99,n/a,x\n")
+    features = pd.DataFrame({"orbital_period": [3.5, None], "planet_radius": [1.2, None]}, [1, 2])
+    expected = list(best_model_verdicts(features.reindex(columns=FEATURES), tiny).itertuples())
+    assert_same_rows(score_own_rows(spark, tiny, file=str(tmp_path / "mine.csv")), expected)
+    assert_same_rows(score_own_rows(spark, tiny, observation='{"koi_period": 3.5, "pl_rade": 1.2}'), expected[:1])
 
 
 def test_validation_draws_a_stratified_test_set_and_survives_a_broken_model(spark, odd, tmp_path, out):

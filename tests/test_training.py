@@ -1,19 +1,23 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from starsieve.domain.features import FEATURES
-from starsieve.models import examples, extra_trees
+from starsieve.models import examples, extra_trees, instalments
 from starsieve.models.adaboost import AdaBoost
-from starsieve.models.ensembles import fit_blend
+from starsieve.models.ensembles import fit_blend, load_model, save_model
 from starsieve.models.experiment import Experiment, TrainedModel
 from starsieve.models.extra_trees import ExtraTrees
 from starsieve.models.forest import leaves_of
 from starsieve.models.mllib_trees import BoostedTrees, RandomForest
 from starsieve.models.svm import SupportVectorMachine
 from starsieve.plans.preparation.splitting import split_three_way
+from starsieve.plans.scoring.own_files import score_own_rows
+from starsieve.plans.scoring.saved_models import validate_saved_models
+from starsieve.plans.scoring.uploads import retrain_and_score_uploads, score_uploads
 from starsieve.plans.training.candidates import classify_three_way, pseudo_label_candidates
 from starsieve.plans.training.classifiers import (
     feature_importance,
@@ -23,13 +27,15 @@ from starsieve.plans.training.classifiers import (
     train_extra_trees,
     train_random_forest,
     train_svm,
+    train_with_class_weights,
 )
 from starsieve.plans.training.requests import learner_for, train_from_configs
 from starsieve.plans.training.suite import train_model_suite, train_stacking
 from starsieve.plans.training.validation import cross_mission_validation, cross_validate_model
 from starsieve.sources.tables import read_signals
+from starsieve.streaming.scoring import stream_score_uploads
 from tests.brute_force import feature_frame
-from tests.helpers import assert_same_rows, average_precision, read_pandas, roc_auc, to_pandas, write_tables
+from tests.helpers import assert_same_rows, average_precision, read_pandas, roc_auc, run_sql, to_pandas, write_tables
 
 
 def held_out_auc(predictions: pd.DataFrame, score: str = "planet_probability") -> float:
@@ -59,6 +65,7 @@ def test_a_classifier_is_accurate_on_held_out_rows_and_reloads(spark, large, out
     assert folder.read_json("record.json")["metrics"]["test"]["roc_auc"] == pytest.approx(
         held_out_auc(predictions, score)
     )
+    assert name != "svm" or folder.read_json("record.json")["iterations"] > 60
     reloaded = TrainedModel.load(folder).score(read_signals(spark, large), score)
     assert_same_rows(reloaded.select("signal_id", score), result.select("signal_id", score))
 
@@ -88,6 +95,22 @@ def test_adaboost_rounds_follow_from_their_stumps(spark, large, out):
     assert (rows.prediction == rows.is_confirmed)[~is_train].mean() > 0.8
 
 
+def test_every_stump_is_the_best_of_all_features_and_cuts(spark, small):
+    train = read_experiment(spark, small).train
+    rows, cuts = to_pandas(train.rows), train.cut_points(16)
+    values, labels, weights = np.stack(rows.vector), rows.is_confirmed.to_numpy(), np.ones(len(rows))
+
+    def impurity(feature: int, cut: float) -> float:
+        sides = np.bincount(2 * (values[:, feature] > cut) + labels, weights, 4).reshape(2, 2)
+        return sum(side.prod() / side.sum() for side in sides if side.any())
+
+    for stump in AdaBoost(25, bins=16).fit(train).stumps:
+        least = min(impurity(feature, cut) for feature, points in enumerate(cuts) for cut in points)
+        assert impurity(stump.feature, stump.threshold) == pytest.approx(least)
+        predicted = np.where(values[:, stump.feature] <= stump.threshold, stump.left_class, stump.right_class)
+        weights *= np.exp(stump.vote_weight * (predicted != labels))
+
+
 def test_adaboost_stops_after_a_perfect_stump_and_before_a_useless_one(spark):
     separable = experiment_on(spark, x=[1.0, 2.0, 3.0, 4.0], is_confirmed=[1, 1, 0, 0])
     assert AdaBoost(50).fit(separable.train).stumps == [(0, 2.0, 1, 0, 0.0, 1.0)]
@@ -107,6 +130,73 @@ def test_extra_tree_leaves_hold_the_class_shares_of_their_rows(spark, small, mon
         assert leaves["size"].min() >= 4 and 8 < len(leaves) <= 32
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [
+        ExtraTrees(3, 20, min_leaf_rows=1, trees_per_instalment=2),
+        RandomForest(3, 20, min_leaf_rows=1, bootstrap=False, trees_per_instalment=2),
+    ],
+)
+def test_trees_are_fully_grown_in_instalments_or_else_refused(spark, out, monkeypatch, learner):
+    stripes = experiment_on(spark, x=np.arange(8.0), is_confirmed=[0, 1] * 4)
+    # Room for two trees with a leaf per row, but not for three.
+    monkeypatch.setattr(instalments, "MAX_SHIPPED_NODES", 30)
+    save_model(learner.fit(stripes.train), out)
+    forest = load_model(out)
+    scored = to_pandas(forest.score(stripes.rows, "p"))
+    assert forest.trees == [2, 1] and scored.p.tolist() == scored.is_confirmed.tolist()
+    if isinstance(learner, RandomForest):
+        assert forest.importances == [1] and forest.class_probabilities(stripes.rows, "p").first().p == [1, 0]
+
+    monkeypatch.setattr(instalments, "MAX_SHIPPED_NODES", 29)
+    with pytest.raises(ValueError, match="over 29 nodes"):
+        learner.fit(stripes.train)
+
+
+def test_balanced_weights_make_both_classes_count_equally(spark):
+    lopsided = experiment_on(spark, x=[0.0] * 10 + [1.0] * 10, is_confirmed=[0] * 18 + [1] * 2)
+    weights = lopsided.train.balanced_weights()
+    assert weights == pytest.approx((20 / 36, 5))
+    for learner in (RandomForest(2, 1, bootstrap=False), ExtraTrees(2, 1, bins=2)):
+        scores = to_pandas(replace(learner, class_weights=weights).fit(lopsided.train).score(lopsided.rows, "p")).p
+        assert scores.tolist() == pytest.approx([0] * 10 + [9 / 13] * 10)
+    assert AdaBoost(1, class_weights=weights).fit(lopsided.train).stumps[0][2:5] == pytest.approx((0, 1, 2 / 9))
+
+
+def test_class_weights_trade_precision_for_recall(spark, large, out):
+    result = to_pandas(train_with_class_weights(spark, large, out.path))
+    version = out.latest("models/class_weighted")
+    recalls = {(fit["model_name"], fit["weighted"]): fit["recall"] for fit in version.read_json("comparison.json")}
+    assert len(result) == 30_000 and result.class_weight.notna().equals(result.split == "train")
+    for name, own in result.groupby("model_name"):
+        test, train = own[own.split == "test"], own[own.split == "train"]
+        assert train.groupby("is_confirmed").class_weight.sum().tolist() == pytest.approx([len(train) / 2] * 2)
+        assert min(held_out_auc(own, "plain_probability"), held_out_auc(own, "weighted_probability")) >= 0.85
+        assert test.weighted_probability.mean() > test.plain_probability.mean()
+        assert recalls[name, False] < recalls[name, True] == test.prediction[test.is_confirmed == 1].mean()
+        record = (version / name).read_json("record.json")
+        assert set(record["settings"]["class_weights"]) == set(train.class_weight) and record["training_seconds"] > 0
+
+
+def test_a_retrained_model_serves_every_scoring_job(spark, tiny, tmp_path, out):
+    result = retrain_and_score_uploads(spark, tiny, out.path, balanced=True)
+    summary, scores = out.latest("models/suite").read_json("summary.json"), ["request_id", "planet_probability"]
+    assert {row.model_name for row in result.collect()} == {summary["best_model"]}
+    assert len(summary["training_seconds"]) == 8 and summary["total_training_seconds"] > 0
+    assert_same_rows(result.select("request_id", "previous_probability"), run_sql(tiny, "score_uploads").select(scores))
+
+    assert_same_rows(score_uploads(spark, tiny, model_dir=out.path), result.drop("model_name", "previous_probability"))
+    streamed = stream_score_uploads(spark, tiny, model_dir=out.path).where("blanked_values = 0").select(scores)
+    assert_same_rows(streamed, result.join(streamed, "request_id", "semi").select(scores))
+    assert validate_saved_models(spark, tiny, model_dir=out.path).count() == 9
+
+    uploads = feature_frame(read_pandas(tiny, "uploaded_signals"), "request_id")
+    uploads.to_csv(tmp_path / "without_ids.csv", index=False)
+    from_file = score_own_rows(spark, tiny, file=str(tmp_path / "without_ids.csv"), model_dir=out.path)
+    by_request = to_pandas(result).set_index("request_id").planet_probability
+    assert_same_rows(from_file.select("source_row", "planet_probability"), enumerate(by_request[uploads.index], 1))
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_still_gives_probabilities(spark, label):
     experiment = experiment_on(spark, x=np.arange(12.0), is_confirmed=[label] * 12)
@@ -148,6 +238,9 @@ def test_suite_figures_follow_from_the_written_predictions(spark, large, out):
     ]
     assert version.read_json("summary.json")["features"] == list(FEATURES)
 
+    old, new = (to_pandas(score_uploads(spark, large, model_dir=home).sort("request_id")) for home in (None, out.path))
+    assert roc_auc(old.prediction, new.planet_probability) >= 0.9
+
 
 def test_cross_validation_scores_every_row_once(spark, large):
     metrics = {row.metric: row for row in cross_validate_model(spark, large).collect()}
@@ -187,6 +280,7 @@ def test_the_most_important_features_suffice(spark, large):
         ("random_forest", '{"n_estimators": true}', "positive number"),
         ("random_forest", '{"n_estimators": 2.5}', "whole number"),
         ("random_forest", '{"bootstrap": 1}', "one of"),
+        ("random_forest", '{"min_samples_split": 10}', "cannot be honoured"),
         ("boosted_trees", '{"max_depth": 31}', "at most 30"),
         ("boosted_trees", '{"subsample": 1.5}', "at most 1"),
     ],
