@@ -3,7 +3,7 @@
 The disguise is taken for a noisy channel. Each suspicious span becomes a lattice of what its
 characters could stand for, and Viterbi decoding finds the reading with the least channel cost plus
 cost under a character trigram model of the corpus. The span as written is always one of the
-readings, so "mp3" and "bookkeeper" survive wherever the corpus finds them natural.
+readings, so "mp3" and "bookkeeper" survive where the corpus finds them common.
 """
 
 from __future__ import annotations
@@ -31,10 +31,13 @@ LEETSPEAK = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 SPACERS = " ._*-"
-# Channel costs, in nats: a sign for a letter, a letter held too long, a spacer between letters.
-LEET_COST, REPEAT_COST, SPACER_COST = 2.0, 5.0, 0.5
+# Channel costs, in nats: a sign for a letter, a letter held too long, a spacer between two letters,
+# and a real break between words that hides among such spacers.
+LEET_COST, REPEAT_COST, SPACER_COST, BREAK_COST = 2.0, 5.0, 0.5, 7.0
 # A letter that is doubled in less than this share of its uses is suspicious when doubled.
 RARE_DOUBLING = 0.002
+# The corpus holds disguises too. Trigrams that look like one count for this little, or they would excuse themselves.
+DISTRUST = 0.001
 
 MAX_TRIGRAMS = 500_000
 CUT_ERROR = 1e-4
@@ -66,14 +69,20 @@ def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int =
     return {spelled(code): total for code, total in frequent}
 
 
+def _looks_disguised(trigram: str) -> bool:
+    has_sign = any(character in LEETSPEAK for character in trigram.rstrip("! "))
+    return any(map(str.isalpha, trigram)) and (has_sign or len(set(trigram)) == 1)
+
+
 class CharacterModel:
     """Trigram probabilities with Witten-Bell interpolation."""
 
     def __init__(self, trigrams: Mapping[str, int]) -> None:
         self.counts, self._totals, self._kinds = Counter(), Counter(), Counter()
         for trigram, count in trigrams.items():
+            weight = count * DISTRUST if _looks_disguised(trigram) else count
             for gram in (trigram, trigram[1:], trigram[2:]):
-                self.counts[gram] += count
+                self.counts[gram] += weight
         for gram, count in self.counts.items():
             self._totals[gram[:-1]] += count
             self._kinds[gram[:-1]] += 1
@@ -98,14 +107,13 @@ def lattice(span: str) -> Iterator[dict[str, float]]:
     runs = ["".join(run) for _, run in itertools.groupby(span)]
     for place, run in enumerate(runs):
         sign, readings = run[0], {}
-        is_exclamation = sign == "!" and place == len(runs) - 1
-        letters = sign if sign.isalpha() else LEETSPEAK.get(sign, "")
-        for letter in "" if is_exclamation else letters:
+        is_punctuation = place == len(runs) - 1 and (sign == "!" or len(run) > 2)
+        disguised = "" if is_punctuation else LEETSPEAK.get(sign, "")
+        for letter in sign if sign.isalpha() else disguised:
             for length in range(1, min(len(run), 2) + 1):
                 readings[letter * length] = LEET_COST * (letter != sign) + REPEAT_COST * (length < len(run))
-        if run in SPACERS and 0 < place < len(runs) - 1:
-            readings[""] = SPACER_COST
-        yield readings | {run: 0.0}
+        is_spacer = len(run) == 1 and run in SPACERS and 0 < place < len(runs) - 1
+        yield {"": SPACER_COST, run: BREAK_COST} if is_spacer else readings | {run: 0.0}
 
 
 def decode(span: str, model: CharacterModel) -> str:
@@ -120,8 +128,10 @@ def decode(span: str, model: CharacterModel) -> str:
                     reached[state] = total, (reading, path)
         best = reached
 
-    path = best[min(best, key=lambda state: best[state][0] + model.cost(state, " "))][1]
-    backwards = []
+    cost, last_state = min((so_far + model.cost(state, " "), state) for state, (so_far, _) in best.items())
+    if model.cost(" ", f"{span} ") <= cost:
+        return span
+    backwards, path = [], best[last_state][1]
     while path:
         reading, path = path
         backwards.append(reading)

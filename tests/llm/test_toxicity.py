@@ -33,7 +33,8 @@ def model(spark) -> ToxicityModel:
         ("(i.d.i.o.t)", "(idiot)"),
         ("l 0 s 3 r", "loser"),
         ("stuuuupiiid fooooool", "stupid fool"),
-        ("stuupid", "stupid"),
+        ("stuupid$$$", "stupid$$$"),
+        ("see a i a i book", "see a i a i book"),
         ("My mp3 list, 2024:\n\ntoo good!", "my mp3 list, 2024:\n\ntoo good!"),
     ],
 )
