@@ -78,3 +78,9 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") == -F.col("key"))).collect()
     sizes = [size for _, size in per_task]
     assert sum(sizes) == 300_000 and max(sizes) < 1.5 * 300_000 / 8
+
+
+def test_a_table_too_wide_for_one_pass_gets_all_its_medians(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "COLUMNS_PER_PASS", 2)
+    wide = spark.range(4).selectExpr("id AS a", "NULL AS b", "10 * id AS c")
+    assert exact_medians(wide, wide.columns) == {"a": 1.5, "b": 0, "c": 15}

@@ -143,3 +143,10 @@ def test_preview_shows_both_ends_and_a_random_few(spark, odd, tmp_path):
 
     short = write_tables(tmp_path, koi_catalog=read_arrow(odd, "koi_catalog").slice(0, 10))
     assert to_pandas(preview_rows(spark, short)).section.value_counts().to_dict() == {"head": 10, "tail": 5}
+
+
+def test_the_published_overview_has_the_size_in_bytes(spark, tmp_path, out):
+    (tmp_path / "log.csv").write_text("a,b\n1,x\n")
+    table_quality_summary(spark, str(tmp_path), ["log.csv"], out.path)
+    (overview,) = out.latest("table_overview").read_json("tables.json")
+    assert (overview["row_count"], overview["size_bytes"]) == (1, 8)
