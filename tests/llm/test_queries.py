@@ -16,6 +16,7 @@ from starsieve.llm.tokens import Vocabulary
 from tests.helpers import assert_same_rows, read_arrow, read_pandas, roc_auc, rows_of, to_pandas
 from tests.llm import test_near_dedup, test_substring_dedup
 from tests.llm.test_packing import assert_gapless
+from tests.test_executor_loss import lose_executor_state
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +100,11 @@ def test_main_texts_are_the_articles(spark, odd):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_main_texts(spark, odd), expected)
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.source_schedule])
+def test_places_are_the_same_after_an_executor_is_lost(spark, tiny, query):
+    result = query(spark, tiny)
+    before = result.collect()
+    lose_executor_state(spark)
+    assert_same_rows(result.collect(), before)
