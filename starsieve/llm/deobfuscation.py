@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import balanced, strings
 from starsieve.llm.rows import text_of
+from starsieve.llm.tasks import map_batches
 from starsieve.sources.folders import stage_table
 
 # The letters that each sign is used for in leetspeak.
@@ -42,7 +43,7 @@ DISTRUST = 0.001
 MAX_TRIGRAMS = 500_000
 CUT_ERROR = 1e-4
 CODE_POINT_BITS = 21
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 REMEMBERED = 1 << 16
 MARK = "\0"
 
@@ -60,7 +61,7 @@ def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int =
     def spelled(code: int) -> str:
         return "".join(chr(code >> CODE_POINT_BITS * place & (1 << CODE_POINT_BITS) - 1) for place in (2, 1, 0))
 
-    partial = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "code long, count long")
+    partial = map_batches(docs.select(text_of(text_col).alias("text")), count, "code long, count long")
     totals = stage_table(partial.groupBy("code").agg(F.sum("count").alias("count")))
     # A sketch of the counts finds the cut first, or every task would send its own `max_trigrams` best.
     share = 1 - max_trigrams / max(totals.count(), 1) - 2 * CUT_ERROR

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starsieve.llm.arrays import strings
 from starsieve.llm.html_tokens import LINK, PLAIN, Token, tokens_of
 from starsieve.llm.rows import text_of
+from starsieve.llm.tasks import map_batches, map_column
 
 MAX_LABELLED_PAGES = 10_000
 MAX_WEIGHTS = 20_000
@@ -119,7 +120,7 @@ def fit_content_weights(
     label = F.col(label_col) if label_col else F.lit(None).cast("string")
     is_chosen = F.pmod(F.xxhash64(html_col), F.lit(max(pages.count(), 1))) < max_pages
     sample = pages.where(is_chosen).select(text_of(html_col).alias("html"), label.alias("main_text")).distinct()
-    partial = sample.mapInArrow(_count_sightings, "tag string, zone string, inside long, seen long")
+    partial = map_batches(sample, _count_sightings, "tag string, zone string, inside long, seen long")
     totals = partial.groupBy("tag", "zone").agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
     commonest = totals.orderBy(F.desc("seen"), "tag", "zone").take(MAX_WEIGHTS)
     return ContentWeights({(tag, zone): (inside, seen) for tag, zone, inside, seen in commonest})
@@ -136,9 +137,9 @@ def extract_main_text(
     and repeated rows stay repeated.
     """
 
-    @F.arrow_udf("string")
-    def main_text(batch: pa.Array) -> pa.Array:
-        return pa.array([weights.main_text(page.as_py()) for page in batch], pa.string())
+    def main_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([weights.main_text(page) for page in strings(batch)], pa.string())
 
-    extracted = pages.withColumn(text_col, main_text(text_of(html_col)))
+    extracted = pages.withColumn(text_col, map_column(text_of(html_col), main_texts, "string"))
     return extracted if text_col == html_col else extracted.drop(html_col)

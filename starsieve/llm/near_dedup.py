@@ -31,6 +31,7 @@ from starsieve.llm.arrays import balanced, offsets_of
 from starsieve.llm.components import connected_components
 from starsieve.llm.rows import KeyTable, id_and_text
 from starsieve.llm.shingles import band_keys, shingle_sets, similarity_sketches
+from starsieve.llm.tasks import map_batches
 from starsieve.operators.joins import salted_join
 from starsieve.sources.folders import stage_table
 
@@ -104,7 +105,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
             keys = from_matrix(band_keys(similarity_sketches(sizes, hashes, bins), bands))
             yield pa.record_batch([batch["doc_id"], sizes, digests, keys], ["doc_id", "n_shingles", "digest", "bands"])
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return map_batches(texts, sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _sets(texts: DataFrame, words: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), hashes.view(np.int64))
             yield pa.record_batch([batch["doc_id"], lists], ["node", "shingles"])
 
-    return texts.mapInArrow(shingle, "node long, shingles array<long>")
+    return map_batches(texts, shingle, "node long, shingles array<long>")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from starsieve.llm.arrays import balanced, mix64, strings
+from starsieve.llm.tasks import map_batches
 
 PLACE_BITS = 16
 CHUNK_BYTES = 1 << PLACE_BITS
@@ -78,4 +79,4 @@ def cut_into_stretches(texts: DataFrame, window: int, anchor: int) -> DataFrame:
             yield pa.record_batch(columns, ["owner", "start", "end", "key", "digest", "recurs"])
 
     owner = texts.schema["owner"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"owner {owner}, start long, end long, key long, digest long, recurs boolean")
+    return map_batches(texts, cut, f"owner {owner}, start long, end long, key long, digest long, recurs boolean")

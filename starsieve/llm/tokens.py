@@ -2,8 +2,8 @@
 
 Texts are encoded in batches of about equal bytes, whatever their number of rows. A byte-level BPE
 vocabulary never merges across certain boundaries, such as the end of a word. Texts are split at
-all of them, so a long text is no larger a piece of work than a short one, and a segment that
-recurs within a batch is encoded once. Other kinds of vocabulary get whole texts.
+all of them, so a long text is no larger a piece of work than a short one, and a task encodes a
+segment that recurs only once. Other kinds of vocabulary get whole texts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 
 from starsieve.llm.arrays import byte_slices, offsets_of, strings
 from starsieve.llm.rows import id_and_text, text_of
+from starsieve.llm.tasks import map_column
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-BATCH_BYTES = 32 << 20
-BYTES_PER_CALL = 1 << 17
+BATCH_BYTES = 4 << 20
+REMEMBERED_BYTES = 24 << 20
+BYTES_PER_CALL = 1 << 15
 SEGMENTS_PER_STRING = 64
 # It holds a boundary, so no segment contains it, and it cannot overlap itself.
 SEPARATOR = "< >"
@@ -79,6 +82,7 @@ class Encoder:
     """Encodes as the vocabulary's library does by default, without added tokens, truncation or padding."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._separator_id = None
         if vocabulary.suffix == ".model":
             processor = SentencePieceProcessor(model_proto=vocabulary.content)
@@ -107,13 +111,27 @@ class Encoder:
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, edges, content]).cast(pa.binary())
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The ids of each distinct segment, which of them make up the texts, and where each text starts."""
+        """The ids of the known segments, which of them make up the texts, and where each text starts."""
         texts = texts.cast(pa.string())
         segments, firsts = (texts, np.arange(len(texts) + 1)) if self._separator_id is None else split_safely(texts)
         coded = segments.dictionary_encode()
-        distinct = coded.dictionary
-        calls = (self._encode_each(strings(distinct[rows])) for rows in byte_slices(distinct, BYTES_PER_CALL))
-        return pa.concat_arrays(list(calls)), coded.indices.to_numpy(), firsts
+        places = self._learn(coded.dictionary)
+        return self._known_ids, places[coded.indices.to_numpy()], firsts
+
+    def _learn(self, segments: pa.Array) -> np.ndarray:
+        """Encode those of the distinct `segments` that are new, and return the places of all among the known."""
+        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            # The segments that were met first are the common ones.
+            self._known, self._known_ids = (each[: len(each) // 2] for each in (self._known, self._known_ids))
+        matches = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1, np.int32)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+
+        new = segments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (self._encode_each(strings(new[rows])) for rows in byte_slices(new, BYTES_PER_CALL))
+        self._known, self._known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *calls])
+        return places
 
     def _encode_each(self, segments: list[str]) -> pa.Array:
         if self._separator_id is None:
@@ -139,14 +157,13 @@ def _may_split(tokenizer: Tokenizer) -> bool:
 def _encoding(spark: SparkSession, vocabulary: str, text: str | Column, method, result_type: str) -> Column:
     shared = spark.sparkContext.broadcast(vars(Vocabulary.read(vocabulary)))
 
-    @F.arrow_udf(result_type)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(**shared.value))
         for texts in batches:
             for rows in byte_slices(texts, BATCH_BYTES):
                 yield method(encoder, texts[rows])
 
-    return encode(text_of(text))
+    return map_column(text_of(text), encode, result_type)
 
 
 def token_count(spark: SparkSession, text: str | Column, vocabulary: str = DEFAULT_VOCABULARY) -> Column:

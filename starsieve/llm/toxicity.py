@@ -21,6 +21,7 @@ from starsieve.functions.arrow import lists_by_row
 from starsieve.llm.arrays import balanced, byte_slices
 from starsieve.llm.deobfuscation import Restorer, count_trigrams
 from starsieve.llm.rows import KeyTable, id_and_text, text_of
+from starsieve.llm.tasks import map_batches, map_column
 from starsieve.sources.folders import Folder, stage_table
 
 MAX_EXAMPLES = 30_000
@@ -30,7 +31,7 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # The prior: every cue is taken to have stood in clean texts too, and part of its blame to be chance.
 PRIOR_CLEAN_TEXTS, CHANCE_BLAME = 1.0, 0.25
 FITTING_STEPS = 300
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,13 @@ class ToxicityModel:
 
 
 def _after_restoring(trigrams: dict[str, int], text: str | Column, function, result_type: str) -> Column:
-    @F.arrow_udf(result_type)
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(trigrams)
         for texts in batches:
             for rows in byte_slices(texts, BATCH_BYTES):
                 yield function(restorer(texts[rows]))
 
-    return restore(text_of(text))
+    return map_column(text_of(text), restore, result_type)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +113,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely_cues(examples: DataFrame, max_cues: int) -> list[str]:
     """The cues that recur in toxic texts and are no commoner in clean ones, the most telling first."""
     sums = [F.sum(side).alias(side) for side in ("toxic", "clean")]
-    words = examples.mapInArrow(_word_counts, "word string, toxic long, clean long").groupBy("word").agg(*sums)
+    words = map_batches(examples, _word_counts, "word string, toxic long, clean long").groupBy("word").agg(*sums)
     forms = F.array_distinct(F.array("word", *(F.substring("word", 1, length) for length in STEM_LENGTHS)))
     cues = words.where("word != ' '").select(F.explode(forms).alias("cue"), "toxic", "clean").groupBy("cue").agg(*sums)
     telling = cues.where("toxic >= greatest(2, clean)").orderBy(F.expr("-toxic * toxic / (toxic + 2 * clean)"), "cue")
@@ -167,7 +167,7 @@ def fit_toxicity(
             lists = lists_by_row(owners, pa.array(found, pa.int32()), len(batch))
             yield pa.record_batch([lists, batch["toxic"]], ["cues", "toxic"])
 
-    listed = examples.mapInArrow(list_cues, "cues array<int>, toxic boolean")
+    listed = map_batches(examples, list_cues, "cues array<int>, toxic boolean")
     rows = listed.orderBy(F.xxhash64("cues"), "toxic").take(max_examples)
     strengths, leak = fit_noisy_or([row.cues for row in rows], np.array([row.toxic for row in rows]), len(cues))
     return ToxicityModel(unfitted.trigrams, {cue: each for cue, each in zip(cues, strengths.tolist()) if each}, leak)

@@ -8,12 +8,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starsieve.llm import tokens
 from starsieve.llm.arrays import byte_slices
 from starsieve.llm.tokens import Encoder, Vocabulary, count_tokens, split_safely
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import prose
 
-FRAGMENTS = [*"aZé中1.,'! \n\t\r\x1c\x85\xa0\u1680\u2003\u3000\U0001f680", "'s", "'ll", "  ", "< >", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aZé中1.,'! \n\t\r\x1c\x85\xa0\u1680\u2003\u3000\U0001f680"]
+FRAGMENTS += ["'s", "'ll", "  ", "< >", "<|endoftext|>", "the"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(max_size=20)
 
 
@@ -36,6 +38,13 @@ def test_splitting_never_changes_the_ids(library, encoder, texts):
     assert encoder.lengths(batch).to_pylist() == list(map(len, expected))
 
 
+def test_forgetting_segments_changes_no_count(library, encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5_000)
+    for seed in range(5):
+        text = prose(random.Random(seed), 1_000)
+        assert encoder.lengths(pa.array([text])).to_pylist() == [len(library.encode(text))]
+
+
 def test_a_long_text_becomes_short_segments():
     text = prose(random.Random(6), 5_000)
     segments = split_safely(pa.array([text]))[0].to_pylist()
