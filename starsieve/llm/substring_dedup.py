@@ -73,7 +73,9 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor: int, shard_bytes: in
     stretches = stage_table(cut_into_stretches(texts, window, anchor))
     varied = (F.min("digest") != F.max("digest")) | F.bool_or("recurs")
     keys = stretches.groupBy("key").agg(F.count("*").alias("count"), varied.alias("varied"))
-    shared = stage_table(stretches.drop("recurs").join(keys.where("count > 1 OR varied").drop("count"), "key"))
+    # Joined straight to the aggregate, the stretches of a hot key could not be spread over several tasks.
+    repeated = stage_table(keys.where("count > 1 OR varied").drop("count"))
+    shared = stage_table(stretches.drop("recurs").join(repeated, "key"))
 
     example = F.min(F.struct("owner", "start", "end")).alias("example")
     variants = shared.where("varied").groupBy("key", "digest").agg(F.count("*").alias("copies"), example)
