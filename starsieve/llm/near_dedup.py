@@ -140,8 +140,9 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `leader` that are links. A busy leader's set is spread over many tasks."""
-    pairs = stage_table(pairs.select("node", "leader"))
-    both = salted_join(pairs, sets.toDF("leader", "leading"), ["leader"], "node").join(sets, "node")
+    asked = KeyTable.of(pairs.select("node", "leader"))
+    following, leading = (asked.by(side).listed(sets, F.col("node")) for side in ("node", "leader"))
+    both = salted_join(asked.table, leading.toDF("leader", "leading"), ["leader"], "node").join(following, "node")
     overlap = F.size(F.array_intersect("shingles", "leading"))
     return both.where(similarity.is_enough(overlap, F.size("shingles"), F.size("leading"))).select("node", "leader")
 

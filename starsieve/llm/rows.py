@@ -55,6 +55,9 @@ class KeyTable:
     def is_small(self) -> bool:
         return self.size <= MAX_BROADCAST_KEYS
 
+    def by(self, column: str) -> KeyTable:
+        return KeyTable(self.table.select(column), self.size)
+
     def joined(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         """Join `rows` to this table, whose columns come last. A null key matches a null key."""
         side = self.table.toDF(*(unused_name(rows, name) for name in self.table.columns))
@@ -72,8 +75,8 @@ def attach(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -> Da
 
     If those keys are few enough to broadcast, only the rows that have a note are shuffled.
     """
-    notes = stage_table(notes)
-    noted = KeyTable(notes.select(key), notes.count())
+    staged = KeyTable.of(notes)
+    notes, noted = staged.table, staged.by(key)
     if not noted.is_small:
         return rows.join(notes, key, how)
     matched = noted.listed(rows, F.col(key)).join(notes, key)
