@@ -5,13 +5,12 @@ releases block j of a source with weight w at time floor(j / w) and wants it don
 ceil((j + 1) / w). Taking the released block with the earliest deadline at each step keeps every
 source less than one block away from its share, at all times.
 
-With weights as whole slots of a period, the schedule repeats after one period. That period is
-worked out once, and each document finds its own time from its source's running total.
+`pfair` works out the time of every block from the exact weights, and each document finds its block
+from its source's running total.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from fractions import Fraction
@@ -19,14 +18,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.llm.pfair import Pfair, timetable
 from starsieve.llm.rows import KeyTable, row_key
 from starsieve.operators.bounded import collect_bounded, local_table
 from starsieve.operators.cumulative import running_totals
 from starsieve.sources.folders import stage_table
 
 BLOCK_SIZE = 4_096
-MAX_PERIOD = 100_000
 MAX_SOURCES = 10_000
+SIMPLE_DENOMINATOR = 1_000
 
 Weights = Mapping[Hashable, float]
 
@@ -40,31 +40,25 @@ def damped_weights(sizes: Mapping[Hashable, int], exponent: float = 0.5) -> dict
     return {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
 
 
+def _as_fraction(weight: float) -> Fraction:
+    """A fraction that rounds to this very float: a simple one such as 1/3, or else its decimal digits."""
+    simple = Fraction(weight).limit_denominator(SIMPLE_DENOMINATOR)
+    return simple if float(simple) == weight else Fraction(str(weight))
+
+
 def slots_per_period(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of `weights`: exact if a period allows, else each rounded down."""
+    """The smallest whole numbers in exactly the proportions of `weights`, however large they have to be."""
     if not all(0 <= weight < math.inf for weight in weights) or weights and not any(weights):
         raise ValueError("weights must be finite and not negative, and one must be positive")
-    exact = [Fraction(weight).limit_denominator(MAX_PERIOD**2) for weight in weights]
+    exact = [_as_fraction(weight) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [math.floor(weight / total * period) for weight in exact]
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
 def pfair_period(slots: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
     """Source number, block, time, release and deadline of each step of one period."""
-    period = sum(slots)
-
-    def window(source: int, block: int) -> tuple[int, int, int, int]:
-        return block * period // slots[source], -(-(block + 1) * period // slots[source]), source, block
-
-    waiting, released = sorted(window(source, 0) for source, count in enumerate(slots) if count), []
-    for time in range(period):
-        while waiting and waiting[0][0] <= time:
-            release, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, block, release))
-        deadline, source, block, release = heapq.heappop(released)
-        yield source, block, time, release, deadline
-        heapq.heappush(waiting, window(source, block + 1))
+    return Pfair(slots, slots, sum(slots)).steps(0, sum(slots))
 
 
 def schedule_sources(
@@ -80,14 +74,14 @@ def schedule_sources(
     """Per row: `doc_id`, `source`, `size`, `weight`, `start`, `block`, `release`, `deadline`, `time`, `selected`.
 
     `weights` are shares of `size`, by default the text's bytes, and default to `damped_weights`.
-    `weight` is the share in force, which is exact to about 1 / MAX_PERIOD. A document lies at `start`
-    in its source and takes the time of the block that it starts in, so the training order is by
-    `time` and `start`. The mix ends when a source would run out; later documents are not `selected`.
-
-    A null source is a source. One whose share is below 1 / MAX_PERIOD has no times and is not
-    selected, and weights for absent sources are ignored. A size counts as at least 1, also for null
-    and empty texts, and a long text spans many blocks. Repeated rows are scheduled one after the
-    other, and ids may be null. More than MAX_SOURCES sources are an error.
+    `weight` is the source's share of all weights. A document lies at `start` in its source and takes
+    the time of the block that it starts in, so the training order is by `time` and `start`. The mix
+    ends when a source would run out; later documents have times too, but are not `selected`.
+
+    A null source is a source. Only one without a positive weight has no times, and weights for absent
+    sources are ignored. A size counts as at least 1, also for null and empty texts, and a long text
+    spans many blocks. Repeated rows are scheduled one after the other, and ids may be null. More than
+    MAX_SOURCES sources are an error, as is a deadline beyond 64 bits.
     """
     columns = _scheduled(docs, weights, size, block_size, seed, id_col, text_col, source_col)
     return columns.select(F.col("row.id").alias("doc_id"), *columns.columns[1:])
@@ -129,30 +123,19 @@ def _scheduled(
 
     weights = damped_weights(blocks) if weights is None else weights
     slots = slots_per_period([weights.get(source, 0) for source in blocks])
-    period, steps = sum(slots), list(pfair_period(slots))
-    supply = list(blocks.values())
-    runs_out = (supply[no] // slots[no] * period + at for no, turn, at, *_ in steps if turn == supply[no] % slots[no])
-    end = min(runs_out, default=0)
+    period = sum(slots)
+    # Each source asks for one block more than it has, and the first such block to get its turn ends the mix.
+    asked = [count + 1 if share else 0 for count, share in zip(blocks.values(), slots)]
+    steps = timetable(spark, Pfair(slots, asked, period))
+    end = steps.groupBy("source_no").agg(F.max("time").alias("time")).agg(F.min("time")).first()[0] or 0
 
-    source_schema = f"name {rows.schema['source'].dataType.simpleString()}, source_no long, slots long"
-    sources = local_table(spark, zip(blocks, range(len(slots)), slots), source_schema)
+    source_schema = f"name {rows.schema['source'].dataType.simpleString()}, source_no long, weight double"
+    sources = local_table(spark, ((name, no, slots[no] / period) for no, name in enumerate(blocks)), source_schema)
     numbered = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     summed = running_totals(numbered, ["source_no"], [F.xxhash64("row", F.lit(seed)), "row"], ["size"])
     in_blocks = summed.withColumn("start", F.expr("running_size - size")).withColumn(
         "block", F.expr(f"start DIV {block_size}")
     )
-    timetable = local_table(spark, steps, "source_no long, turn long, time long, release long, deadline long")
-    timed = in_blocks.withColumn("turn", F.try_mod("block", "slots")).join(
-        F.broadcast(timetable), ["source_no", "turn"], "left"
-    )
-    elapsed = F.expr("block DIV nullif(slots, 0)") * period
-    return timed.select(
-        "row",
-        "source",
-        "size",
-        (F.col("slots") / max(period, 1)).alias("weight"),
-        "start",
-        "block",
-        *((elapsed + F.col(name)).alias(name) for name in ("release", "deadline", "time")),
-        F.coalesce(elapsed + timed["time"] < end, F.lit(False)).alias("selected"),
-    )
+    timed = in_blocks.join(steps.hint("merge"), ["source_no", "block"], "left")
+    selected = F.coalesce(F.col("time") < end, F.lit(False)).alias("selected")
+    return timed.select("row", "source", "size", "weight", "start", "block", "release", "deadline", "time", selected)

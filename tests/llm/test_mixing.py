@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starsieve.llm.mixing import damped_weights, mix_sources, pfair_period, schedule_sources, slots_per_period
+from starsieve.llm.pfair import Pfair
 from tests.helpers import assert_same_rows, to_pandas
 from tests.llm.corpora import table
 
@@ -29,6 +30,47 @@ def test_no_source_is_ever_a_whole_block_from_its_share(slots):
     assert served.tolist() == slots
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 25)), min_size=1, max_size=7), st.integers(1, 40))
+def test_ranges_of_time_give_the_serial_schedule(sources, count):
+    slots, supply = zip(*sources)
+    period, expected, time = sum(slots), [], 0
+    due = sorted(
+        (-(-(block + 1) * period // share), source, block, block * period // share)
+        for source, (share, blocks) in enumerate(sources)
+        for block in range(blocks)
+    )
+    while due:
+        time = max(time, min(release for *_, release in due))
+        deadline, source, block, release = due.pop(next(no for no, each in enumerate(due) if each[3] <= time))
+        expected.append((source, block, time, release, deadline))
+        time += 1
+
+    pfair = Pfair(slots, supply, period)
+    ranges = pfair.ranges(count)
+    runs = zip(ranges, pfair.backlogs(pfair.trial(*each) for each in ranges))
+    assert [step for each, backlog in runs for step in pfair.steps(*each, backlog) if step[2] < each[1]] == expected
+
+
+def test_a_source_with_a_share_of_a_millionth_is_kept_whole(spark):
+    sizes = {"large": [49_999] * 20, "small": [1] * 19, "tiny": [1]}
+    docs = table(spark, [(no, str(size), source) for source, each in sizes.items() for no, size in enumerate(each)])
+    weights = {"large": 0.99998, "small": 1.9e-5, "tiny": 1e-6}
+    rows = to_pandas(schedule_sources(docs, weights, size=F.col("text"), block_size=1))
+    assert len(rows) == 40 and rows.selected.all() and (rows.weight == rows.source.map(weights)).all()
+    slots = rows.source.map({source: sum(each) for source, each in sizes.items()})
+    assert (rows.release == rows.block * 10**6 // slots).all()
+    assert (rows.deadline == -(-(rows.block + 1) * 10**6 // slots)).all()
+    assert rows.time.is_unique and rows.time.between(rows.release, rows.deadline - 1).all()
+
+
+def test_work_follows_the_blocks_however_small_a_weight_is(uneven):
+    rows = to_pandas(schedule_sources(uneven, {"hot": 1, "cold": 1e-12}, block_size=100).where("source = 'cold'"))
+    assert len(rows) == 300 and rows.time.between(rows.release, rows.deadline - 1).all()
+    with pytest.raises(ValueError, match="64 bits"):
+        schedule_sources(uneven, {"hot": 1, "cold": 1e-30})
+
+
 def test_weights_become_slots():
     assert slots_per_period([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0] and slots_per_period([1 / 3, 2 / 3]) == [1, 2]
     assert damped_weights({"a": 1, "b": 1, "c": 8, "d": 90, "e": 400}) == {"a": 1, "b": 1, "c": 8, "d": 90, "e": 200}
