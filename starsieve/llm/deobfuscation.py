@@ -35,6 +35,9 @@ SPACERS = " ._*-"
 # Channel costs, in nats: a sign for a letter, a letter held too long, a spacer between two letters,
 # and a real break between words that hides among such spacers.
 LEET_COST, REPEAT_COST, SPACER_COST, BREAK_COST = 2.0, 5.0, 0.5, 7.0
+# Three or more lone letters in a row are taken for spelled out. Between other fragments a break is the rule,
+# and joining them is what costs. Anything longer than a fragment is taken for a word.
+JOIN_COST, FRAGMENT_LETTERS = 4.0, 3
 # A letter that is doubled in less than this share of its uses is suspicious when doubled.
 RARE_DOUBLING = 0.002
 # The corpus holds disguises too. Trigrams that look like one count for this little, or they would excuse themselves.
@@ -46,6 +49,14 @@ CODE_POINT_BITS = 21
 BATCH_BYTES = 1 << 20
 REMEMBERED = 1 << 16
 MARK = "\0"
+RUN = re.compile(rf"[{SPACERS}]+|(.)\1*", re.DOTALL)
+SIGNS = "".join(map(re.escape, LEETSPEAK))
+# A sign, a doubled letter or a lone letter between spacers, whose readings depend on those around them.
+ENTANGLED = re.compile(rf"[{SIGNS}]|(\w)\1|[{SPACERS}]\w[{SPACERS}]")
+# Each run of spacers with the two characters on either side, which are all that its trigrams see.
+JOINT = re.compile(rf"(?=(.\w)([{SPACERS}]+)(\w.))", re.DOTALL)
+# These two read one `_kind` per run.
+GAP, SPELLED_OUT = re.compile("[a!] [a!]"), re.compile("(?<![a!])(?:[a!] ){2,}[a!](?!!?a)")
 
 
 def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int = MAX_TRIGRAMS) -> dict[str, int]:
@@ -88,6 +99,7 @@ class CharacterModel:
             self._totals[gram[:-1]] += count
             self._kinds[gram[:-1]] += 1
         self._surprise = lru_cache(REMEMBERED)(lambda gram: -math.log(self.probability(gram)))
+        self.cost = lru_cache(REMEMBERED)(self._cost)
 
     def probability(self, gram: str) -> float:
         """Of the last character, given the others."""
@@ -96,25 +108,35 @@ class CharacterModel:
         kinds = self._kinds[context]
         return (self.counts[gram] + kinds * fallback) / (self._totals[context] + kinds) if kinds else fallback
 
-    def cost(self, context: str, reading: str) -> float:
+    def _cost(self, context: str, reading: str) -> float:
         text, total = context + reading, 0.0
         for end in range(len(context) + 1, len(text) + 1):
             total += self._surprise(text[max(0, end - 3) : end])
         return total
 
 
+def _kind(run: str) -> str:
+    """A space for spacers, "a" for what may be a letter, and "," for anything else. "!" may be either."""
+    sign = run[0]
+    return " " if sign in SPACERS else "!" if sign == "!" else "a" if sign.isalpha() or sign in LEETSPEAK else ","
+
+
 def lattice(span: str) -> Iterator[dict[str, float]]:
-    """Per run of equal characters, what it may stand for and at which channel cost."""
-    runs = ["".join(run) for _, run in itertools.groupby(span)]
+    """Per run of spacers or of equal characters, what it may stand for and at which channel cost."""
+    runs = [run[0] for run in RUN.finditer(span)]
+    kinds = "".join(map(_kind, runs))
+    spelled_out = {place for stretch in SPELLED_OUT.finditer(kinds) for place in range(*stretch.span())}
     for place, run in enumerate(runs):
+        if place and GAP.match(kinds, place - 1):
+            yield {"": SPACER_COST, run: BREAK_COST} if place in spelled_out else {"": JOIN_COST, run: 0.0}
+            continue
         sign, readings = run[0], {}
         is_punctuation = place == len(runs) - 1 and (sign == "!" or len(run) > 2)
         disguised = "" if is_punctuation else LEETSPEAK.get(sign, "")
         for letter in sign if sign.isalpha() else disguised:
             for length in range(1, min(len(run), 2) + 1):
                 readings[letter * length] = LEET_COST * (letter != sign) + REPEAT_COST * (length < len(run))
-        is_spacer = len(run) == 1 and run in SPACERS and 0 < place < len(runs) - 1
-        yield {"": SPACER_COST, run: BREAK_COST} if is_spacer else readings | {run: 0.0}
+        yield readings | {run: 0.0}
 
 
 def decode(span: str, model: CharacterModel) -> str:
@@ -140,13 +162,15 @@ def decode(span: str, model: CharacterModel) -> str:
 
 
 def suspicious_spans(model: CharacterModel) -> str:
-    """An RE2 pattern for spaced-out letters, and for words with a sign or an over-long run in them."""
+    """An RE2 pattern for rows of short fragments, and for words with a sign or an over-long run in them."""
     letters = sorted(gram for gram in model.counts if len(gram) == 1 and gram.islower())
     held = [one * (2 if model.counts[one * 2] < RARE_DOUBLING * model.counts[one] else 3) for one in letters]
-    signs = "".join(map(re.escape, LEETSPEAK))
-    glyph, edge = rf"[\pL{signs}]", rf"[^\pL{signs}]"
-    clue = "|".join([rf"[{signs}]\pL", rf"\pL[{signs.replace('!', '')}]", *held])
-    spaced = rf"(?:^|{edge})(?:{glyph}[{SPACERS}]){{2,}}{glyph}(?:{edge}|!|$)"
+    glyph, edge = rf"[\pL{SIGNS}]", rf"[^\pL{SIGNS}]"
+    clue = "|".join([rf"[{SIGNS}]\pL", rf"\pL[{SIGNS.replace('!', '')}]", *held])
+    long_runs = [f"{one * FRAGMENT_LETTERS}{one}+" for one in letters]
+    fragment = "(?:" + "|".join([f"{glyph}{{1,{FRAGMENT_LETTERS}}}", *long_runs]) + ")!*"
+    # A row goes on across any edge, because a match uses up the edge that the next one would have to start with.
+    spaced = rf"(?:^|{edge}){fragment}(?:{edge}+{fragment})+(?:{edge}|$)"
     return f"{spaced}|{glyph}*(?:{clue}){glyph}*"
 
 
@@ -154,9 +178,19 @@ class Restorer:
     """Lives for one task, and remembers the spans that it has decoded."""
 
     def __init__(self, trigrams: Mapping[str, int]) -> None:
-        model = CharacterModel(trigrams)
+        self._model = model = CharacterModel(trigrams)
         self._pattern = suspicious_spans(model)
-        self._restore = lru_cache(REMEMBERED)(lambda span: span.replace(span.strip(), decode(span.strip(), model)))
+        self._restore, self._pays_to_join = map(lru_cache(REMEMBERED), (self._decoded, self._join_is_cheaper))
+
+    def _join_is_cheaper(self, before: str, gap: str, after: str) -> bool:
+        return self._model.cost(before, after) + JOIN_COST < self._model.cost(before, gap + after)
+
+    def _decoded(self, span: str) -> str:
+        """Most spans are plain short words. Their gaps are independent, so if none pays to close, `decode` agrees."""
+        core = span.strip()
+        if ENTANGLED.search(core) or any(itertools.starmap(self._pays_to_join, JOINT.findall(f" {core} "))):
+            return span.replace(core, decode(core, self._model))
+        return span
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with their suspicious spans decoded."""

@@ -32,6 +32,16 @@ def model(spark) -> ToxicityModel:
         ("see s t u p i d book", "see stupid book"),
         ("(i.d.i.o.t)", "(idiot)"),
         ("l 0 s 3 r", "loser"),
+        ("i. d. i. o. t", "idiot"),
+        ("i d i o t", "idiot"),
+        ("i  d  i  o  t", "idiot"),
+        ("id iot", "idiot"),
+        ("s t uu p i d", "stupid"),
+        ("s - t - uuuuu - p - i - d!", "stupid!"),
+        ("see the id iot at noon", "see the idiot at noon"),
+        ("see you\ni d i o t", "see you\nidiot"),
+        ("the id!ot", "the idiot"),
+        ("you and i see my book. see you at noon", "you and i see my book. see you at noon"),
         ("stuuuupiiid fooooool", "stupid fool"),
         ("stuupid$$$", "stupid$$$"),
         ("see a i a i book", "see a i a i book"),
@@ -42,6 +52,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, written, resto
     assert Restorer(model.trigrams)(pa.array([written])).to_pylist() == [restored]
 
 
+def test_every_row_of_short_fragments_is_read_as_viterbi_reads_it(model):
+    words, characters = random.Random(17), CharacterModel(model.trigrams)
+    fragments = "id iot i ot stu pid lo ser fo ol the a you at my see l0 s3r".split()
+    spans = [gap.join(words.choices(fragments, k=words.randint(2, 5))) for gap in [" ", ". ", "-"] * 700]
+    assert Restorer(model.trigrams)(pa.array(spans)).to_pylist() == [decode(span, characters) for span in spans]
+
+
 def test_trigrams_are_counted_in_all_texts_and_the_most_frequent_are_kept(spark):
     assert count_trigrams(documents(spark, ["Éa\néa", "éab x"]), max_trigrams=2) == {" éa": 3, "éa ": 2}
 
