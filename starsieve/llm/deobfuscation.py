@@ -43,8 +43,6 @@ RARE_DOUBLING = 0.002
 # The corpus holds disguises too. Trigrams that look like one count for this little, or they would excuse themselves.
 DISTRUST = 0.001
 
-MAX_TRIGRAMS = 500_000
-CUT_ERROR = 1e-4
 CODE_POINT_BITS = 21
 BATCH_BYTES = 1 << 20
 REMEMBERED = 1 << 16
@@ -59,8 +57,12 @@ JOINT = re.compile(rf"(?=(.\w)([{SPACERS}]+)(\w.))", re.DOTALL)
 GAP, SPELLED_OUT = re.compile("[a!] [a!]"), re.compile("(?<![a!])(?:[a!] ){2,}[a!](?!!?a)")
 
 
-def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int = MAX_TRIGRAMS) -> dict[str, int]:
-    """Character trigrams of all texts in lower case. The model keeps the most frequent and backs off for the rest."""
+def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int | None = None) -> dict[str, int]:
+    """Every character trigram of all texts in lower case, the most frequent first.
+
+    The result grows with the number of different trigrams. A caller that prefers a smaller model to a
+    whole one passes `max_trigrams`, and loses the other counts at every order.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced(batches, BATCH_BYTES):
@@ -74,11 +76,9 @@ def count_trigrams(docs: DataFrame, text_col: str = "text", max_trigrams: int =
 
     partial = map_batches(docs.select(text_of(text_col).alias("text")), count, "code long, count long")
     totals = stage_table(partial.groupBy("code").agg(F.sum("count").alias("count")))
-    # A sketch of the counts finds the cut first, or every task would send its own `max_trigrams` best.
-    share = 1 - max_trigrams / max(totals.count(), 1) - 2 * CUT_ERROR
-    (least,) = totals.approxQuantile("count", [share], CUT_ERROR) if share > 0 else [0]
-    frequent = totals.where(F.col("count") >= least).orderBy(F.desc("count"), "code").take(max_trigrams)
-    return {spelled(code): total for code, total in frequent}
+    ordered = totals.orderBy(F.desc("count"), "code")
+    kept = (ordered if max_trigrams is None else ordered.limit(max_trigrams)).toArrow()
+    return dict(zip(map(spelled, kept["code"].to_pylist()), kept["count"].to_pylist()))
 
 
 def _looks_disguised(trigram: str) -> bool:

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -63,6 +64,16 @@ def test_trigrams_are_counted_in_all_texts_and_the_most_frequent_are_kept(spark)
     assert count_trigrams(documents(spark, ["Éa\néa", "éab x"]), max_trigrams=2) == {" éa": 3, "éa ": 2}
 
 
+def test_the_model_of_a_large_alphabet_loses_no_count_at_any_order(spark):
+    # Random ideographs, made up for this test. None is held, which would count as a disguise.
+    points = random.Random(18).choices(range(0x4E00, 0x4E00 + 400), k=520_000)
+    text = "".join(chr(point) for point, _ in itertools.groupby(points))
+    padded = f" {text} "
+    expected = Counter(padded[end - size : end] for end in range(3, len(padded) + 1) for size in (1, 2, 3))
+    trigrams = count_trigrams(documents(spark, [text]))
+    assert len(trigrams) > 500_000 and CharacterModel(trigrams).counts == expected
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l1ttl3", "g 0 0 d", "s33 y.o.u"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     characters = CharacterModel(model.trigrams)
