@@ -2,7 +2,7 @@
 
 Each step is an aggregate with a map-side minimum and a join that adaptive execution can split, so
 a node with a third of all links is never gathered in one task. Every round is written to the
-shared folder, which cuts the lineage.
+shared folder, which cuts the lineage. Each partition first thins its own links, which saves rounds.
 """
 
 from __future__ import annotations
@@ -14,20 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.llm.tasks import map_batches
 from starsieve.sources.folders import stage_table
 
-# A graph that is counted at no more than 4 MB of links is finished in one task, not in more rounds.
+# A task thins about 4 MB of its links at a time.
 MAX_TASK_LINKS = 1 << 18
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From pairs of ids to `node` and `component`, the smallest id reachable. That node itself has no row."""
-    edges = stage_table(_ordered(links))
-    while edges.count() > MAX_TASK_LINKS:
-        if _are_stars(edges):
-            return edges.toDF("node", "component")
+    given = stage_table(links.toDF("a", "b").where("a != b"))
+    edges = stage_table(_ordered(map_batches(given, _thin, "node long, component long")))
+    while not _are_stars(edges):
         edges = stage_table(_small_star(stage_table(_large_star(edges))))
-    return stage_table(edges.coalesce(1).mapInArrow(_contract, "node long, component long"))
+    return edges.toDF("node", "component")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
@@ -59,7 +59,18 @@ def _are_stars(edges: DataFrame) -> bool:
     ).isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's links by stars that connect the same nodes."""
+    held, links = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (links := links + len(batch)) >= MAX_TASK_LINKS:
+            yield from _contract(held)
+            held, links = [], 0
+    yield from _contract(held)
+
+
+def _contract(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = np.concatenate([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)], axis=1)
     nodes, ends = np.unique(pairs, return_inverse=True)
     roots = np.arange(len(nodes))

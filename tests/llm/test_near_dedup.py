@@ -81,6 +81,14 @@ def test_components_of_a_path_a_hub_and_loose_pairs(spark, monkeypatch, task_lin
     assert_same_rows(connected_components(table(spark, links, "a long, b long")), expected)
 
 
+def test_a_small_graph_across_partitions_is_settled_by_star_rounds(spark, monkeypatch):
+    rounds, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda edges: rounds.append(1) or large_star(edges))
+    path = spark.range(0, 40, 1, 4).selectExpr("id", "id + 1")
+    assert_same_rows(connected_components(path), [(node, 0) for node in range(1, 41)])
+    assert rounds
+
+
 @pytest.mark.parametrize("leaders", [0, near_dedup.LEADERS_PER_NODE])
 def test_groups_equal_brute_force(spark, monkeypatch, leaders):
     """Without leaders, every link of a larger bucket has to come from the prefix filter."""
