@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.llm.exact_dedup import drop_exact_duplicates
-from starsieve.llm.mixing import mix_sources
+from starsieve.llm.mixing import mix_sources, training_times
 from starsieve.llm.near_dedup import drop_near_duplicates
-from starsieve.llm.packing import cut_into_pieces, pack_pieces
+from starsieve.llm.packing import cut_into_pieces, number_by_time, pack_pieces
 from starsieve.llm.queries import fit_on_training_labels, read_documents
 from starsieve.llm.toxicity import drop_toxic
 from starsieve.sources.folders import scratch_folder
@@ -40,8 +40,8 @@ def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its place in a sequence of 2,048."""
-    return pack_pieces(cut_into_pieces(docs))
+    """One row per piece, with its token ids and its place in a sequence of 2,048. Sequences are in training order."""
+    return number_by_time(pack_pieces(cut_into_pieces(docs)), training_times(docs))
 
 
 STAGES = [

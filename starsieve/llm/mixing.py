@@ -12,7 +12,7 @@ from its source's running total.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +105,15 @@ def mix_sources(
     return placed.orderBy(*order).drop(key, *order)
 
 
+def training_times(mixed: DataFrame) -> DataFrame:
+    """`doc_id` and `time` for rows that are mixed already, but have lost their order by being stored.
+
+    Each source is weighted by what it has, so none is thinned again. A reused id gets its earliest time.
+    """
+    timed = _scheduled(mixed, None, None, BLOCK_SIZE, 0, "doc_id", "text", "source", default_weights=dict)
+    return timed.groupBy(F.col("row.id").alias("doc_id")).agg(F.min("time").alias("time"))
+
+
 def _scheduled(
     docs: DataFrame,
     weights: Weights | None,
@@ -114,6 +123,7 @@ def _scheduled(
     id_col: str,
     text_col: str,
     source_col: str,
+    default_weights: Callable[[Mapping[Hashable, int]], Weights] = damped_weights,
 ) -> DataFrame:
     spark = docs.sparkSession
     size = F.greatest((F.octet_length(text_col) if size is None else size).cast("long"), F.lit(1))
@@ -121,7 +131,7 @@ def _scheduled(
     totals = collect_bounded(rows.groupBy("source").sum("size"), "sources", MAX_SOURCES)
     blocks = {source: math.ceil(total / block_size) for source, total in sorted(totals, key=repr)}
 
-    weights = damped_weights(blocks) if weights is None else weights
+    weights = default_weights(blocks) if weights is None else weights
     slots = slots_per_period([weights.get(source, 0) for source in blocks])
     period = sum(slots)
     # Each source asks for one block more than it has, and the first such block to get its turn ends the mix.

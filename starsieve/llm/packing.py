@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm.packing_plan import Layout, plan_layouts
-from starsieve.llm.rows import id_and_text
+from starsieve.llm.rows import KeyTable, id_and_text, shuffle_partitions
 from starsieve.llm.tokens import DEFAULT_VOCABULARY, token_ids
 from starsieve.operators.bounded import collect_bounded, local_table
+from starsieve.operators.cumulative import running_totals
 from starsieve.sources.folders import stage_table
 
 WINDOW = 2_048
@@ -114,6 +115,22 @@ def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame
     return joined.select("piece", "length", (F.col("earlier") + place - 1).alias("rank"))
 
 
+def number_by_time(packed: DataFrame, times: DataFrame) -> DataFrame:
+    """Number the sequences anew from 0, by the `time` that `times` has for the `doc_id` of their longest piece.
+
+    Going by the earliest piece would bring all sequences of many short pieces to the front.
+    """
+    pieces = packed.select(F.col("doc_id").alias("owner"), "sequence_id", "length", "offset")
+    timed = pieces.join(times.hint("merge"), F.col("owner").eqNullSafe(F.col("doc_id")), "left")
+    time = F.max_by("time", F.struct("length", -F.col("offset"))).alias("time")
+    sequences = stage_table(timed.groupBy("sequence_id").agg(time)).withColumn("rows", F.lit(1))
+    counted = running_totals(sequences, [], ["time", "sequence_id"], ["rows"], shuffle_partitions(packed.sparkSession))
+    numbers = KeyTable.of(counted.selectExpr("sequence_id", "running_rows - 1 AS number"))
+    numbered = numbers.joined(packed, F.col("sequence_id"), "inner")
+    key, number = numbered.columns[-2:]
+    return numbered.withColumn("sequence_id", F.col(number)).drop(key, number)
+
+
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """Per sequence: `sequence_id`, its `ids` padded to the window, `n_tokens`, and each piece's `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")

@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 
 import corpus_pipeline
+from starsieve.llm.mixing import BLOCK_SIZE, schedule_sources
 from starsieve.sources.folders import stage_table
 from tests.helpers import to_pandas, write_tables
 from tests.llm.corpora import edited, prose, table
@@ -37,6 +38,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, odd_docs):
     assert (packed.start == 0).sum() == docs.count() and (packed.ids.map(len) == 4 * packed.length).all()
 
 
+def test_sequences_are_numbered_in_the_order_of_the_mix(spark, tmp_path):
+    words = random.Random(19)
+    blocks = [prose(words, 2_000).encode("ascii", "ignore")[:BLOCK_SIZE].decode() for _ in range(60)]
+    docs = table(spark, [(no, text, "hot" if no % 4 else "cold") for no, text in enumerate(blocks)])
+    times = to_pandas(schedule_sources(docs, {"hot": 3, "cold": 1}).select("doc_id", "time"))
+    packed = to_pandas(corpus_pipeline.packed_into_sequences(spark, docs, str(tmp_path)))
+    assert_gapless(packed, 2_048)
+    by_length = packed.merge(times).sort_values(["length", "offset"], ascending=[False, True])
+    assert by_length.groupby("sequence_id").time.first().is_monotonic_increasing and packed.doc_id.nunique() == 60
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, no_docs):
     no_labels = dict.fromkeys(("doc_id", "toxic"), pa.array([], pa.int64()))
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=no_docs.toArrow(), labels=no_labels)).isEmpty()
