@@ -65,7 +65,7 @@ def test_a_classifier_is_accurate_on_held_out_rows_and_reloads(spark, large, out
     assert folder.read_json("record.json")["metrics"]["test"]["roc_auc"] == pytest.approx(
         held_out_auc(predictions, score)
     )
-    assert name != "svm" or folder.read_json("record.json")["iterations"] > 60
+    assert name != "svm" or folder.read_json("record.json")["iterations"] == pytest.approx(60, abs=25)
     reloaded = TrainedModel.load(folder).score(read_signals(spark, large), score)
     assert_same_rows(reloaded.select("signal_id", score), result.select("signal_id", score))
 
@@ -323,3 +323,23 @@ def test_only_confident_candidates_get_a_pseudo_label(spark, small, out):
     assert 0 < len(labelled) < len(candidates) and labelled.pseudo_label.equals(labelled.first_probability.round())
     metrics = out.latest("pseudo_labelling").read_json("settled_toi_metrics.json")
     assert len(metrics) == 2 and all(forest["test"]["roc_auc"] > 0.75 for forest in metrics.values())
+
+
+def test_the_svm_reaches_the_best_hyperplane_in_few_passes_over_correlated_features(spark):
+    random = np.random.default_rng(21)
+    hidden = random.normal(size=(4_000, 12))
+    values = (hidden * np.geomspace(1, 0.003, 12)) @ random.normal(size=(12, 12))
+    signs = np.sign(hidden.sum(axis=1) + random.normal(0, 2, 4_000))
+    columns = {f"x{no}": column for no, column in enumerate(values.T)}
+    train = experiment_on(spark, is_confirmed=(signs > 0).astype(int), **columns).train
+    model = SupportVectorMachine(cost=100, kernel="linear").fit(train)
+    scaled = model.kernel.apply(values)
+
+    def objective(plane: np.ndarray) -> float:
+        return plane[1:] @ plane[1:] / 2 + 100 * np.maximum(0, 1 - signs * (scaled @ plane[1:] + plane[0])).sum()
+
+    found = np.array([model.intercept, *model.weights])
+    directions = np.linalg.svd(np.column_stack([np.ones(4_000), scaled]), full_matrices=False).Vh
+    nearby = [found + step * direction for direction in directions for step in (-1, -0.1, -0.01, 0.01, 0.1, 1)]
+    assert objective(found) <= min(map(objective, nearby)) * (1 + 1e-4)
+    assert model.iterations < 50
