@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,22 @@ def test_quantiles_are_exact_for_groups_of_every_size(spark, monkeypatch, values
         np.testing.assert_allclose(found[key,], np.quantile(values, levels), rtol=1e-14)
 
 
+@pytest.mark.parametrize("partitions", [2, 40])
+def test_column_quantiles_are_exact_from_a_sketch_of_few_values(spark, monkeypatch, partitions):
+    sketched = []
+    monkeypatch.setattr(quantiles, "for_sketching", lambda values: sketched.append(values.count()) or values)
+    random, size = np.random.default_rng(3), 90_001
+    rows = pd.DataFrame({"skewed": random.lognormal(0, 3, size), "ascending": np.arange(size) / 7})
+    rows["tied"] = random.integers(0, 3, size).astype(float)
+    for present in (1, 2, 17, 600, 30_000):
+        rows[f"only_{present}"] = rows.skewed.where(random.permutation(size) < present)
+    levels = [0, 0.25, 0.5, 0.75, 1]
+    table = spark.createDataFrame(pa.Table.from_pandas(rows)).repartitionByRange(partitions, "ascending")
+    for name, found in quantiles.column_quantiles(table, table.columns, levels).items():
+        np.testing.assert_allclose(found, np.nanquantile(rows[name], levels), rtol=1e-14)
+    assert 0 < sum(sketched) < rows.count().sum() / 10
+
+
 def test_medians_skip_what_is_not_a_finite_number(spark):
     rows = [(1.0, None, "1"), (2.0, np.nan, " 4 "), (3.0, np.inf, "4.2d"), (10.0, None, "inf"), (np.inf, -np.inf, None)]
     table = local_table(spark, rows, "even double, `no.value` double, text string")
