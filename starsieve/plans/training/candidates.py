@@ -17,7 +17,7 @@ from starsieve.models.experiment import Experiment, as_predictions, split_metric
 from starsieve.models.presets import base_learners
 from starsieve.operators.cleaning import clean_catalog
 from starsieve.operators.splits import holdout_split
-from starsieve.operators.unifying import disposition_of, mapped_features, union_all
+from starsieve.operators.unifying import disposition_of, mapped_features, signal_columns, union_all
 from starsieve.session import in_parallel, materialize
 from starsieve.sources.files import write_csv
 from starsieve.sources.folders import Folder, output_folder
@@ -82,7 +82,7 @@ def pseudo_label_candidates(
     """
 
     def signals(catalog: Catalog) -> DataFrame:
-        kept = clean_catalog(read_catalog(spark, data_dir, catalog), catalog).kept
+        kept = clean_catalog(signal_columns(read_catalog(spark, data_dir, catalog), catalog.source), catalog).kept
         label, source = keyword_label(disposition_of(kept, catalog.source)), F.lit(catalog.source)
         split = F.when(label.isNull(), "candidate").otherwise("test" if catalog.source == "toi" else "train")
         rows = kept.select(
