@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from starsieve.llm.run_length_index import RunLengthIndex
 from starsieve.llm.stretches import Cutter
-from starsieve.llm.substring_dedup import remove_repeated_passages
+from starsieve.llm.substring_dedup import _repeated_ranges, remove_repeated_passages
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import edited, prose, table
 
@@ -70,6 +70,15 @@ def test_removal_equals_brute_force(spark, length, shard_bytes):
     assert_same_rows(found, by_brute_force(rows, length))
 
 
+def test_a_stretch_gets_one_range_however_many_near_copies_it_has(spark):
+    words = random.Random(5)
+    original = prose(words, 120)
+    texts = [edited(words, original, 3).encode() for _ in range(200)]
+    stretches = sum(len(list(Cutter(window=100, anchor=33).stretches(text))) for text in texts)
+    owned = spark.createDataFrame(list(enumerate(texts)), "owner long, text binary")
+    assert 0 < _repeated_ranges(owned, window=100, anchor=33, shard_bytes=2_000).count() <= stretches
+
+
 def test_odd_rows(odd_docs, odd_rows, join_style):
     assert_same_rows(remove_repeated_passages(odd_docs, 100), by_brute_force(odd_rows, 100))
 
