@@ -79,6 +79,13 @@ def test_polynomial_table_equals_brute_force(spark, tiny, out):
         assert np.abs(starts + gaps[:, None] * steps - point).max(axis=1).min() < 1e-9
 
 
+def test_the_term_table_takes_less_room_than_ordinary_parquet(spark, tiny, out):
+    prepare_polynomial_table(spark, tiny, out.path)
+    version = out.latest("polynomial_table")
+    out.write_table("ordinary", version.read_table("rows"))
+    assert (version / "rows").usage()[1] < 0.95 * (out / "ordinary").usage()[1]
+
+
 def test_the_products_can_be_left_out(spark, tiny):
     assert prepare_polynomial_table(spark, tiny, polynomial=False).where("term LIKE '%*%'").isEmpty()
 
